@@ -10,16 +10,16 @@ from hourlake.sources.json_lines import events_only, parse_lines
 
 # Where each flat column comes from in a parsed record, in fact-table order.
 FLAT_MAPPING = {
-    "event_id": F.col("id"),
-    "event_type": F.col("type"),
-    "event_created_at": F.col("created_at").cast("timestamp_ntz"),
-    "is_public": F.col("public"),
-    "user_id": F.col("actor_id_text"),
-    "user_login": F.col("actor.login"),
-    "user_display_login": F.col("actor.display_login"),
-    "repo_id": F.col("repo_id_text"),
-    "repo_name": F.col("repo.name"),
-    "repo_url": F.col("repo.url"),
+    "event_id": "id",
+    "event_type": "type",
+    "event_created_at": "created_at",
+    "is_public": "public",
+    "user_id": "actor_id_text",
+    "user_login": "actor.login",
+    "user_display_login": "actor.display_login",
+    "repo_id": "repo_id_text",
+    "repo_name": "repo.name",
+    "repo_url": "repo.url",
 }
 
 
@@ -29,9 +29,11 @@ def flatten(parsed: DataFrame, extra: tuple[str, ...] = ("source_hour",)) -> Dat
     ``created_at`` becomes UTC wall time without zone (the session is UTC),
     integer ids become their exact decimal text.
     """
-    return events_only(parsed).select(
-        *[expr.alias(name) for name, expr in FLAT_MAPPING.items()], *extra
-    )
+    cols = [
+        (F.col(src).cast("timestamp_ntz") if name == "event_created_at" else F.col(src)).alias(name)
+        for name, src in FLAT_MAPPING.items()
+    ]
+    return events_only(parsed).select(*cols, *extra)
 
 
 def flat_events(lines: DataFrame, extra: tuple[str, ...] = ("source_hour",)) -> DataFrame:
