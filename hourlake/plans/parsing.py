@@ -123,7 +123,8 @@ p0 AS (
       CASE WHEN {_wrong('k_repo', 'object')} THEN 'repo' END,
       CASE WHEN {_wrong('k_repo_id', 'integer')} THEN 'repo.id' END,
       CASE WHEN {_wrong('k_repo_name', 'string')} THEN 'repo.name' END,
-      CASE WHEN {_wrong('k_repo_url', 'string')} THEN 'repo.url' END
+      CASE WHEN {_wrong('k_repo_url', 'string')} THEN 'repo.url' END,
+      CASE WHEN {_wrong('k_type', 'string')} THEN 'type' END
     ], lambda x: x IS NOT NULL) END AS bad FROM p1)
 ), flat AS (
   SELECT file_path, line_no, id AS event_id, type AS event_type, timezone('UTC', created_at) AS event_created_at,
@@ -186,3 +187,11 @@ SELECT event_id, event_type, event_created_at, is_public, user_id, user_login, u
        repo_id, repo_name, repo_url, CAST(event_created_at AS DATE) AS event_date, source_hour
 FROM flat WHERE source_hour NOT IN (SELECT source_hour FROM refused)
 """
+
+REFUSED_HOUR_REPORT_SQL = f"""
+WITH {PARSED_LINES_SQL}, u AS (
+  {" UNION ALL ".join(f"SELECT source_hour, '{c}' AS column_name, {c} AS v FROM flat" for c in _TEXT_COLUMNS)}
+)
+SELECT source_hour, list_sort(list_distinct(list(column_name))) AS columns, count(*) AS n_values
+FROM u WHERE length(v) > 255 GROUP BY 1
+"""

@@ -80,6 +80,22 @@ def _wrong(kind: Column, expected: str) -> Column:
     return kind.isNotNull() & (kind != "null") & (kind != expected)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over the session's cores when the input has fewer partitions than that.
+
+    Parsing is CPU-bound; a single large file read by one task would leave
+    the other cores idle. Large inputs already have many more partitions
+    than cores and are left as they are (no shuffle). The hash on
+    ``(file_path, line_no)`` keeps the layout deterministic for task retries.
+    """
+    if lines.isStreaming or "line_no" not in lines.columns:
+        return lines
+    n = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= n:
+        return lines
+    return lines.repartition(n, "file_path", "line_no")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse archive lines.
 
@@ -90,7 +106,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``repo_id_text``, the integer ids as exact decimal text. Typed fields are
     NULL unless the line is an object and the field has its expected kind.
     """
-    parsed = lines.select(
+    parsed = spread(lines).select(
         "*",
         F.inline(F.array(F.from_json(F.col("line"), _PARSE_SCHEMA, _PARSE_OPTIONS))).alias(
             "_id", "_type", "_created_at", "_public", "_actor", "_repo", "_corrupt"
@@ -157,6 +173,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         ("repo.id", _wrong(F.col("_k_repo_id"), "integer")),
         ("repo.name", _wrong(F.col("_k_repo_name"), "string")),
         ("repo.url", _wrong(F.col("_k_repo_url"), "string")),
+        ("type", _wrong(F.col("_k_type"), "string")),
     ]
     bad = F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in checks]), lambda x: x.isNotNull())
     keep = [c for c in lines.columns]
@@ -191,7 +208,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("_pre_status").isNull() & actor_ok, integer_text("_actor_id", "_k_actor_id")).alias("actor_id_text"),
         F.when(F.col("_pre_status").isNull() & repo_ok, integer_text("_repo_id", "_k_repo_id")).alias("repo_id_text"),
     )
-    return out
+    return _barrier(out)
+
+
+def _barrier(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator so later filters stay above the parse.
+
+    Filters cannot be pushed below a generator. Without this, a filter on a
+    parsed field (a length check, a status test) would be pushed down and
+    would inline the kind checks, and even the parse itself, into a filter
+    outside code generation, evaluating them more than once per line.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def is_event(status: Column) -> Column:

@@ -24,6 +24,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hourlake.functions.time import hour_floor
@@ -32,7 +33,7 @@ from hourlake.operators.flatten import flat_events
 from hourlake.plans import ingest
 from hourlake.plans.lake_jobs import new_lake
 from hourlake.plans.parsing import PARSED_LINES_SQL, REFUSED_HOURS_SQL
-from hourlake.schemas import CLEAN_COLUMNS
+from hourlake.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from hourlake.sources.json_lines import events_only, parse_lines
 from hourlake.sources.lake import Lake, path_exists
 from hourlake.session import scratch_dir, use_utc
@@ -41,7 +42,7 @@ from hourlake.sources.tables import archive_lines, event_facts, read_table
 
 log = logging.getLogger(__name__)
 
-DEFAULT_FILES_PER_TRIGGER = 24
+DEFAULT_FILES_PER_TRIGGER = 96
 
 
 def raw_stream(spark: SparkSession, root: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
@@ -102,11 +103,19 @@ def window_count_stream(
 
 
 DEDUP_ORDER = ["source_hour", "line_no"]
+DEDUP_SCHEMA = T.StructType(
+    CLEAN_SCHEMA.fields
+    + [
+        T.StructField("source_hour", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 
 
 def best_copies(spark: SparkSession, versions_path: str, exclude_batch: int | None = None) -> DataFrame:
     """The best copy per event id among the appended versions (optionally leaving out one batch's)."""
-    v = spark.read.parquet(versions_path)
+    v = spark.read.schema(DEDUP_SCHEMA).parquet(versions_path)
     if exclude_batch is not None:
         v = v.where(F.col("batch_id") != exclude_batch)
     return first_per_key(v, ["event_id"], [F.col(c) for c in DEDUP_ORDER])
@@ -124,7 +133,7 @@ def dedup_stream(
         flat = flat_events(number_lines(df), extra=("source_hour", "line_no")).select(*cols).checkpoint()
         (
             flat.where(F.col("event_id").isNull())
-            .withColumn("batch_id", F.lit(batch_id))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -139,7 +148,7 @@ def dedup_stream(
                 F.col("best").isNull() | (F.struct(*DEDUP_ORDER) < F.col("best"))
             ).drop("best")
         (
-            mins.withColumn("batch_id", F.lit(batch_id))
+            mins.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -154,7 +163,7 @@ def dedup_result(spark: SparkSession, out_root: str) -> DataFrame:
     best = best_copies(spark, f"{out_root}/versions").select(*cols)
     nulls_path = f"{out_root}/null_ids"
     if path_exists(spark, nulls_path):
-        best = best.unionByName(spark.read.parquet(nulls_path).select(*cols))
+        best = best.unionByName(spark.read.schema(DEDUP_SCHEMA).parquet(nulls_path).select(*cols))
     return best
 
 
