@@ -45,6 +45,14 @@ def with_event_date(flat: DataFrame) -> DataFrame:
     return flat.withColumn("event_date", F.to_date("event_created_at"))
 
 
+def any_too_long():
+    """True when any fact-bound text column of a flat row is longer than 255 characters."""
+    out = F.lit(False)
+    for c in TEXT_COLUMNS:
+        out = out | F.coalesce(F.length(c) > MAX_TEXT_LENGTH, F.lit(False))
+    return out
+
+
 def length_violations(flat: DataFrame, keys: tuple[str, ...] = ("source_hour",)) -> DataFrame:
     """One row per (keys, column) whose text value is longer than 255 characters.
 

@@ -89,7 +89,7 @@ def repo_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPO_FIRST_SEEN_SQL = """
 SELECT repo_id, min(event_created_at) AS first_seen, CAST(min(event_created_at) AS DATE) AS first_date,
-       arg_min(event_type, (event_created_at, event_type IS NULL, event_type)) AS first_type,
+       arg_min_null(event_type, (event_created_at, event_type IS NULL, event_type)) AS first_type,
        count(DISTINCT CAST(event_created_at AS DATE)) AS n_days
 FROM event_facts WHERE repo_id IS NOT NULL AND event_created_at IS NOT NULL GROUP BY 1
 """
@@ -186,7 +186,7 @@ def top_repos_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_REPOS_DAILY_SQL = """
 WITH c AS (
   SELECT CAST(event_created_at AS DATE) AS aggregation_date, repo_id, count(*) AS total_events,
-         arg_max(repo_name, (event_created_at, repo_name IS NOT NULL, repo_name)) AS repo_name
+         arg_max_null(repo_name, (event_created_at, repo_name IS NOT NULL, repo_name)) AS repo_name
   FROM event_facts WHERE repo_id IS NOT NULL AND event_created_at IS NOT NULL GROUP BY 1, 2
 ), r AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY aggregation_date ORDER BY total_events DESC, repo_id) AS INTEGER) AS rank FROM c

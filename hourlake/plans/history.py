@@ -202,7 +202,7 @@ def repo_current_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPO_CURRENT_NAME_SQL = f"""
 {_SIGHTINGS_SQL}
-SELECT repo_id, arg_max(repo_name, (event_created_at, repo_name)) AS current_name,
+SELECT repo_id, arg_max_null(repo_name, (event_created_at, repo_name)) AS current_name,
        count(DISTINCT repo_name) > 1 AS renamed, max(event_created_at) AS last_seen
 FROM v GROUP BY 1
 """

@@ -30,6 +30,7 @@ from hourlake.functions.paths import source_hour_of_path
 from hourlake.operators.flatten import flatten, refused_hours, with_event_date
 from hourlake.operators.summaries import daily_counts
 from hourlake.schemas import FACT_COLUMNS, SUMMARIES
+from hourlake.session import checkpoint
 from hourlake.sources.json_lines import parse_lines, rejected_lines
 from hourlake.sources.lake import CLEAN_LAYER_SCHEMA, REJECT_SCHEMA, Lake
 from hourlake.sources.raw import land_lines, read_raw_lines
@@ -151,5 +152,5 @@ def rebuild_summary_dates(spark: SparkSession, lake: Lake, name: str, dates: lis
     if not dates:
         return
     facts = lake.read_facts(spark).where(F.to_date("event_created_at").isin(dates))
-    fresh = daily_counts(facts, SUMMARIES[name]).checkpoint()
+    fresh = checkpoint(daily_counts(facts, SUMMARIES[name]))
     lake.write_summary_dates(spark, name, fresh, dates)

@@ -19,7 +19,7 @@ from hourlake.plans.parsing import FLATTEN_EVENTS_SQL, PARSED_LINES_SQL, REFUSED
 from hourlake.schemas import FACT_COLUMNS
 from hourlake.session import scratch_dir
 from hourlake.sources import json_lines as J
-from hourlake.sources.lake import CLEAN_LAYER_SCHEMA, REJECT_SCHEMA, Lake
+from hourlake.sources.lake import CLEAN_LAYER_SCHEMA, REJECT_SCHEMA, SUMMARY_TABLES, Lake
 from hourlake.sources.raw import land_lines, read_raw_lines
 from hourlake.sources.tables import archive_lines, event_facts, read_table
 
@@ -243,3 +243,34 @@ def raw_land(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_lines_read",
         (F.col("n_different") == 0).alias("identical"),
     )
+
+
+def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the lake's tables over an imported history, then create them again; existing data is kept.
+
+    One row per table with its row count after the second creation.
+    """
+    lake = new_lake(spark, "create")
+    lake.import_history(
+        spark,
+        facts=event_facts(spark, data_dir),
+        load_log=read_table(spark, data_dir, "load_log"),
+        summaries={n: read_table(spark, data_dir, t) for n, t in SUMMARY_TABLES.items()},
+    )
+    lake.create_tables(spark)
+    counts = [("event_facts", lake.read_facts(spark)), ("load_log", lake.read_load_log(spark))]
+    counts += [(t, lake.read_summary(spark, n)) for n, t in SUMMARY_TABLES.items()]
+    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows") for name, df in counts]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+TABLE_CREATE_SQL = """
+SELECT 'event_facts' AS table_name, count(*) AS n_rows FROM event_facts
+UNION ALL SELECT 'load_log', count(*) FROM load_log
+UNION ALL SELECT 'event_type_days', count(*) FROM event_type_days
+UNION ALL SELECT 'repo_days', count(*) FROM repo_days
+UNION ALL SELECT 'user_days', count(*) FROM user_days
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.functions import paths as P
-from hourlake.operators.flatten import flat_events, length_violations
+from hourlake.operators.flatten import any_too_long, flat_events
 from hourlake.plans.parsing import PARSED_LINES_SQL, REFUSED_HOURS_SQL
 from hourlake.sources.manifest import hour_manifest
 from hourlake.sources.tables import archive_lines, read_table
@@ -87,8 +87,8 @@ def latest_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_FETCH_STATUS_SQL = """
 SELECT source_hour, count(*) AS n_attempts, min(attempted_at) AS first_attempted_at,
        max(attempted_at) AS last_attempted_at,
-       arg_max(status, (attempted_at, attempt_id)) AS last_status,
-       arg_max(http_status, (attempted_at, attempt_id)) AS last_http_status,
+       arg_max_null(status, (attempted_at, attempt_id)) AS last_status,
+       arg_max_null(http_status, (attempted_at, attempt_id)) AS last_http_status,
        bool_or(status = 'ok') AS ever_ok
 FROM fetch_attempts GROUP BY 1
 """
@@ -118,7 +118,7 @@ archive_hours AS (
                   regexp_extract(file_path, 'raw/(\\d{4}-\\d{2}-\\d{2})/(\\d{2})/', 2) AS source_hour
   FROM archive_lines
 ), last_fetch AS (
-  SELECT source_hour, arg_max(status, (attempted_at, attempt_id)) AS last_status FROM fetch_attempts GROUP BY 1
+  SELECT source_hour, arg_max_null(status, (attempted_at, attempt_id)) AS last_status FROM fetch_attempts GROUP BY 1
 ), loaded AS (SELECT DISTINCT source_hour FROM load_log WHERE status = 'loaded')"""
 
 
@@ -233,14 +233,14 @@ def backfill_hour_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a backfill of the range does with each hour: skip, load, refuse, or wait for the archive."""
     m = hour_manifest(spark, BACKFILL_START, BACKFILL_END).select("source_hour")
     loaded = loaded_hours(read_table(spark, data_dir, "load_log")).withColumn("is_loaded", F.lit(True))
-    flat = flat_events(archive_lines(spark, data_dir))
-    rows = flat.groupBy("source_hour").agg(F.count(F.lit(1)).alias("n_rows"))
+    # One parse: rows and the long-string flag per hour in a single aggregation.
+    rows = flat_events(archive_lines(spark, data_dir)).groupBy("source_hour").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max(any_too_long()).alias("refused")
+    )
     landed = archive_hours(archive_lines(spark, data_dir)).withColumn("landed", F.lit(True))
-    refused = length_violations(flat).select("source_hour").distinct().withColumn("refused", F.lit(True))
     j = (
         m.join(F.broadcast(loaded), "source_hour", "left")
         .join(F.broadcast(landed), "source_hour", "left")
-        .join(F.broadcast(refused), "source_hour", "left")
         .join(F.broadcast(rows), "source_hour", "left")
     )
     status = (
@@ -327,3 +327,26 @@ def hourly_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
         verdict.alias("verdict"),
         (verdict != "normal").alias("is_anomaly"),
     )
+
+
+def archive_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download URLs rebuilt from each logged hour, checked against the URLs the fetch log used.
+
+    The base is the part of a logged URL before its file name; the URL is
+    ``<base>/yyyy-MM-dd-H.json.gz`` with the hour not zero-padded. One row per
+    (hour, logged URL).
+    """
+    a = read_table(spark, data_dir, "fetch_attempts").select("source_hour", F.col("url").alias("logged_url")).distinct()
+    base = F.regexp_extract(F.col("logged_url"), r"^(.*)/[^/]*$", 1)
+    hour_ts = P.hour_start(F.col("source_hour"))
+    rebuilt = F.concat(base, F.lit("/"), F.date_format(hour_ts, "yyyy-MM-dd-H"), F.lit(P.RAW_SUFFIX))
+    return a.select("source_hour", rebuilt.alias("url"), "logged_url", (rebuilt == F.col("logged_url")).alias("matches_log"))
+
+
+ARCHIVE_URL_SQL = """
+WITH a AS (SELECT DISTINCT source_hour, url AS logged_url FROM fetch_attempts),
+b AS (SELECT *, regexp_extract(logged_url, '^(.*)/[^/]*$', 1) || '/' ||
+                strftime(strptime(source_hour, '%Y-%m-%d-%H'), '%Y-%m-%d-') ||
+                CAST(CAST(substr(source_hour, 12, 2) AS INTEGER) AS VARCHAR) || '.json.gz' AS url FROM a)
+SELECT source_hour, url, logged_url, url = logged_url AS matches_log FROM b
+"""

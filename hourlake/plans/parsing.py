@@ -6,14 +6,19 @@ in plain SQL over ``archive_lines``; the other ``*_SQL`` constants build on it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.operators import flatten as FL
 from hourlake.sources import json_lines as J
 from hourlake.sources.infer import infer_paths
+from hourlake.session import checkpoint
 from hourlake.sources.tables import archive_lines
 
+log = logging.getLogger(__name__)
+
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive lines read as nested records with the declared schema, one per object line."""
@@ -53,9 +58,16 @@ def string_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat rows coerced to the fact schema; hours holding an over-long string are refused whole."""
+    """Flat rows coerced to the fact schema; hours holding an over-long string are refused whole.
+
+    Each refused hour is reported (logged) with its offending columns; the
+    list holds one row per refused hour.
+    """
     flat = FL.flat_events(archive_lines(spark, data_dir))
-    return FL.conform(flat)
+    refused = checkpoint(FL.refused_hours(flat))
+    for r in refused.collect():
+        log.warning("refused archive hour %s: strings over 255 characters in %s", r["source_hour"], ", ".join(r["columns"]))
+    return FL.conform(flat, refused)
 
 
 def refused_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,9 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage (eager, reliable)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -26,6 +26,7 @@ import datetime as dt
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -204,9 +205,14 @@ class Lake:
         Hours of the batch without rows are emptied, so a rerun never leaves an
         earlier copy behind.
         """
-        overwrite_partitions(df.select(*schema.fieldNames()), path, ["source_hour"])
+        # Kept for the write and the list of written hours, so the input is computed once.
+        df = df.select(*schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            overwrite_partitions(df, path, ["source_hour"])
+            written = {r[0] for r in df.select("source_hour").distinct().collect()}
+        finally:
+            df.unpersist()
         present = {_partition_value(p[0]) for p in list_partition_dirs(spark, path, 1)}
-        written = {r[0] for r in df.select("source_hour").distinct().collect()}
         data_schema = T.StructType([f for f in schema.fields if f.name != "source_hour"])
         for h in sorted(set(hours) & present - written):
             empty_partition(spark, f"{path}/source_hour={h}", data_schema)
@@ -217,9 +223,12 @@ class Lake:
         Partitions ``(event_date, source_hour)`` of those hours that the new rows
         do not fill are emptied.
         """
-        rows = rows.select(*FACT_COLUMNS)
-        overwrite_partitions(rows, self.events, FACT_PARTITIONS)
-        new = {(r[0], r[1]) for r in rows.select(F.col("event_date").cast("string"), "source_hour").distinct().collect()}
+        rows = rows.select(*FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            overwrite_partitions(rows, self.events, FACT_PARTITIONS)
+            new = {(r[0], r[1]) for r in rows.select(F.col("event_date").cast("string"), "source_hour").distinct().collect()}
+        finally:
+            rows.unpersist()
         hour_set = set(hours)
         stale = []
         for d_part, h_part in list_partition_dirs(spark, self.events, 2):
@@ -246,9 +255,13 @@ class Lake:
     def write_summary_dates(self, spark: SparkSession, name: str, rows: DataFrame, dates: list) -> None:
         """Replace whole ``aggregation_date`` partitions of a summary; dates of ``dates`` without rows are emptied."""
         s = SUMMARIES[name]
-        overwrite_partitions(rows.select(*s.columns), self.summary(name), ["aggregation_date"])
+        rows = rows.select(*s.columns).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            overwrite_partitions(rows, self.summary(name), ["aggregation_date"])
+            written = {r[0] for r in rows.select(F.col("aggregation_date").cast("string")).distinct().collect()}
+        finally:
+            rows.unpersist()
         present = {_partition_value(p[0]) for p in list_partition_dirs(spark, self.summary(name), 1)}
-        written = {r[0] for r in rows.select(F.col("aggregation_date").cast("string")).distinct().collect()}
         schema = T.StructType([f for f in summary_schema(s).fields if f.name != "aggregation_date"])
         for d in sorted({str(x) for x in dates if x is not None} & present - written):
             empty_partition(spark, f"{self.summary(name)}/aggregation_date={d}", schema)

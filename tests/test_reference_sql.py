@@ -52,6 +52,7 @@ READ_ONLY = [
     (operations.partition_key, operations.PARTITION_KEY_SQL),
     (operations.clean_path, operations.CLEAN_PATH_SQL),
     (operations.backfill_hour_status, operations.BACKFILL_HOUR_STATUS_SQL),
+    (operations.archive_url, operations.ARCHIVE_URL_SQL),
     (parsing.json_scan, parsing.JSON_SCAN_SQL),
     (parsing.json_tolerant_scan, parsing.JSON_TOLERANT_SCAN_SQL),
     (parsing.reject_quarantine, parsing.REJECT_QUARANTINE_SQL),
@@ -75,6 +76,7 @@ WRITING = [
     (lake_jobs.clustered_layout, lake_jobs.CLUSTERED_LAYOUT_SQL),
     (lake_jobs.hourly_backfill, lake_jobs.HOURLY_BACKFILL_SQL),
     (lake_jobs.forced_hour_reload, lake_jobs.FORCED_HOUR_RELOAD_SQL),
+    (lake_jobs.table_create, lake_jobs.TABLE_CREATE_SQL),
     (stream_jobs.stream_fact_load, stream_jobs.STREAM_FACT_LOAD_SQL),
     (stream_jobs.stream_summary_refresh, stream_jobs.STREAM_SUMMARY_REFRESH_SQL),
     (stream_jobs.stream_hourly_window_counts, stream_jobs.STREAM_HOURLY_WINDOW_COUNTS_SQL),
