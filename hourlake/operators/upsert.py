@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hourlake.operators.keys import require_valid_keys
 from hourlake.schemas import SUMMARIES
-from hourlake.session import checkpoint
+from hourlake.session import checkpointed
 from hourlake.sources.lake import Lake
 
 
@@ -36,11 +36,11 @@ def upsert_summary(spark: SparkSession, lake: Lake, name: str, incoming: DataFra
     s = SUMMARIES[name]
     incoming = incoming.select(*s.columns)
     require_valid_keys(incoming, list(s.key), f"{name} summary")
-    incoming = checkpoint(incoming)
+    incoming = checkpointed(incoming)
     dates = sorted(r[0] for r in incoming.select("aggregation_date").distinct().collect())
     if not dates:
         return []
     stored = lake.read_summary(spark, name).where(F.col("aggregation_date").isin(dates))
-    merged = checkpoint(merge_rows(stored, incoming, list(s.key)))
+    merged = checkpointed(merge_rows(stored, incoming, list(s.key)))
     lake.write_summary_dates(spark, name, merged, dates)
     return dates

@@ -23,6 +23,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,8 @@ from hourlake.functions.paths import source_hour_of_path
 from hourlake.operators.flatten import flatten, refused_hours, with_event_date
 from hourlake.operators.summaries import daily_counts
 from hourlake.schemas import FACT_COLUMNS, SUMMARIES
-from hourlake.session import checkpoint
-from hourlake.sources.json_lines import parse_lines, rejected_lines
+from hourlake.session import checkpointed
+from hourlake.sources.json_lines import REJECTED, parse_lines
 from hourlake.sources.lake import CLEAN_LAYER_SCHEMA, REJECT_SCHEMA, Lake
 from hourlake.sources.raw import land_lines, read_raw_lines
 
@@ -88,9 +89,15 @@ def load_hours(
     else:
         source = only_hours(lines, hours)
 
-    rejects = rejected_lines(source).select(*REJECT_SCHEMA.fieldNames())
-    lake.write_layer_by_hour(spark, rejects, lake.rejects, REJECT_SCHEMA, hours)
-    lake.write_layer_by_hour(spark, flatten(parse_lines(source)), lake.clean, CLEAN_LAYER_SCHEMA, hours)
+    # Parsed once, kept (memory and disk) for the reject and clean writes; a
+    # lost executor recomputes its part from the raw files.
+    parsed = parse_lines(source).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = parsed.where(F.col("status") == REJECTED).select(*REJECT_SCHEMA.fieldNames())
+        lake.write_layer_by_hour(spark, rejects, lake.rejects, REJECT_SCHEMA, hours)
+        lake.write_layer_by_hour(spark, flatten(parsed), lake.clean, CLEAN_LAYER_SCHEMA, hours)
+    finally:
+        parsed.unpersist()
 
     clean = lake.read_clean(spark).where(F.col("source_hour").isin(hours))
     refused = {r["source_hour"]: list(r["columns"]) for r in refused_hours(clean).collect()}
@@ -152,5 +159,5 @@ def rebuild_summary_dates(spark: SparkSession, lake: Lake, name: str, dates: lis
     if not dates:
         return
     facts = lake.read_facts(spark).where(F.to_date("event_created_at").isin(dates))
-    fresh = checkpoint(daily_counts(facts, SUMMARIES[name]))
+    fresh = checkpointed(daily_counts(facts, SUMMARIES[name]))
     lake.write_summary_dates(spark, name, fresh, dates)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hourlake.operators import flatten as FL
 from hourlake.sources import json_lines as J
 from hourlake.sources.infer import infer_paths
-from hourlake.session import checkpoint
+from hourlake.session import checkpointed
 from hourlake.sources.tables import archive_lines
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     list holds one row per refused hour.
     """
     flat = FL.flat_events(archive_lines(spark, data_dir))
-    refused = checkpoint(FL.refused_hours(flat))
+    refused = checkpointed(FL.refused_hours(flat))
     for r in refused.collect():
         log.warning("refused archive hour %s: strings over 255 characters in %s", r["source_hour"], ", ".join(r["columns"]))
     return FL.conform(flat, refused)

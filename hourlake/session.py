@@ -82,7 +82,7 @@ def local_path(path: str) -> str:
     return path
 
 
-def checkpoint(df):
+def checkpointed(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage (eager, reliable)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -277,14 +277,15 @@ class Lake:
     ) -> None:
         """Bring an existing history into an empty lake, values unchanged.
 
-        The fact table is laid out by ``event_date`` and ``source_hour``; each
-        partition is written by one task (rows are clustered by the partition
-        columns first), so a partition becomes one file.
+        The fact table is laid out by ``event_date`` and ``source_hour``. Rows
+        are range-partitioned by those columns first, so each task writes a
+        contiguous run of partitions and each partition becomes one file.
         """
         self.create_tables(spark)
         if facts is not None:
             f = facts.select(*FACT_COLUMNS)
-            f.repartition(*FACT_PARTITIONS).write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(self.events)
+            n = spark.sparkContext.defaultParallelism
+            f.repartitionByRange(n, *FACT_PARTITIONS).write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(self.events)
         if load_log is not None:
             load_log.select(*LOAD_LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.load_log)
         for name, df in (summaries or {}).items():

@@ -29,7 +29,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "archive_lines")
+    """The archive line table, spread over the cores when it is stored in fewer parts than that."""
+    from hourlake.sources.json_lines import spread
+
+    return spread(read_table(spark, data_dir, "archive_lines"))
 
 
 def event_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ from hourlake.plans.parsing import PARSED_LINES_SQL, REFUSED_HOURS_SQL
 from hourlake.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from hourlake.sources.json_lines import events_only, parse_lines
 from hourlake.sources.lake import Lake, path_exists
-from hourlake.session import checkpoint, scratch_dir, use_utc
+from hourlake.session import checkpointed, scratch_dir, use_utc
 from hourlake.sources.raw import RAW_RELATIVE, land_lines, number_lines
 from hourlake.sources.tables import archive_lines, event_facts, read_table
 
@@ -130,7 +130,7 @@ def dedup_stream(
     cols = CLEAN_COLUMNS + ["source_hour", "line_no"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        flat = checkpoint(flat_events(number_lines(df), extra=("source_hour", "line_no")).select(*cols))
+        flat = checkpointed(flat_events(number_lines(df), extra=("source_hour", "line_no")).select(*cols))
         (
             flat.where(F.col("event_id").isNull())
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
