@@ -283,31 +283,39 @@ MAX_REJECT_SHARE = 0.05
 def hourly_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive hours whose volume suggests a partial, doubled or broken file.
 
-    The expected volume of each hour of the day is the median number of fact
-    rows per archive hour at that hour of the day in the loaded history (one
-    value per history hour, so the groups are small). Each archive hour of the
-    raw layer is then compared with it. Output: one row per archive hour with
-    its counts, the expectation, the ratio and a verdict (``normal``,
+    The expected volume of each hour of the day is learned from the loaded
+    history; see ``volume_anomalies``.
+    """
+    return volume_anomalies(read_table(spark, data_dir, "event_facts"), archive_lines(spark, data_dir))
+
+
+def volume_anomalies(history: DataFrame, lines: DataFrame) -> DataFrame:
+    """Compare each archive hour's volume with the typical volume of its hour of the day.
+
+    The expectation is the median number of fact rows per archive hour at
+    that hour of the day in ``history`` (one value per history hour, so the
+    groups are small). Output: one row per archive hour of ``lines`` with its
+    counts, the expectation, the ratio and a verdict (``normal``,
     ``partial``, ``surge`` or ``corrupt``).
     """
     from hourlake.sources.json_lines import REJECTED, SKIPPED, is_event, parse_lines
 
-    history = (
-        read_table(spark, data_dir, "event_facts")
-        .groupBy("source_hour")
+    per_hour = (
+        history.groupBy("source_hour")
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("hour_of_day", F.substring("source_hour", 12, 2).cast("int"))
     )
-    expected = history.groupBy("hour_of_day").agg(
+    expected = per_hour.groupBy("hour_of_day").agg(
         F.median("n").cast("double").alias("expected_events"), F.count(F.lit(1)).alias("n_history_hours")
     )
-    parsed = parse_lines(archive_lines(spark, data_dir)).select("source_hour", "status")
+    parsed = parse_lines(lines).select("source_hour", "status")
     observed = parsed.groupBy("source_hour").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(is_event(F.col("status"))).cast("bigint").alias("n_events"),
         F.count_if(F.col("status") == REJECTED).cast("bigint").alias("n_rejected"),
         F.count_if(F.col("status") != SKIPPED).cast("bigint").alias("n_nonblank"),
     ).withColumn("hour_of_day", F.substring("source_hour", 12, 2).cast("int"))
+    # One row per hour of the day: a fixed-size side.
     j = observed.join(F.broadcast(expected), "hour_of_day", "left")
     ratio = F.col("n_events") / F.col("expected_events")
     reject_share = F.col("n_rejected") / F.greatest(F.col("n_nonblank"), F.lit(1))

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.operators import flatten as FL
+from hourlake.plans import ingest
 from hourlake.sources import json_lines as J
 from hourlake.sources.infer import infer_paths
-from hourlake.session import checkpointed
+from hourlake.sources.lake import REJECT_SCHEMA, Lake
+from hourlake.session import checkpointed, scratch_dir
 from hourlake.sources.tables import archive_lines
 
 log = logging.getLogger(__name__)
@@ -31,8 +33,18 @@ def json_tolerant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-blank line that is not one JSON object, unchanged, with its archive hour."""
-    return J.rejected_lines(archive_lines(spark, data_dir))
+    """Quarantine every non-blank line that is not one JSON object, unchanged, one folder per archive hour.
+
+    The quarantine is written twice (a rerun replaces each hour's folder) and
+    read back.
+    """
+    lake = Lake(scratch_dir(spark, "rejects"))
+    lines = archive_lines(spark, data_dir)
+    hours = ingest.hours_of(lines)
+    for _ in range(2):
+        rejects = J.rejected_lines(lines).select(*REJECT_SCHEMA.fieldNames())
+        lake.write_layer_by_hour(spark, rejects, lake.rejects, REJECT_SCHEMA, hours)
+    return lake.read_rejects(spark)
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,3 +123,33 @@ def test_clean_path_ignores_raw_in_other_names(spark):
     hour = df.select(P.source_hour_of_path(F.col("file_path")).alias("h")).first()["h"]
     assert hour == "2024-01-01-09"
     assert df.select(P.clean_path("/lake", F.lit(hour))).first()[0] == "/lake/clean/source_hour=2024-01-01-09"
+
+
+def test_volume_anomalies_flag_partial_surging_and_corrupt_hours(spark):
+    from hourlake.plans.operations import volume_anomalies
+    from hourlake.schemas import FACT_SCHEMA
+
+    # Made-up history: ten rows in each of three earlier days' hour 05.
+    hist = [(str(i), "Push", None, True, "1", "u", "u", "2", "o/r", "x", None, f"2024-01-0{d}-05") for d in (1, 2, 3) for i in range(10)]
+    history = spark.createDataFrame(hist, FACT_SCHEMA)
+
+    def lines_of(hour, n_ok, n_bad):
+        path = f"raw/{hour[:10]}/{hour[11:13]}/events.json.gz"
+        rows = [(path, i + 1, json.dumps({"id": str(i)})) for i in range(n_ok)]
+        rows += [(path, n_ok + i + 1, "<html>502</html>") for i in range(n_bad)]
+        return rows
+
+    made_up = lines_of("2024-01-04-05", 10, 0) + lines_of("2024-01-05-05", 3, 0) + lines_of("2024-01-06-05", 25, 0) + lines_of("2024-01-07-05", 9, 2)
+    got = {r["source_hour"]: r["verdict"] for r in volume_anomalies(history, spark.createDataFrame(made_up, LINE_SCHEMA)).collect()}
+    assert got == {"2024-01-04-05": "normal", "2024-01-05-05": "partial", "2024-01-06-05": "surge", "2024-01-07-05": "corrupt"}
+
+
+def test_jdbc_merge_statement_updates_and_inserts_on_the_key():
+    from hourlake.sources.jdbc import merge_statement
+
+    sql = merge_statement("t_sum", "t_stage", ["d", "k"], ["d", "k", "n"])
+    assert sql == (
+        "MERGE INTO t_sum t USING t_stage s ON t.d = s.d AND t.k = s.k "
+        "WHEN MATCHED THEN UPDATE SET n = s.n "
+        "WHEN NOT MATCHED THEN INSERT (d, k, n) VALUES (s.d, s.k, s.n)"
+    )

@@ -103,3 +103,27 @@ def test_approximate_reports_odd(spark, odd_dir):
     _check_approx_users(spark, odd_dir)
     _check_quantiles(spark, odd_dir)
     _check_heavy(spark, odd_dir)
+
+
+def test_clean_scan_reads_only_the_hours_in_range(spark, small_dir, workdir):
+    from hourlake.plans.lake_jobs import write_clean_layer
+    from hourlake.sources.lake import Lake
+    from hourlake.sources.tables import archive_lines
+
+    lake = Lake(workdir)
+    write_clean_layer(spark, lake, archive_lines(spark, small_dir))
+    plan = _plan(lake.read_clean(spark, "2026-11-02-00", "2026-11-03-23"))
+    assert "PartitionFilters: [isnotnull(source_hour" in plan and "2026-11-02-00" in plan
+
+
+def test_no_python_in_summary_and_parse_plans(spark, small_dir):
+    from hourlake.plans import parsing
+
+    for df in (
+        windowed.daily_event_summary(spark, small_dir),
+        windowed.user_activity_summary(spark, small_dir),
+        parsing.flatten_events(spark, small_dir),
+        parsing.json_tolerant_scan(spark, small_dir),
+    ):
+        plan = _plan(df)
+        assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
