@@ -19,7 +19,6 @@ cluster parallelises across hours.
 from __future__ import annotations
 
 import gzip
-import io
 import os
 import sys
 import uuid
@@ -45,6 +44,8 @@ RAW_RELATIVE = r"(raw/\d{4}-\d{2}-\d{2}/\d{2}/[^/]+)$"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DOWNLOAD_TIMEOUT_SECONDS = 60
+# zlib's default level: standard gzip at a fraction of level 9's CPU cost.
+GZIP_LEVEL = 6
 CHUNK_BYTES = 1 << 20
 
 
@@ -68,6 +69,7 @@ def _replace_if_valid(tmp: str, final: str) -> tuple[str, int]:
     except (OSError, EOFError, zlib.error):
         os.unlink(tmp)
         return "invalid", 0
+    os.makedirs(os.path.dirname(final), exist_ok=True)
     os.replace(tmp, final)
     return "landed", n_lines
 
@@ -110,7 +112,7 @@ def land_lines(lines: DataFrame, root: str, n_files_per_task: int | None = None)
                     final = os.path.join(base, path)
                     os.makedirs(os.path.dirname(final), exist_ok=True)
                     tmp = _temp_name(final)
-                    fh = gzip.open(tmp, "wb")
+                    fh = gzip.open(tmp, "wb", compresslevel=GZIP_LEVEL)
                     n_written = 0
                 data = "\n".join(group["line"].tolist()) + "\n"
                 fh.write(data.encode("utf-8"))
@@ -165,19 +167,21 @@ def read_raw_lines(spark: SparkSession, root: str, hours: list[str] | None = Non
     return number_lines(text)
 
 
-def _download(url: str, timeout: int) -> tuple[int | None, bytes | None, str | None]:
+def _download(url: str, dest: str, timeout: int) -> tuple[int | None, int | None, str | None]:
+    """Stream ``url`` into ``dest`` chunk by chunk; returns (HTTP status, bytes, error)."""
     from urllib.error import HTTPError, URLError
     from urllib.request import urlopen
 
     try:
-        with urlopen(url, timeout=timeout) as r:
-            buf = io.BytesIO()
+        with urlopen(url, timeout=timeout) as r, open(dest, "wb") as out:
+            n = 0
             while True:
                 chunk = r.read(CHUNK_BYTES)
                 if not chunk:
                     break
-                buf.write(chunk)
-            return getattr(r, "status", 200) or 200, buf.getvalue(), None
+                out.write(chunk)
+                n += len(chunk)
+            return getattr(r, "status", 200) or 200, n, None
     except HTTPError as e:
         return e.code, None, f"http {e.code}"
     except (URLError, OSError, ValueError) as e:
@@ -202,17 +206,18 @@ def fetch_archives(manifest: DataFrame, root: str, timeout: int = DOWNLOAD_TIMEO
             rows = []
             for hour, url in zip(pdf["source_hour"], pdf["url"]):
                 key = os.path.join(base, "raw", hour[:10], hour[11:13], "events.json.gz")
-                code, data, err = _download(url, timeout)
-                if data is None:
+                # Downloads arrive under the raw root (same file system as the key), so the final move is a rename.
+                os.makedirs(os.path.join(base, "raw"), exist_ok=True)
+                tmp = os.path.join(base, "raw", f".incoming-{hour}-{uuid.uuid4().hex}")
+                code, n_bytes, err = _download(url, tmp, timeout)
+                if n_bytes is None:
+                    if os.path.exists(tmp):
+                        os.unlink(tmp)
                     missing = code == 404 or (err or "").startswith("FileNotFoundError")
                     rows.append((hour, url, key, "missing" if missing else "failed", code, None, None, err))
                     continue
-                os.makedirs(os.path.dirname(key), exist_ok=True)
-                tmp = _temp_name(key)
-                with open(tmp, "wb") as f:
-                    f.write(data)
                 status, n_lines = _replace_if_valid(tmp, key)
-                rows.append((hour, url, key, status, code, len(data), n_lines if status == "landed" else None, None))
+                rows.append((hour, url, key, status, code, n_bytes, n_lines if status == "landed" else None, None))
             yield pd.DataFrame(
                 rows, columns=["source_hour", "url", "raw_key", "status", "http_status", "n_bytes", "n_lines", "error"]
             ).astype({"http_status": "Int32", "n_bytes": "Int64", "n_lines": "Int64"})
