@@ -33,7 +33,7 @@ from hourlake.operators.summaries import daily_counts
 from hourlake.schemas import FACT_COLUMNS, SUMMARIES
 from hourlake.session import checkpointed
 from hourlake.sources.json_lines import REJECTED, parse_lines
-from hourlake.sources.lake import CLEAN_LAYER_SCHEMA, REJECT_SCHEMA, Lake
+from hourlake.sources.lake import CLEAN_LAYER_SCHEMA, HIVE_NULL, REJECT_SCHEMA, Lake
 from hourlake.sources.raw import land_lines, read_raw_lines
 
 log = logging.getLogger(__name__)
@@ -106,13 +106,17 @@ def load_hours(
         log.warning("refusing archive hour %s: strings over 255 characters in %s", h, ", ".join(cols))
     rows = with_event_date(clean.where(F.col("source_hour").isin(ok_hours))).select(*FACT_COLUMNS)
     if mode == REPLACE:
-        dates = lake.replace_fact_hours(spark, rows, ok_hours)
+        dates, written = lake.replace_fact_hours(spark, rows, ok_hours)
     elif mode == APPEND:
+        written = {}
+        for r in rows.select(F.coalesce(F.col("event_date").cast("string"), F.lit(HIVE_NULL)), "source_hour").distinct().collect():
+            written.setdefault(r[1], []).append(r[0])
+        lake.append_load_log(spark, ok_hours, mode, "loading", started, written)
         lake.append_facts(rows)
-        dates = sorted({r[0] for r in rows.select("event_date").distinct().collect()}, key=lambda d: (d is None, d))
+        dates = sorted({None if d == HIVE_NULL else d for ds in written.values() for d in ds}, key=lambda d: (d is None, d or ""))
     else:
         raise ValueError(f"unknown load mode {mode!r}")
-    lake.append_load_log(spark, ok_hours, mode, "loaded", started)
+    lake.append_load_log(spark, ok_hours, mode, "loaded", started, written)
     lake.append_load_log(spark, sorted(refused), mode, "failed", started)
     result.loaded, result.refused, result.dates = ok_hours, refused, dates
     return result

@@ -248,7 +248,9 @@ def raw_land(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the lake's tables over an imported history, then create them again; existing data is kept.
 
-    One row per table with its row count after the second creation.
+    One row per table with its row count after the second creation. The
+    lake's load log holds the imported log plus one ``imported`` row per
+    archive hour of the imported facts, naming the partitions it filled.
     """
     lake = new_lake(spark, "create")
     lake.import_history(
@@ -269,7 +271,7 @@ def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TABLE_CREATE_SQL = """
 SELECT 'event_facts' AS table_name, count(*) AS n_rows FROM event_facts
-UNION ALL SELECT 'load_log', count(*) FROM load_log
+UNION ALL SELECT 'load_log', (SELECT count(*) FROM load_log) + (SELECT count(DISTINCT source_hour) FROM event_facts)
 UNION ALL SELECT 'event_type_days', count(*) FROM event_type_days
 UNION ALL SELECT 'repo_days', count(*) FROM repo_days
 UNION ALL SELECT 'user_days', count(*) FROM user_days

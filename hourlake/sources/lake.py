@@ -45,6 +45,11 @@ from hourlake.session import use_utc
 
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
+# One row per load attempt of an archive hour. ``event_dates`` lists the
+# ``event_date`` partition folders the attempt writes (the NULL date as Hive's
+# default partition name), so replacing an hour later touches exactly those
+# folders and never lists the table. Rows imported from an older log have none.
+LOAD_LOG_COLUMNS = ["load_id", "source_hour", "mode", "status", "started_at", "finished_at"]
 LOAD_LOG_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.LongType()),
@@ -53,6 +58,7 @@ LOAD_LOG_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("started_at", T.TimestampType()),
         T.StructField("finished_at", T.TimestampType()),
+        T.StructField("event_dates", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -217,39 +223,69 @@ class Lake:
         for h in sorted(set(hours) & present - written):
             empty_partition(spark, f"{path}/source_hour={h}", data_schema)
 
-    def replace_fact_hours(self, spark: SparkSession, rows: DataFrame, hours: list[str]) -> list[str | None]:
-        """Replace the fact rows of ``hours`` with ``rows``; returns the event dates rewritten or emptied.
+    def logged_partitions(self, spark: SparkSession, hours: list[str]) -> set[tuple[str, str]]:
+        """``(event_date folder value, source_hour)`` pairs that earlier writes of ``hours`` logged."""
+        log = self.read_load_log(spark).where(F.col("source_hour").isin(hours) & F.col("event_dates").isNotNull())
+        pairs = log.select(F.explode("event_dates").alias("d"), "source_hour").distinct().collect()
+        return {(r["d"], r["source_hour"]) for r in pairs}
 
-        Partitions ``(event_date, source_hour)`` of those hours that the new rows
-        do not fill are emptied.
+    def replace_fact_hours(
+        self, spark: SparkSession, rows: DataFrame, hours: list[str], mode: str = "replace"
+    ) -> tuple[list[str | None], dict[str, list[str]]]:
+        """Replace the fact rows of ``hours`` with ``rows``.
+
+        Returns the event dates rewritten or emptied, and per hour the
+        ``event_date`` folders now written.
+
+        The partitions the new rows fill are logged before the write (status
+        ``loading``). Partitions of those hours that earlier writes logged and
+        the new rows do not fill are emptied, so no stale rows survive; the
+        table itself is never listed.
         """
+        started = dt.datetime.now(dt.timezone.utc)
         rows = rows.select(*FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            new_rows = rows.select(F.coalesce(F.col("event_date").cast("string"), F.lit(HIVE_NULL)), "source_hour").distinct().collect()
+            new = {(r[0], r[1]) for r in new_rows}
+            by_hour: dict[str, list[str]] = {h: [] for h in hours}
+            for d, h in new:
+                by_hour.setdefault(h, []).append(d)
+            previous = self.logged_partitions(spark, hours)
+            self.append_load_log(spark, hours, mode, "loading", started, by_hour)
             overwrite_partitions(rows, self.events, FACT_PARTITIONS)
-            new = {(r[0], r[1]) for r in rows.select(F.col("event_date").cast("string"), "source_hour").distinct().collect()}
         finally:
             rows.unpersist()
-        hour_set = set(hours)
-        stale = []
-        for d_part, h_part in list_partition_dirs(spark, self.events, 2):
-            d, h = _partition_value(d_part), _partition_value(h_part)
-            if h in hour_set and (d, h) not in new:
-                stale.append((d_part, h_part, d))
         data_schema = T.StructType([f for f in FACT_SCHEMA.fields if f.name not in FACT_PARTITIONS])
-        for d_part, h_part, _ in stale:
-            empty_partition(spark, f"{self.events}/{d_part}/{h_part}", data_schema)
-        return sorted({d for d, _ in new} | {d for _, _, d in stale}, key=lambda x: (x is None, x or ""))
+        stale = sorted(p for p in previous - new if p[1] in set(hours))
+        for d, h in stale:
+            path = f"{self.events}/event_date={d}/source_hour={h}"
+            if path_exists(spark, path):
+                empty_partition(spark, path, data_schema)
+        dates = {None if d == HIVE_NULL else d for d, _ in new | set(stale)}
+        return sorted(dates, key=lambda x: (x is None, x or "")), by_hour
 
     def append_facts(self, rows: DataFrame) -> None:
         rows.select(*FACT_COLUMNS).write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(self.events)
 
-    def append_load_log(self, spark: SparkSession, hours: list[str], mode: str, status: str, started_at: dt.datetime) -> None:
+    def append_load_log(
+        self,
+        spark: SparkSession,
+        hours: list[str],
+        mode: str,
+        status: str,
+        started_at: dt.datetime,
+        event_dates: dict[str, list[str]] | None = None,
+    ) -> None:
         """One load-log row per hour; ids continue after the largest id already logged."""
         if not hours:
             return
         next_id = (self.read_load_log(spark).agg(F.max("load_id")).first()[0] or 0) + 1
         finished = dt.datetime.now(dt.timezone.utc) if status == "loaded" else None
-        rows = [(next_id + i, h, mode, status, started_at, finished) for i, h in enumerate(sorted(hours))]
+        dates = event_dates or {}
+        rows = [
+            (next_id + i, h, mode, status, started_at, finished, sorted(dates[h]) if h in dates else None)
+            for i, h in enumerate(sorted(hours))
+        ]
         spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.load_log)
 
     def write_summary_dates(self, spark: SparkSession, name: str, rows: DataFrame, dates: list) -> None:
@@ -287,7 +323,28 @@ class Lake:
             n = spark.sparkContext.defaultParallelism
             f.repartitionByRange(n, *FACT_PARTITIONS).write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(self.events)
         if load_log is not None:
-            load_log.select(*LOAD_LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.load_log)
+            (
+                load_log.select(*LOAD_LOG_COLUMNS, F.lit(None).cast("array<string>").alias("event_dates"))
+                .coalesce(1)
+                .write.mode("append")
+                .parquet(self.load_log)
+            )
+        if facts is not None:
+            # The imported partitions, one log row per hour, so later replacements find them.
+            parts = (
+                facts.groupBy("source_hour")
+                .agg(F.array_sort(F.collect_set(F.coalesce(F.col("event_date").cast("string"), F.lit(HIVE_NULL)))).alias("event_dates"))
+                .select(
+                    F.lit(None).cast("bigint").alias("load_id"),
+                    "source_hour",
+                    F.lit("import").alias("mode"),
+                    F.lit("imported").alias("status"),
+                    F.current_timestamp().alias("started_at"),
+                    F.current_timestamp().alias("finished_at"),
+                    "event_dates",
+                )
+            )
+            parts.coalesce(1).write.mode("append").parquet(self.load_log)
         for name, df in (summaries or {}).items():
             s = SUMMARIES[name]
             df.select(*s.columns).repartition("aggregation_date").write.mode("append").partitionBy("aggregation_date").parquet(
