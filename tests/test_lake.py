@@ -116,3 +116,43 @@ def test_forced_reload_drops_stale_summary_keys(spark, workdir):
     affected = ingest.replace_hours_and_refresh(spark, lake, _lines(spark, {"2024-01-01-05": [("1", "2024-01-01T05:00:00Z")]}))
     assert affected == [D0]
     assert _table(lake.read_summary(spark, "event_type")) == [(D0, "Push", 1, 1, 0), (D1, "Keep", 1, 1, 0)]
+
+
+def test_a_range_equals_its_days_loaded_singly(spark, workdir):
+    lines = _lines(
+        spark,
+        {
+            "2024-01-01-23": [("1", "2024-01-01T23:30:00Z"), ("2", "2024-01-01T22:00:00Z")],
+            "2024-01-02-00": [("3", "2024-01-01T23:59:59Z"), ("4", "2024-01-02T00:01:00Z")],
+            "2024-01-02-01": [("5", "2024-01-02T01:00:00Z")],
+        },
+    )
+    whole = Lake(f"{workdir}/whole")
+    ingest.backfill(spark, whole, lines, "2024-01-01 00:00:00", "2024-01-03 00:00:00")
+    daily = Lake(f"{workdir}/daily")
+    for lo, hi in (("2024-01-02 00:00:00", "2024-01-03 00:00:00"), ("2024-01-01 00:00:00", "2024-01-02 00:00:00")):
+        ingest.backfill(spark, daily, lines, lo, hi)
+    assert _table(whole.read_facts(spark)) == _table(daily.read_facts(spark))
+    assert len(_table(whole.read_facts(spark))) == 5
+
+
+def test_replacing_an_imported_hour_uses_the_logged_partitions(spark, workdir):
+    from hourlake.schemas import FACT_SCHEMA
+
+    def fact(i, ts, d):
+        return (i, "Push", ts, True, "1", "u", "u", "2", "o/r", "x", d, "2024-01-02-00")
+
+    # Made-up history: one archive hour holding a late event (previous day) and a NULL-dated row.
+    history = spark.createDataFrame(
+        [
+            fact("1", dt.datetime(2024, 1, 1, 23, 0), D0),
+            fact("2", dt.datetime(2024, 1, 2, 0, 5), D1),
+            fact("3", None, None),
+        ],
+        FACT_SCHEMA,
+    )
+    lake = Lake(workdir)
+    lake.import_history(spark, facts=history)
+    corrected = _lines(spark, {"2024-01-02-00": [("2", "2024-01-02T00:05:00Z")]})
+    ingest.load_hours(spark, lake, corrected, ["2024-01-02-00"])
+    assert [r["event_id"] for r in lake.read_facts(spark).collect()] == ["2"]
