@@ -13,9 +13,9 @@ seen yet, so nothing is lost or read twice.
   type in the state store, with no watermark (late events are never
   dropped); each trigger rewrites the small result table.
 * ``dedup_stream`` keeps, per event id, the earliest copy in archive order
-  (smallest source hour, then line number) whatever the arrival order: each
-  micro-batch appends only copies that improve on the best copy seen so far,
-  and readers take the best copy per id.
+  (smallest source hour, then line number) whatever the arrival order: the
+  arriving files become flat rows with line numbers, and a stateful
+  aggregation keeps the best copy per id in the state store.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from hourlake.plans.lake_jobs import new_lake
 from hourlake.plans.parsing import PARSED_LINES_SQL, REFUSED_HOURS_SQL
 from hourlake.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from hourlake.sources.json_lines import events_only, parse_lines
-from hourlake.sources.lake import Lake, path_exists
+from hourlake.sources.lake import Lake, overwrite_partitions, path_exists
 from hourlake.session import checkpointed, scratch_dir, use_utc
 from hourlake.sources.raw import RAW_RELATIVE, land_lines, number_lines
 from hourlake.sources.tables import archive_lines, event_facts, read_table
@@ -103,7 +103,10 @@ def window_count_stream(
 
 
 DEDUP_ORDER = ["source_hour", "line_no"]
-DEDUP_SCHEMA = T.StructType(
+DEDUP_COLUMNS = CLEAN_COLUMNS + ["source_hour", "line_no"]
+# Flat rows of the arriving archives, by archive hour; the partition column comes last.
+FLAT_LINE_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("line_no", T.LongType()), T.StructField("source_hour", T.StringType())])
+VERSION_SCHEMA = T.StructType(
     CLEAN_SCHEMA.fields
     + [
         T.StructField("source_hour", T.StringType()),
@@ -113,58 +116,75 @@ DEDUP_SCHEMA = T.StructType(
 )
 
 
-def best_copies(spark: SparkSession, versions_path: str, exclude_batch: int | None = None) -> DataFrame:
-    """The best copy per event id among the appended versions (optionally leaving out one batch's)."""
-    v = spark.read.schema(DEDUP_SCHEMA).parquet(versions_path)
-    if exclude_batch is not None:
-        v = v.where(F.col("batch_id") != exclude_batch)
-    return first_per_key(v, ["event_id"], [F.col(c) for c in DEDUP_ORDER])
+def flat_line_stream(
+    spark: SparkSession, root: str, flat_table: str, checkpoint: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+) -> StreamingQuery:
+    """Number and flatten each arriving file's lines, replacing its hour in a flat-row table.
 
+    Line numbers need the whole file, so this runs per micro-batch; replacing
+    whole hours makes a replayed batch harmless.
+    """
 
-def dedup_stream(
-    spark: SparkSession, root: str, out_root: str, checkpoint: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
-) -> StreamingQuery:
-    """Keep the earliest copy of each event id in archive order as archive files stream in."""
-    versions = f"{out_root}/versions"
-    nulls = f"{out_root}/null_ids"
-    cols = CLEAN_COLUMNS + ["source_hour", "line_no"]
+    def batch(df: DataFrame, batch_id: int) -> None:
+        flat = flat_events(number_lines(df), extra=("line_no", "source_hour"))
+        overwrite_partitions(flat.select(*FLAT_LINE_SCHEMA.fieldNames()), flat_table, ["source_hour"])
+
+    return _run(raw_stream(spark, root, files_per_trigger).writeStream.foreachBatch(batch), checkpoint)
+
+
+def best_copy_stream(spark: SparkSession, flat_table: str, versions: str, checkpoint: str) -> StreamingQuery:
+    """Keep the best copy of each event id in the state store; append the ids a trigger updates.
+
+    The state holds ``min(struct(source_hour, line_no, row))`` per event id,
+    so the result does not depend on arrival order, and re-reading replaced
+    files cannot make it worse. Each trigger writes the updated ids of its
+    batch into its own ``batch_id`` partition (replaced on replay).
+    """
+    rows = (
+        spark.readStream.schema(FLAT_LINE_SCHEMA)
+        .option("ignoreMissingFiles", "true")
+        .parquet(flat_table)
+        .where(F.col("event_id").isNotNull())
+    )
+    best = rows.groupBy("event_id").agg(
+        F.min(F.struct(*DEDUP_ORDER, F.struct(*[c for c in DEDUP_COLUMNS if c not in ("event_id",)]).alias("row"))).alias("m")
+    ).select("event_id", "m.row.*")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        flat = checkpointed(flat_events(number_lines(df), extra=("source_hour", "line_no")).select(*cols))
         (
-            flat.where(F.col("event_id").isNull())
+            df.select(*DEDUP_COLUMNS)
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(nulls)
-        )
-        mins = first_per_key(flat.where(F.col("event_id").isNotNull()), ["event_id"], [F.col(c) for c in DEDUP_ORDER])
-        if path_exists(spark, versions):
-            seen = best_copies(spark, versions, exclude_batch=batch_id).select(
-                "event_id", F.struct(*DEDUP_ORDER).alias("best")
-            )
-            mins = mins.join(seen, "event_id", "left").where(
-                F.col("best").isNull() | (F.struct(*DEDUP_ORDER) < F.col("best"))
-            ).drop("best")
-        (
-            mins.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
             .parquet(versions)
         )
 
-    return _run(raw_stream(spark, root, files_per_trigger).writeStream.foreachBatch(batch), checkpoint)
+    return _run(best.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
+
+
+def dedup_stream(
+    spark: SparkSession, root: str, out_root: str, checkpoint: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+) -> None:
+    """Keep the earliest copy of each event id in archive order as archive files stream in.
+
+    Two streams with their own checkpoints: the arriving files become flat
+    rows with line numbers, and a stateful aggregation over those rows keeps
+    the best copy per id. Work per trigger grows with the batch, not with
+    the history; the state store remembers the ids already seen.
+    """
+    flat_table = f"{out_root}/flat"
+    flat_line_stream(spark, root, flat_table, f"{checkpoint}/flat", files_per_trigger)
+    if path_exists(spark, flat_table):
+        best_copy_stream(spark, flat_table, f"{out_root}/versions", f"{checkpoint}/best")
 
 
 def dedup_result(spark: SparkSession, out_root: str) -> DataFrame:
-    cols = CLEAN_COLUMNS + ["source_hour", "line_no"]
-    best = best_copies(spark, f"{out_root}/versions").select(*cols)
-    nulls_path = f"{out_root}/null_ids"
-    if path_exists(spark, nulls_path):
-        best = best.unionByName(spark.read.schema(DEDUP_SCHEMA).parquet(nulls_path).select(*cols))
-    return best
+    """The best copy per event id, plus every row with a NULL event id."""
+    versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{out_root}/versions")
+    best = first_per_key(versions.drop("batch_id"), ["event_id"], [F.col(c) for c in DEDUP_ORDER]).select(*DEDUP_COLUMNS)
+    nulls = spark.read.schema(FLAT_LINE_SCHEMA).parquet(f"{out_root}/flat").where(F.col("event_id").isNull())
+    return best.unionByName(nulls.select(*DEDUP_COLUMNS))
 
 
 # Queries over the stored tables.
