@@ -27,14 +27,20 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFr
     return stored.join(incoming.select(*key), key, "left_anti").unionByName(incoming.select(*stored.columns))
 
 
-def upsert_summary(spark: SparkSession, lake: Lake, name: str, incoming: DataFrame) -> list:
+def upsert_summary(spark: SparkSession, lake: Lake, name: str, incoming: DataFrame, on_null_key: str = "raise") -> list:
     """Upsert ``incoming`` into the lake summary ``name``; returns the dates rewritten.
 
-    Raises ``KeyViolation`` before writing anything when an incoming key has a
-    NULL part or repeats.
+    Raises ``KeyViolation`` before writing anything when an incoming key
+    repeats, or has a NULL part. With ``on_null_key="drop"`` rows with a NULL
+    key part are left out instead.
     """
     s = SUMMARIES[name]
     incoming = incoming.select(*s.columns)
+    if on_null_key == "drop":
+        for k in s.key:
+            incoming = incoming.where(F.col(k).isNotNull())
+    elif on_null_key != "raise":
+        raise ValueError(f"on_null_key must be 'raise' or 'drop', not {on_null_key!r}")
     require_valid_keys(incoming, list(s.key), f"{name} summary")
     incoming = checkpointed(incoming)
     dates = sorted(r[0] for r in incoming.select("aggregation_date").distinct().collect())

@@ -10,7 +10,7 @@
 4. write the ten flat columns to the clean layer, one folder per hour;
 5. refuse every hour holding a fact-bound string over 255 characters;
 6. load the other hours into the fact table by replacing them (or appending,
-   the historical behaviour, which doubles a re-loaded hour);
+   which adds rows without replacing and so doubles a re-loaded hour);
 7. write one load-log row per hour, last.
 
 Every step replaces whole hours, so rerunning a batch after a crash at any

@@ -38,7 +38,6 @@ from hourlake.schemas import (
     FACT_PARTITIONS,
     FACT_SCHEMA,
     SUMMARIES,
-    Summary,
     summary_schema,
 )
 from hourlake.session import use_utc

@@ -75,7 +75,9 @@ def _replace_if_valid(tmp: str, final: str) -> tuple[str, int]:
 
 
 def _temp_name(final: str) -> str:
-    return f"{final}.tmp-{uuid.uuid4().hex}"
+    """A hidden name beside ``final``: Spark's file listing (batch and streaming) skips names starting with a dot."""
+    folder, name = os.path.split(final)
+    return os.path.join(folder, f".{name}.tmp-{uuid.uuid4().hex}")
 
 
 def land_lines(lines: DataFrame, root: str, n_files_per_task: int | None = None) -> DataFrame:

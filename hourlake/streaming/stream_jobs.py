@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from hourlake.functions.time import hour_floor
 from hourlake.operators.dedup import first_per_key
 from hourlake.operators.flatten import flat_events
 from hourlake.plans import ingest
@@ -36,7 +35,7 @@ from hourlake.plans.parsing import PARSED_LINES_SQL, REFUSED_HOURS_SQL
 from hourlake.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from hourlake.sources.json_lines import events_only, parse_lines
 from hourlake.sources.lake import Lake, overwrite_partitions, path_exists
-from hourlake.session import checkpointed, scratch_dir, use_utc
+from hourlake.session import scratch_dir, use_utc
 from hourlake.sources.raw import RAW_RELATIVE, land_lines, number_lines
 from hourlake.sources.tables import archive_lines, event_facts, read_table
 
@@ -85,7 +84,11 @@ def window_count_stream(
     spark: SparkSession, root: str, result_path: str, checkpoint: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
 ) -> StreamingQuery:
     """Hourly tumbling-window counts by event type, kept in the state store and written whole each trigger."""
-    events = events_only(parse_lines(raw_stream(spark, root, files_per_trigger).withColumn("line_no", F.lit(None).cast("bigint")).withColumnRenamed("value", "line")))
+    # Line numbers play no part in the counts, so the stream is parsed directly.
+    lines = raw_stream(spark, root, files_per_trigger).select(
+        "file_path", F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
+    )
+    events = events_only(parse_lines(lines))
     timed = events.select(F.col("created_at").cast("timestamp_ntz").alias("t"), F.col("type").alias("event_type"), "public")
     counts = (
         timed.where(F.col("t").isNotNull())

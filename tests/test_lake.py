@@ -156,3 +156,10 @@ def test_replacing_an_imported_hour_uses_the_logged_partitions(spark, workdir):
     corrected = _lines(spark, {"2024-01-02-00": [("2", "2024-01-02T00:05:00Z")]})
     ingest.load_hours(spark, lake, corrected, ["2024-01-02-00"])
     assert [r["event_id"] for r in lake.read_facts(spark).collect()] == ["2"]
+
+
+def test_null_keys_can_be_dropped_instead(spark, workdir):
+    lake = Lake(workdir)
+    lake.import_history(spark, summaries={"event_type": _summary(spark, [(D0, "A", 5, 5, 0)])})
+    upsert_summary(spark, lake, "event_type", _summary(spark, [(D0, None, 1, 1, 0), (D0, "A", 9, 9, 0)]), on_null_key="drop")
+    assert _table(lake.read_summary(spark, "event_type")) == [(D0, "A", 9, 9, 0)]
