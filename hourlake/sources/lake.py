@@ -40,7 +40,7 @@ from hourlake.schemas import (
     SUMMARIES,
     summary_schema,
 )
-from hourlake.session import use_utc
+from hourlake.session import checkpointed, use_utc
 
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
@@ -275,18 +275,34 @@ class Lake:
         started_at: dt.datetime,
         event_dates: dict[str, list[str]] | None = None,
     ) -> None:
-        """One load-log row per hour; ids continue after the largest id already logged."""
+        """One load-log row per hour.
+
+        Ids come from the clock (milliseconds of this append, times 100,000,
+        plus the hour's position), so they increase and stay unique without
+        reading the log: appends by the one writer are Spark jobs, far apart
+        in time, and a batch holds fewer than 100,000 hours.
+        """
         if not hours:
             return
-        next_id = (self.read_load_log(spark).agg(F.max("load_id")).first()[0] or 0) + 1
-        finished = dt.datetime.now(dt.timezone.utc) if status == "loaded" else None
+        now = dt.datetime.now(dt.timezone.utc)
+        base_id = int(now.timestamp() * 1000) * 100_000
+        finished = now if status == "loaded" else None
         dates = event_dates or {}
         rows = [
-            (next_id + i, h, mode, status, started_at, finished, sorted(dates[h]) if h in dates else None)
+            (base_id + i, h, mode, status, started_at, finished, sorted(dates[h]) if h in dates else None)
             for i, h in enumerate(sorted(hours))
         ]
         spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.load_log)
 
+    def compact_load_log(self, spark: SparkSession) -> None:
+        """Rewrite the load log (one small file per append) as a single file.
+
+        The rows are materialised in the checkpoint folder first, so the
+        overwrite never reads the files it replaces.
+        """
+        rows = checkpointed(self.read_load_log(spark))
+        rows.coalesce(1).write.mode("overwrite").parquet(self.load_log)
+
     def write_summary_dates(self, spark: SparkSession, name: str, rows: DataFrame, dates: list) -> None:
         """Replace whole ``aggregation_date`` partitions of a summary; dates of ``dates`` without rows are emptied."""
         s = SUMMARIES[name]

@@ -163,3 +163,13 @@ def test_null_keys_can_be_dropped_instead(spark, workdir):
     lake.import_history(spark, summaries={"event_type": _summary(spark, [(D0, "A", 5, 5, 0)])})
     upsert_summary(spark, lake, "event_type", _summary(spark, [(D0, None, 1, 1, 0), (D0, "A", 9, 9, 0)]), on_null_key="drop")
     assert _table(lake.read_summary(spark, "event_type")) == [(D0, "A", 9, 9, 0)]
+
+
+def test_compacting_the_load_log_keeps_its_rows(spark, workdir):
+    lake = Lake(workdir)
+    lines = _lines(spark, {"2024-01-01-00": [("1", "2024-01-01T00:01:00Z")], "2024-01-01-01": [("2", "2024-01-01T01:01:00Z")]})
+    ingest.backfill(spark, lake, lines, "2024-01-01 00:00:00", "2024-01-01 02:00:00")
+    before = _table(lake.read_load_log(spark).drop("event_dates"))
+    lake.compact_load_log(spark)
+    assert _table(lake.read_load_log(spark).drop("event_dates")) == before
+    assert ingest.pending_hours(spark, lake, lines, "2024-01-01 00:00:00", "2024-01-01 02:00:00") == []
