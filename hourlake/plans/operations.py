@@ -357,3 +357,28 @@ b AS (SELECT *, regexp_extract(logged_url, '^(.*)/[^/]*$', 1) || '/' ||
                 CAST(CAST(substr(source_hour, 12, 2) AS INTEGER) AS VARCHAR) || '.json.gz' AS url FROM a)
 SELECT source_hour, url, logged_url, url = logged_url AS matches_log FROM b
 """
+
+
+def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loaded archive hour: when its first successful load finished and how long after the hour closed.
+
+    ``latency_minutes`` is the time from the end of the archive hour (its
+    start plus one hour, UTC) to the earliest ``finished_at`` of its loads
+    with status ``loaded``; negative values mean a load finished before the
+    hour closed. ``n_loads`` counts those loads.
+    """
+    log = read_table(spark, data_dir, "load_log").where(F.col("status") == "loaded")
+    per_hour = log.groupBy("source_hour").agg(
+        F.min("finished_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("n_loads")
+    )
+    hour_end = (P.hour_start(F.col("source_hour")) + F.expr("INTERVAL 1 HOUR")).cast("timestamp")
+    latency = (F.unix_micros(F.col("first_loaded_at")) - F.unix_micros(hour_end)) / F.lit(60_000_000.0)
+    return per_hour.select("source_hour", "first_loaded_at", latency.cast("double").alias("latency_minutes"), "n_loads")
+
+
+LOAD_LATENCY_SQL = """
+SELECT source_hour, min(finished_at) AS first_loaded_at,
+       (epoch_us(min(finished_at)) - epoch_us(strptime(source_hour, '%Y-%m-%d-%H') + INTERVAL 1 HOUR)) / 60000000.0 AS latency_minutes,
+       count(*) AS n_loads
+FROM load_log WHERE status = 'loaded' GROUP BY 1
+"""

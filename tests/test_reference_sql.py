@@ -45,6 +45,7 @@ READ_ONLY = [
     (history.repo_rename_history, history.REPO_RENAME_HISTORY_SQL),
     (history.repo_current_name, history.REPO_CURRENT_NAME_SQL),
     (operations.double_loaded_hours, operations.DOUBLE_LOADED_HOURS_SQL),
+    (operations.load_latency, operations.LOAD_LATENCY_SQL),
     (operations.latest_fetch_status, operations.LATEST_FETCH_STATUS_SQL),
     (operations.pending_hours, operations.PENDING_HOURS_SQL),
     (operations.archive_fetch_reconcile, operations.ARCHIVE_FETCH_RECONCILE_SQL),
