@@ -43,17 +43,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         from_neighbours = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("nl"))
         step = (
             labels.join(from_neighbours.withColumnRenamed("a", "node"), "node", "left")
-            .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))
+            .select("node", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
         )
         # Pointer jumping: follow the label once more.
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         new = (
             step.join(hop, "label", "left")
-            .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
+            .select("node", "old", F.least("label", F.coalesce("hop", "label")).alias("label"))
             .checkpoint()
         )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
+        # The old label travels with each node, so convergence is a filter on the checkpointed round.
+        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new.select("node", "label")
         if changed == 0:
             break
     else:
