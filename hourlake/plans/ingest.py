@@ -34,7 +34,8 @@ from hourlake.schemas import FACT_COLUMNS, SUMMARIES
 from hourlake.session import checkpointed
 from hourlake.sources.json_lines import REJECTED, parse_lines
 from hourlake.sources.lake import CLEAN_LAYER_SCHEMA, HIVE_NULL, REJECT_SCHEMA, Lake
-from hourlake.sources.raw import land_lines, read_raw_lines
+from hourlake.sources.manifest import hour_manifest
+from hourlake.sources.raw import FETCH_SCHEMA, fetch_archives, land_lines, read_raw_lines
 
 log = logging.getLogger(__name__)
 
@@ -165,3 +166,27 @@ def rebuild_summary_dates(spark: SparkSession, lake: Lake, name: str, dates: lis
     facts = lake.read_facts(spark).where(F.to_date("event_created_at").isin(dates))
     fresh = checkpointed(daily_counts(facts, SUMMARIES[name]))
     lake.write_summary_dates(spark, name, fresh, dates)
+
+
+def fetch_and_backfill(
+    spark: SparkSession, lake: Lake, start: str, end: str, base_url: str, mode: str = REPLACE
+) -> tuple[LoadResult, DataFrame]:
+    """Fetch, land and load every hour of ``[start, end)`` without a successful load yet.
+
+    The hour manifest is built on the executors and anti-joined with the
+    lake's load log; the pending hours are downloaded in parallel into the raw
+    layer (a failed or broken download stores nothing and the hour stays
+    pending), then the landed hours are parsed, cleaned and loaded. Returns
+    the load result and the fetch status rows (one per pending hour).
+    """
+    lake.create_tables(spark)
+    loaded = lake.read_load_log(spark).where(F.col("status") == "loaded").select("source_hour").distinct()
+    # One row per hour of the range: a bounded manifest.
+    pending = hour_manifest(spark, start, end, base_url=base_url).join(F.broadcast(loaded), "source_hour", "left_anti")
+    status = fetch_archives(pending, lake.root).collect()
+    fetched = spark.createDataFrame(status, FETCH_SCHEMA)
+    hours = sorted(r["source_hour"] for r in status if r["status"] == "landed")
+    if not hours:
+        return LoadResult(), fetched
+    lines = read_raw_lines(spark, lake.root, hours)
+    return load_hours(spark, lake, lines, hours, mode, land=False), fetched

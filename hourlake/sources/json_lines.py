@@ -228,11 +228,7 @@ def is_event(status: Column) -> Column:
 
 
 def events_only(parsed: DataFrame) -> DataFrame:
-    """Rows of ``parse_lines`` output that are JSON objects.
-
-    Filters on the cheap ``is_event`` column, so the optimizer can move the
-    filter below the kind checks without repeating them.
-    """
+    """Rows of ``parse_lines`` output that are JSON objects (the ``is_event`` column, computed once)."""
     return parsed.where(F.col("is_event"))
 
 
@@ -254,5 +250,4 @@ def classify(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one JSON object, unchanged, with their hour."""
-    p = parse_lines(lines)
-    return p.where(~F.col("is_event") & (F.btrim(F.col("line"), F.lit(_WHITE_SPACE)) != "")).select("file_path", "line_no", "source_hour", "line")
+    return parse_lines(lines).where(F.col("status") == REJECTED).select("file_path", "line_no", "source_hour", "line")

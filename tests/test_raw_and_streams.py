@@ -92,3 +92,25 @@ def test_stream_windows_and_dedup_do_not_depend_on_order(spark, workdir):
     kept = {r["event_id"]: r["source_hour"] for r in S.dedup_result(spark, dedup).collect()}
     assert kept["1"] == "2024-01-01-22" and kept["11"] == "2024-01-01-23"
     assert S.dedup_result(spark, dedup).where(F.col("event_id") == "1").count() == 1
+
+
+def test_fetch_and_backfill_loads_landed_hours_and_leaves_the_rest_pending(spark, workdir):
+    origin = os.path.join(workdir, "origin")
+    os.makedirs(origin)
+    # Made-up archives: hour 00 complete, hour 01 broken, hour 02 never published.
+    good = "\n".join(json.dumps({"id": str(i), "type": "Push", "created_at": f"2024-01-01T00:0{i}:00Z"}) for i in range(3)) + "\n"
+    with gzip.open(os.path.join(origin, "2024-01-01-0.json.gz"), "wt") as f:
+        f.write(good + "\n{broken\n")
+    with open(os.path.join(origin, "2024-01-01-1.json.gz"), "wb") as f:
+        f.write(gzip.compress(good.encode())[:10])
+    lake = Lake(os.path.join(workdir, "lake"))
+    args = (spark, lake, "2024-01-01 00:00:00", "2024-01-01 03:00:00", f"file://{origin}")
+    result, fetched = ingest.fetch_and_backfill(*args)
+    assert result.loaded == ["2024-01-01-00"]
+    assert {r["source_hour"]: r["status"] for r in fetched.collect()} == {
+        "2024-01-01-00": "landed", "2024-01-01-01": "invalid", "2024-01-01-02": "missing"
+    }
+    assert sorted(r["event_id"] for r in lake.read_facts(spark).collect()) == ["0", "1", "2"]
+    assert lake.read_rejects(spark).count() == 1
+    again, fetched_again = ingest.fetch_and_backfill(*args)
+    assert again.loaded == [] and sorted(r["source_hour"] for r in fetched_again.collect()) == ["2024-01-01-01", "2024-01-01-02"]
