@@ -12,6 +12,7 @@ import logging
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,15 +95,21 @@ def refresh_dates(spark: SparkSession, lake: Lake, facts: DataFrame, dates: list
     A summary whose computed keys fail the key check is not written; the
     others still are. Returns the outcome per summary.
     """
-    dated = facts.where(F.to_date("event_created_at").isin(dates))
+    # One pruned scan feeds all three summaries: the six columns they need,
+    # for the refreshed dates only, kept in memory and on disk meanwhile.
+    needed = ["event_created_at", "event_type", "is_public", "user_id", "repo_id", "repo_name"]
+    dated = facts.where(F.to_date("event_created_at").isin(dates)).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     outcome = {}
-    for name, summary in SUMMARIES.items():
-        try:
-            upsert_summary(spark, lake, name, daily_counts(dated, summary))
-            outcome[name] = "written"
-        except KeyViolation as e:
-            log.error("refresh of the %s summary failed, stored rows kept: %s", name, e)
-            outcome[name] = "failed"
+    try:
+        for name, summary in SUMMARIES.items():
+            try:
+                upsert_summary(spark, lake, name, daily_counts(dated, summary))
+                outcome[name] = "written"
+            except KeyViolation as e:
+                log.error("refresh of the %s summary failed, stored rows kept: %s", name, e)
+                outcome[name] = "failed"
+    finally:
+        dated.unpersist()
     return outcome
 
 
