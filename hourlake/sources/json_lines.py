@@ -90,8 +90,13 @@ def spread(lines: DataFrame) -> DataFrame:
     """
     if lines.isStreaming or "line_no" not in lines.columns:
         return lines
-    n = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= n:
+    try:
+        n = lines.sparkSession.sparkContext.defaultParallelism
+        parts = lines.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return lines
+    if parts >= n:
         return lines
     return lines.repartition(n, "file_path", "line_no")
 
