@@ -153,3 +153,44 @@ def test_jdbc_merge_statement_updates_and_inserts_on_the_key():
         "WHEN MATCHED THEN UPDATE SET n = s.n "
         "WHEN NOT MATCHED THEN INSERT (d, k, n) VALUES (s.d, s.k, s.n)"
     )
+
+
+def test_json_infer_schema_on_the_archive_lines_matches_a_walk(spark, small_dir):
+    import duckdb
+
+    from hourlake.plans import parsing
+
+    con = duckdb.connect()
+    lines = [r[0] for r in con.execute(f"SELECT line FROM read_parquet('{small_dir}/archive_lines.parquet')").fetchall()]
+    objs = []
+    for line in lines:
+        try:
+            v = json.loads(line)
+        except ValueError:
+            continue
+        if isinstance(v, dict):
+            objs.append(v)
+    got = {r["path"]: (r["n_objects"], r["json_kinds"]) for r in parsing.json_infer_schema(spark, small_dir).collect()}
+    assert got == _paths_brute_force(objs)
+
+
+def test_raw_land_round_trips_every_archive_file(spark, small_dir):
+    import duckdb
+
+    from hourlake.plans import lake_jobs
+
+    con = duckdb.connect()
+    expected = dict(con.execute(f"SELECT file_path, count(*) FROM read_parquet('{small_dir}/archive_lines.parquet') GROUP BY 1").fetchall())
+    rows = lake_jobs.raw_land(spark, small_dir).collect()
+    assert {r["file_path"]: r["n_lines"] for r in rows} == expected
+    assert all(r["status"] == "landed" and r["identical"] and r["n_lines_read"] == r["n_lines"] for r in rows)
+
+
+def test_hourly_volume_anomaly_counts_agree_with_parse_quality(spark, small_dir):
+    from hourlake.plans import operations, parsing
+
+    quality = {r["source_hour"]: (r["n_lines"], r["n_ok"] + r["n_flagged"], r["n_rejected"]) for r in parsing.parse_quality_hourly(spark, small_dir).collect()}
+    rows = operations.hourly_volume_anomaly(spark, small_dir).collect()
+    assert {r["source_hour"]: (r["n_lines"], r["n_events"], r["n_rejected"]) for r in rows} == quality
+    assert {r["verdict"] for r in rows} <= {"normal", "partial", "surge", "corrupt"}
+    assert all(r["is_anomaly"] == (r["verdict"] != "normal") for r in rows)
