@@ -85,8 +85,7 @@ def spread(lines: DataFrame) -> DataFrame:
 
     Parsing is CPU-bound; a single large file read by one task would leave
     the other cores idle. Large inputs already have many more partitions
-    than cores and are left as they are (no shuffle). The hash on
-    ``(file_path, line_no)`` keeps the layout deterministic for task retries.
+    than cores and are left as they are (no shuffle).
     """
     if lines.isStreaming or "line_no" not in lines.columns:
         return lines
@@ -98,7 +97,10 @@ def spread(lines: DataFrame) -> DataFrame:
         return lines
     if parts >= n:
         return lines
-    return lines.repartition(n, "file_path", "line_no")
+    # Contiguous ranges of (file, line): every core gets work, and each task
+    # holds whole runs of few hours, so hour-partitioned writes stay at about
+    # one file per hour. The sampled bounds are the same on a task retry.
+    return lines.repartitionByRange(n, "file_path", "line_no")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -87,31 +86,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_partition_dirs(spark: SparkSession, table_path: str, depth: int) -> list[list[str]]:
-    """Partition folder names (``col=value`` parts) of a table, ``depth`` levels deep.
-
-    This lists folder names only (one entry per partition), never data files.
-    """
-    if not path_exists(spark, table_path):
-        return []
-    fs, root = _jvm_fs(spark, table_path)
-    frontier: list[tuple[object, list[str]]] = [(root, [])]
-    for _ in range(depth):
-        nxt = []
-        for p, parts in frontier:
-            for st in fs.listStatus(p):
-                name = st.getPath().getName()
-                if st.isDirectory() and "=" in name and not name.startswith(("_", ".")):
-                    nxt.append((st.getPath(), parts + [name]))
-        frontier = nxt
-    return [parts for _, parts in frontier]
-
-
-def _partition_value(part: str) -> str | None:
-    value = part.split("=", 1)[1]
-    return None if value == HIVE_NULL else unquote(value)
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df``."""
     (
@@ -217,10 +191,12 @@ class Lake:
             written = {r[0] for r in df.select("source_hour").distinct().collect()}
         finally:
             df.unpersist()
-        present = {_partition_value(p[0]) for p in list_partition_dirs(spark, path, 1)}
         data_schema = T.StructType([f for f in schema.fields if f.name != "source_hour"])
-        for h in sorted(set(hours) & present - written):
-            empty_partition(spark, f"{path}/source_hour={h}", data_schema)
+        # Only hours of this batch that got no rows can hold an earlier copy to clear.
+        for h in sorted(set(hours) - written):
+            folder = f"{path}/source_hour={h}"
+            if path_exists(spark, folder):
+                empty_partition(spark, folder, data_schema)
 
     def logged_partitions(self, spark: SparkSession, hours: list[str]) -> set[tuple[str, str]]:
         """``(event_date folder value, source_hour)`` pairs that earlier writes of ``hours`` logged."""
@@ -312,10 +288,12 @@ class Lake:
             written = {r[0] for r in rows.select(F.col("aggregation_date").cast("string")).distinct().collect()}
         finally:
             rows.unpersist()
-        present = {_partition_value(p[0]) for p in list_partition_dirs(spark, self.summary(name), 1)}
         schema = T.StructType([f for f in summary_schema(s).fields if f.name != "aggregation_date"])
-        for d in sorted({str(x) for x in dates if x is not None} & present - written):
-            empty_partition(spark, f"{self.summary(name)}/aggregation_date={d}", schema)
+        # Only dates of this write that got no rows can hold stale keys to clear.
+        for d in sorted({str(x) for x in dates if x is not None} - written):
+            folder = f"{self.summary(name)}/aggregation_date={d}"
+            if path_exists(spark, folder):
+                empty_partition(spark, folder, schema)
 
     # Bootstrapping ------------------------------------------------------------
 
