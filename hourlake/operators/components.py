@@ -1,23 +1,24 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Minimum-label propagation with pointer jumping, all as DataFrame joins and
-aggregations:
-
-1. every node starts with its own label;
-2. each round, a node takes the smallest label among itself and its
-   neighbours (edges are used in both directions);
-3. then each node jumps to the label of its label, which halves the distance
-   to the component's minimum along chains.
-
-Labels only decrease and are always node names of the same component, so the
-fixed point labels every node with the smallest node of its component. The
-loop stops when a round changes no label; only that count reaches the
-driver. Each round's labels are checkpointed to the session's checkpoint
-folder, so lineage stays short and a lost executor recomputes one round only.
-
-Hub nodes (an account acting on a great many repositories) are handled by the
-partial aggregation of ``min`` before each shuffle and by adaptive skew-join
-splitting; no group is ever collected whole.
+Alternating stars, as joins and aggregations. Every link is held as
+``(node, smaller node)``. Each round
+
+1. links every larger neighbour of a node to the smallest node of its
+   neighbourhood (large star), then
+2. links a node and its smaller neighbours to the smallest of them (small star).
+
+Both steps keep components connected and shorten paths whatever the labels
+are, so a chain of n nodes needs about log n rounds. The loop ends when a
+round leaves the links as they were: then each component is one star around
+its smallest node. Only a row count and a checksum reach the driver.
+
+Every round is written to the shared checkpoint folder and read back. That
+cuts lineage, survives lost executors, and gives the planner the true size of
+the links instead of an estimate that doubles with each join.
+
+Hub nodes are reduced by the partial ``min`` before each shuffle, and the join
+back to their links is split by adaptive skew handling. No neighbourhood is
+ever collected.
 """
 
 from __future__ import annotations
@@ -25,38 +26,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.session import checkpoint_root
+from hourlake.session import scratch_dir
 
-MAX_ROUNDS = 64
 
+def _round(links: DataFrame) -> DataFrame:
+    """One large star and one small star over ``a > b`` links."""
+    both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(links.select("b", "a"))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    large = both.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+    centre = large.groupBy("a").agg(F.min("b").alias("m"))
+    moved = large.join(centre, "a").where(F.col("b") > F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(centre.select("a", F.col("m").alias("b"))).distinct()
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node, component``: the smallest node (by code-point order) of each node's component."""
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, component``: the smallest node of each node's component.
+
+    Edges with a null end are ignored; a node linked only to itself is its own component.
+    """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-
-    for _ in range(max_rounds):
-        # Smallest label among a node and its neighbours.
-        from_neighbours = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("nl"))
-        step = (
-            labels.join(from_neighbours.withColumnRenamed("a", "node"), "node", "left")
-            .select("node", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
-        )
-        # Pointer jumping: follow the label once more.
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        new = (
-            step.join(hop, "label", "left")
-            .select("node", "old", F.least("label", F.coalesce("hop", "label")).alias("label"))
-            .checkpoint()
-        )
-        # The old label travels with each node, so convergence is a filter on the checkpointed round.
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
+    root = scratch_dir(spark, "components")
+    ends = edges.select(F.col(src).alias("x"), F.col(dst).alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct().write.parquet(f"{root}/0")
+    first = spark.read.parquet(f"{root}/0")
+    links = first.where(F.col("a") > F.col("b"))
+
+    seen, n = None, 0
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == seen or state[0] == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        seen, n = state, n + 1
+        _round(links).write.parquet(f"{root}/{n}")
+        links = spark.read.parquet(f"{root}/{n}")
+
+    alone = first.where(F.col("a") == F.col("b"))
+    return (
+        links.union(links.select("b", "b"))
+        .union(alone)
+        .toDF("node", "component")
+        .groupBy("node")
+        .agg(F.min("component").alias("component"))
+    )

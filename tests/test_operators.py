@@ -49,6 +49,14 @@ def test_components_of_a_long_chain(spark):
     assert set(got.values()) == {"n000"} and len(got) == 121
 
 
+def test_components_of_long_chains_with_any_labels(spark):
+    rising = [(300 - i, 299 - i) for i in range(300)]
+    mixed = [(1000 + (i * 37) % 301, 1000 + ((i + 1) * 37) % 301) for i in range(300)]
+    df = spark.createDataFrame(rising + mixed + [(5000, 5000), (6000, None)], "src long, dst long")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert got == {i: 0 for i in range(301)} | {i: 1000 for i in range(1000, 1301)} | {5000: 5000}
+
+
 def test_first_per_key_orders_nulls_last(spark):
     df = spark.createDataFrame([("a", None, 1), ("a", "h2", 2), ("a", "h1", 3), ("b", None, 4)], "k string, h string, v int")
     got = {r["k"]: r["v"] for r in first_per_key(df, ["k"], [F.col("h").isNull(), F.col("h")]).collect()}
