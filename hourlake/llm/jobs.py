@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import bpe, line_labels, packing, rule_ensemble, simhash, substrings, token_counts
+from hourlake.llm import bpe, line_labels, packing, rule_ensemble, secrets, simhash, substrings, token_counts
 from hourlake.llm.texts import SPACES
 from hourlake.sources.tables import read_table
 
@@ -101,3 +101,13 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
     judged = line_labels.judge(docs, line_labels.train(docs, labels))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_words")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each kind every document holds, and where all of them lie."""
+    found = secrets.scan(documents(spark, data_dir).select("doc_id", "text", "source")).drop("text", "source")
+    kinds = F.transform("secrets", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k.name))).cast("long").alias(f"n_{k.name}") for k in secrets.BASE]
+    base = secrets.spans(F.filter("secrets", lambda x: x["rank"] < len(secrets.BASE)))
+    copied = F.size(F.filter("secrets", lambda x: x["copied"])).cast("long")
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secrets.spans(F.col("secrets")).alias("spans"), copied.alias("n_copied"))
