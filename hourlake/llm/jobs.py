@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import bpe, line_labels, packing, rule_ensemble, secrets, simhash, substrings, token_counts
+from hourlake.llm import bpe, chat, line_labels, packing, rule_ensemble, secrets, simhash, substrings, token_counts, top_products
 from hourlake.llm.texts import SPACES
 from hourlake.sources.tables import read_table
 
@@ -111,3 +111,50 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = secrets.spans(F.filter("secrets", lambda x: x["rank"] < len(secrets.BASE)))
     copied = F.size(F.filter("secrets", lambda x: x["copied"])).cast("long")
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secrets.spans(F.col("secrets")).alias("spans"), copied.alias("n_copied"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors of highest inner product for every fiftieth one, over components rounded to whole 256ths."""
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    known = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))  # floor() would make numbers of the others
+    vectors = read_table(spark, data_dir, "embeddings").where(known).select("vec_id", steps.alias("embedding"))
+    found = top_products.top_products(vectors, F.col("vec_id") % 50 == 0, k=5)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+_CHAT_DIGEST = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_rewritten long"
+
+
+def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Totals of each conversation, whose pieces follow each other; its text is never held as a whole."""
+    names = [c.split()[0] for c in _CHAT_DIGEST.split(", ")]
+    kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+
+    def rows(done: list[list]) -> pa.RecordBatch:
+        columns = zip(*([x.hexdigest() if hasattr(x, "hexdigest") else x for x in row] for row in done), strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+    now: list = []
+    for batch in batches:
+        done = []
+        for x in batch.to_pylist():
+            if x["position"] == 0:
+                done += [now] if now else []
+                now = [x["conv_id"], 0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
+            for role, text in chat.read_turns(x["piece"]):
+                now[1] += 1
+                now[2].update(f"{role}\n{text}\n".encode())
+            learned = chat.unescape(x["piece"][x["loss_start"] : x["loss_end"]])
+            now[3] += len(learned)
+            now[4].update(learned.encode())
+            now[5] += len(x["piece"])
+            now[6] += x["rewritten"]
+        if done:
+            yield rows(done)
+    if now:
+        yield rows([now])
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: digests of their turns and of what a model learns from."""
+    return chat.format_chats(turns).mapInArrow(_digest_chats, _CHAT_DIGEST)
