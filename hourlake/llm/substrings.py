@@ -28,14 +28,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.llm.texts import U64, Words, expand, slices, squeeze, window_hashes, word_hashes, words
+from hourlake.llm.texts import U64, Words, expand, mix, slices, squeeze, window_hashes, word_hashes, words
 
 _PACKET = "part int, keys binary, ids binary, counts binary, places binary"
-_SPOTS = "id long, places binary"
 
 
-def _packets(parts: int, part: np.ndarray, keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row for each part of the hash space, its entries in document order."""
+def _packets(parts: int, part: np.ndarray, keys: np.ndarray | None, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """One row for each part that entries go to, with its entries in the given order; those of a document follow each other."""
     order = np.argsort(part, kind="stable")
     bounds = np.searchsorted(part[order], np.arange(parts + 1))
     rows: list[list] = [[], [], [], [], []]
@@ -43,7 +42,7 @@ def _packets(parts: int, part: np.ndarray, keys: np.ndarray, ids: np.ndarray, pl
         own = order[bounds[p] : bounds[p + 1]]
         heads = np.flatnonzero(np.diff(ids[own], prepend=ids[own[0]] - 1))
         counts = np.diff(heads, append=len(own))
-        for out, x in zip(rows, (int(p), keys[own].tobytes(), squeeze(ids[own][heads]), squeeze(counts), squeeze(places[own])), strict=True):
+        for out, x in zip(rows, (int(p), b"" if keys is None else keys[own].tobytes(), squeeze(ids[own][heads]), squeeze(counts), squeeze(places[own])), strict=True):
             out.append(x)
     kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(r, k) for r, k in zip(rows, kinds, strict=True)], ["part", "keys", "ids", "counts", "places"])
@@ -60,8 +59,17 @@ def _entries(batches: Iterator[pa.RecordBatch], kind: type) -> tuple[np.ndarray,
     return np.concatenate(keys), np.concatenate(ids), np.concatenate(places)
 
 
-def _by_document(ids: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row with the places of each document."""
+def _answers(parts: int, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """Hits on their way back, in one row for each part of the documents."""
+    order = np.argsort(ids, kind="stable")
+    ids, places = ids[order], places[order]
+    part = ((mix(ids.astype(U64)) >> U64(32)) * U64(parts) >> U64(32)).astype(np.int32)
+    return _packets(parts, part, None, ids, places)
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with all hits of each document of a part."""
+    _, ids, places = _entries(batches, np.uint8)
     order = np.argsort(ids, kind="stable")
     ids, places = ids[order], places[order].astype("<i4")
     heads = np.flatnonzero(np.concatenate([np.ones(min(1, len(ids)), bool), ids[1:] != ids[:-1]]))
@@ -83,9 +91,8 @@ def _spots(column: pa.Array, w: Words) -> np.ndarray:
     marked = np.zeros(len(w.row), bool)
     last = np.append(w.first[1:], len(w.row))
     for first, end, packed in zip(w.first, last, column, strict=True):
-        for places in packed.as_py() or ():
-            at = first + np.frombuffer(places, "<i4")
-            marked[at[at < end]] = True
+        at = first + np.frombuffer(packed.as_py() or b"", "<i4")
+        marked[at[at < end]] = True
     return marked
 
 
@@ -113,7 +120,7 @@ def _repeated_windows(texts: DataFrame, window: int, parts: int) -> DataFrame:
             met = blocks[found] == keys
             latest = -_least(found[met], -ids[met], len(blocks))
             hit = met & ((earliest[found] < ids) | index & (latest[found] > ids))
-            yield from _by_document(ids[hit], places[hit])
+            yield _answers(parts, ids[hit], places[hit])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
@@ -134,18 +141,16 @@ def _repeated_windows(texts: DataFrame, window: int, parts: int) -> DataFrame:
         keys, ids, places = _entries(batches, np.uint64)
         kinds, slot = np.unique(keys, return_inverse=True)
         hit = _least(slot, ids, len(kinds))[slot] < ids
-        yield from _by_document(ids[hit], places[hit])
+        yield _answers(parts, ids[hit], places[hit])
+
+    def gathered(answers: DataFrame) -> DataFrame:
+        return answers.repartitionById(parts, "part").mapInArrow(_by_document, "id long, places binary")
 
     probes = texts.where("id is not null").select("id", "text").mapInArrow(probe, _PACKET)
-    met = _gathered(probes.repartitionById(parts, "part").mapInArrow(meet, _SPOTS))
+    met = gathered(probes.repartitionById(parts, "part").mapInArrow(meet, _PACKET))
     near = texts.join(met, "id", "left").withColumn("text", F.when(F.col("places").isNotNull(), F.col("text")))
     full = near.mapInArrow(extend, _PACKET)
-    return _gathered(full.repartitionById(parts, "part").mapInArrow(later, _SPOTS))
-
-
-def _gathered(spots: DataFrame) -> DataFrame:
-    """One row per document; a document gets at most one entry from each part."""
-    return spots.groupBy("id").agg(F.collect_list("places").alias("places"))
+    return gathered(full.repartitionById(parts, "part").mapInArrow(later, _PACKET))
 
 
 def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
