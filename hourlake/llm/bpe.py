@@ -18,7 +18,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
@@ -31,7 +30,7 @@ from hourlake.llm.texts import U64, expand, run_hashes, ship, slices, squeeze, s
 #: How the vocabularies were trained to split text: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text in a block.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 
 
 @lru_cache(maxsize=2)
@@ -63,6 +62,13 @@ def _unpack_codes(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, so that only one's data is unpacked at a time."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns, strict=True)}
+
+
 _ROW = "part int, block long, slots binary, sizes binary, data binary, ids array<long>"
 _NAMES = ["part", "block", "slots", "sizes", "data", "ids"]
 
@@ -79,9 +85,9 @@ def _ragged(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def encode(docs: DataFrame, ranks_path: str, split: str = SPLIT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, ids``: the token ids of each whole text, special tokens' strings being ordinary text.
+    """``id_col, ids``: the token ids of each whole text as little-endian 32-bit integers.
 
-    ``id_col`` must be an integer column. A null text is empty and has no ids. Repeated rows are kept.
+    Special tokens' strings are ordinary text. ``id_col`` must be an integer column. A null text is empty and has no ids. Repeated rows are kept.
     """
     spark = docs.sparkSession
     ranks = ship(spark, ranks_path)
@@ -109,7 +115,7 @@ def encode(docs: DataFrame, ranks_path: str, split: str = SPLIT, id_col: str = "
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(split).findall
-        block, held = TaskContext.get().partitionId() << 32, 0
+        block, held = TaskContext.get().partitionId(), 0
         ids, sizes, found = [], [], []
         for rows in slices(batches, "text"):
             texts = [find(x) for x in strings(rows["text"])]
@@ -119,75 +125,69 @@ def encode(docs: DataFrame, ranks_path: str, split: str = SPLIT, id_col: str = "
             held += rows["text"].nbytes
             if held >= BLOCK_BYTES:
                 yield block_rows(block, ids, sizes, found)
-                block, held, ids, sizes, found = block + 1, 0, [], [], []
+                block, held, ids, sizes, found = block + (1 << 32), 0, [], [], []
         if ids:
             yield block_rows(block, ids, sizes, found)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_one, known = _encoder(ranks.value).encode_ordinary, {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["slots"] is None:
-                    yield _rows([tuple(row.values())])
-                    continue
-                ends, data = expand(row["sizes"]).tolist(), zstandard.decompress(row["data"])
-                each, at = [], 0
-                for end in ends:
-                    word, at = data[at:end], end
-                    if (got := known.get(word)) is None:
-                        got = known[word] = encode_one(word.decode())
-                    each.append(got)
-                flat = np.fromiter((i for x in each for i in x), np.int64)
-                yield _rows([(row["block"] % parts, row["block"], row["slots"], squeeze(np.cumsum([len(x) for x in each])), _pack_codes(flat), None)])
+        for row in _each(batches):
+            if row["slots"] is None:
+                yield _rows([tuple(row.values())])
+                continue
+            data, each, at = zstandard.decompress(row["data"]), [], 0
+            for end in expand(row["sizes"]).tolist():
+                word, at = data[at:end], end
+                if (got := known.get(word)) is None:
+                    got = known[word] = encode_one(word.decode())
+                each.append(got)
+            flat = np.fromiter((i for x in each for i in x), np.int64)
+            yield _rows([(row["block"] % parts, row["block"], row["slots"], squeeze(np.cumsum([len(x) for x in each])), _pack_codes(flat), None)])
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, sizes, tokens = [], [], []
-        for batch in batches:
-            for row in batch.to_pylist():  # the rows of a block follow each other, its texts last
-                if row["slots"] is not None:
-                    slots.append(expand(row["slots"]))
-                    sizes.append(np.diff(expand(row["sizes"]), prepend=0))
-                    tokens.append(_unpack_codes(row["data"]).astype(np.int32))
-                    continue
-                codes, ends = _unpack_codes(row["data"]), expand(row["sizes"])
-                order, size = (np.concatenate([np.empty(0, np.int64), *x]) for x in (slots, sizes))
-                begin, length = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
-                begin[order], length[order] = np.cumsum(size) - size, size
-                flat = np.concatenate([np.empty(0, np.int32), *tokens])
-                slots, sizes, tokens = [], [], []
-                starts = np.concatenate([[0], ends])
-                for at in range(0, len(ends), 1000):
-                    some = codes[starts[at] : starts[min(at + 1000, len(ends))]]
-                    values = flat[_ragged(begin[some], length[some])]
-                    total = np.concatenate([[0], np.cumsum(length[some])])
-                    lists = pa.ListArray.from_arrays(pa.array(total[starts[at : at + 1001] - starts[at]], pa.int32()), pa.array(values))
-                    yield pa.RecordBatch.from_arrays([pa.array(row["ids"][at : at + 1000], pa.int64()), lists], ["id", "ids"])
+        for row in _each(batches):  # the rows of a block follow each other, its texts last
+            if row["slots"] is not None:
+                slots.append(expand(row["slots"]))
+                sizes.append(np.diff(expand(row["sizes"]), prepend=0))
+                tokens.append(_unpack_codes(row["data"]))
+                continue
+            codes, starts = _unpack_codes(row["data"]), np.concatenate([[0], expand(row["sizes"])])
+            order, size = (np.concatenate([np.empty(0, np.int64), *x]) for x in (slots, sizes))
+            begin, length = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+            begin[order], length[order] = np.cumsum(size) - size, size
+            flat = np.concatenate([np.empty(0, "<u4"), *tokens])
+            slots, sizes, tokens = [], [], []
+            for at in range(0, len(row["ids"]), 500):
+                own = starts[at : at + 501]
+                some = codes[own[0] : own[-1]]
+                values = flat[_ragged(begin[some], length[some])]
+                ends = np.concatenate([[0], np.cumsum(length[some])])[own - own[0]]
+                packed = pa.Array.from_buffers(pa.large_binary(), len(own) - 1, [None, pa.py_buffer(4 * ends), pa.py_buffer(values)])
+                yield pa.RecordBatch.from_arrays([pa.array(row["ids"][at : at + 500], pa.int64()), packed.cast(pa.binary())], ["id", "ids"])
 
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     asked = source.mapInArrow(cut, _ROW).repartitionById(parts, "part")
     answered = asked.mapInArrow(encode_words, _ROW).repartitionById(parts, "part")
     together = answered.sortWithinPartitions("block", F.col("slots").isNull())
-    return together.mapInArrow(reassemble, "id long, ids array<int>").withColumnRenamed("id", id_col)
+    return together.mapInArrow(reassemble, "id long, ids binary").withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids_col: str = "ids") -> DataFrame:
-    """``encoded`` with the bytes of its token ids in ``decoded``; a null list stays null."""
+    """``encoded`` with the bytes of its packed token ids in ``decoded``; null ids stay null."""
     ranks = ship(encoded.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _token_bytes(ranks.value)
-        for batch in batches:
-            lists = batch.column(ids_col)
-            joined = pc.binary_join(pa.LargeListArray.from_arrays(*_parts(lists, table)), pa.scalar(b"", pa.large_binary()))
-            joined = pc.if_else(pc.is_valid(lists), joined.cast(pa.binary()), pa.scalar(None, pa.binary()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, joined], [*batch.schema.names, "decoded"])
+        begin = np.frombuffer(table.buffers()[1], np.int64, len(table) + 1)
+        data = np.frombuffer(table.buffers()[2], np.uint8)
+        for rows in slices(batches, ids_col):
+            out = []
+            for packed in rows[ids_col]:
+                ids = np.frombuffer(packed.as_py() or b"", "<u4")
+                out.append(data[_ragged(begin[ids], begin[ids + 1] - begin[ids])].tobytes() if packed.is_valid else None)
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(out, pa.binary())], [*rows.schema.names, "decoded"])
 
     kept = encoded.drop("decoded")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     return kept.mapInArrow(run, f"{fields}, decoded binary")
-
-
-def _parts(lists: pa.Array, table: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Offsets and token bytes of lists of ids."""
-    size = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-    return pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int64()), table.take(lists.flatten())

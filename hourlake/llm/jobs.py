@@ -10,7 +10,6 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,18 +51,12 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizers: str |
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
-def _ids_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = [hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in batch["ids"]]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pc.list_value_length(batch["ids"]).cast(pa.int64()), pa.array(ids), batch["decoded"]], ["doc_id", "n_tokens", "ids_sha256", "decoded"])
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers)
     decoded = bpe.decode(bpe.encode(documents(spark, data_dir), ranks), ranks)
-    digests = decoded.mapInArrow(_ids_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded binary")
-    return digests.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return decoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
