@@ -30,7 +30,7 @@ from hourlake.llm.texts import U64, expand, run_hashes, ship, slices, squeeze, s
 #: How the vocabularies were trained to split text: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text in a block.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 
 
 @lru_cache(maxsize=2)
@@ -98,8 +98,8 @@ def encode(docs: DataFrame, ranks_path: str, split: str = SPLIT, id_col: str = "
         coded = pa.concat_arrays(found).dictionary_encode()
         uses = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
         order = np.argsort(-uses, kind="stable")
-        code = np.empty(len(order), np.int64)
-        code[order] = np.arange(len(order))
+        code = np.empty(len(order), np.uint32)
+        code[order] = np.arange(len(order), dtype=np.uint32)
         rows = [(block % parts, block, None, squeeze(np.cumsum(sizes)), _pack_codes(code[coded.indices.to_numpy()]), ids)]
         distinct = pa.concat_arrays([coded.dictionary.take(pa.array(order))])
         offsets = np.frombuffer(distinct.buffers()[1], np.int64, len(distinct) + 1)
