@@ -137,7 +137,7 @@ def backfill(spark: SparkSession, lake: Lake, lines: DataFrame, start: str, end:
     return load_hours(spark, lake, lines, pending_hours(spark, lake, lines, start, end), mode)
 
 
-def replace_hours_and_refresh(spark: SparkSession, lake: Lake, lines: DataFrame, land: bool = True) -> list:
+def replace_hours_and_refresh(spark: SparkSession, lake: Lake, lines: DataFrame, land: bool = True, hours: list[str] | None = None) -> list:
     """Replace every hour of ``lines`` in the fact table, then rebuild the event type summary of the affected dates.
 
     Affected dates are the event dates of the rows removed and of the rows
@@ -145,7 +145,7 @@ def replace_hours_and_refresh(spark: SparkSession, lake: Lake, lines: DataFrame,
     their last event disappear. Hours refused for long strings keep their old
     rows and affect nothing. Returns the affected dates.
     """
-    hours = hours_of(lines)
+    hours = hours_of(lines) if hours is None else hours
     if not hours:
         return []
     before = lake.read_facts(spark).where(F.col("source_hour").isin(hours) & F.col("event_created_at").isNotNull())
@@ -163,7 +163,8 @@ def rebuild_summary_dates(spark: SparkSession, lake: Lake, name: str, dates: lis
     """Overwrite whole dates of a summary with counts from the lake's fact table (stale keys dropped)."""
     if not dates:
         return
-    facts = lake.read_facts(spark).where(F.to_date("event_created_at").isin(dates))
+    # The folder of each event date holds exactly that date's rows, so only these folders are read.
+    facts = lake.read_facts(spark).where(F.col("event_date").isin(dates))
     fresh = checkpointed(daily_counts(facts, SUMMARIES[name]))
     lake.write_summary_dates(spark, name, fresh, dates)
 

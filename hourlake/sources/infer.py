@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 from hourlake.session import checkpoint_root
 from hourlake.sources.json_lines import events_only, json_kind, parse_lines
 
-MAX_DEPTH = 64
 
-
-def infer_paths(lines: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def infer_paths(lines: DataFrame) -> DataFrame:
     """``path, n_objects, json_kinds, inferred_type`` over the object lines of ``lines``."""
     spark = lines.sparkSession
     checkpoint_root(spark)
@@ -39,7 +37,7 @@ def infer_paths(lines: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
         F.try_parse_json("line").alias("v"),
     )
     members = []
-    for _ in range(max_depth):
+    while True:
         children = spark.sql(
             "SELECT f.file_path, f.line_no, f.prefix, f.parent_kind, e.key, e.value "
             "FROM {frontier} AS f, LATERAL variant_explode(f.v) AS e",
@@ -63,8 +61,6 @@ def infer_paths(lines: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
         )
         if frontier.isEmpty():
             break
-    else:
-        raise RuntimeError(f"JSON nesting deeper than {max_depth} levels")
     allm = reduce(DataFrame.unionByName, members)
     return allm.groupBy("path").agg(
         F.countDistinct("file_path", "line_no").alias("n_objects"),

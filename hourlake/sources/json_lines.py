@@ -1,8 +1,8 @@
 """Tolerant parsing of archive lines into nested event records.
 
 Each line is parsed once with ``from_json`` into the six top-level fields
-that are read (as VARIANT values, so that each keeps its exact JSON kind)
-plus Spark's corrupt-record column. Fields that are not read, such as the
+that are read, as VARIANT values, so that each keeps its exact JSON kind.
+Fields that are not read, such as the
 large ``payload``, are skipped by the parser and never materialised.
 
 Every line gets one of four outcomes:
@@ -26,24 +26,19 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.functions.paths import source_hour_of_path
 
+# The line is parsed as the first element of an array whose second one is a mark. Only a line
+# that is one complete value leaves the array with exactly these two elements.
 _PARSE_SCHEMA = (
-    "id variant, type variant, created_at variant, public variant, "
-    "actor variant, repo variant, _corrupt_record string"
+    "array<struct<id variant, type variant, created_at variant, public variant, actor variant, repo variant, `~end` boolean>>"
 )
-# A non-empty options map keeps Catalyst from pruning the parse schema, so the
-# corrupt-record column stays reliable whatever columns a query selects.
+_END = ',{"~end":true}]'
 # Strict JSON: no single quotes and no NaN or Infinity literals.
-_PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # White space as in Java's \s: space, tab, newline, vertical tab, form feed, carriage return.
 _WHITE_SPACE = " \t\n\u000b\f\r"
@@ -57,7 +52,8 @@ JSON_KINDS = ("array", "boolean", "integer", "null", "number", "object", "string
 def json_kind(v: Column) -> Column:
     """JSON kind of a VARIANT value; SQL NULL (a missing member) gives NULL.
 
-    ``integer`` is a number without fraction or exponent, ``number`` any other.
+    ``integer`` is a number without fraction or exponent, ``number`` any other. Integers up to
+    18 digits are stored as such, so a shorter decimal without scale was written with a fraction, as 12.0.
     """
     s = F.schema_of_variant(v)
     return (
@@ -65,7 +61,7 @@ def json_kind(v: Column) -> Column:
         .when(s == "VOID", "null")
         .when(s == "STRING", "string")
         .when(s == "BOOLEAN", "boolean")
-        .when(s.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | s.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+        .when(s.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | s.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
         .when(s.startswith("OBJECT"), "object")
         .when(s.startswith("ARRAY"), "array")
         .otherwise("number")
@@ -76,6 +72,25 @@ def _member(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
+def _is_double(v: str) -> Column:
+    return F.schema_of_variant(v) == "DOUBLE"
+
+
+def _id_source(owner: str) -> Column:
+    """The id as the line writes it."""
+    return F.get_json_object("line", f"$.{owner}.id")
+
+
+def _id_kind(v: str, owner: str) -> Column:
+    """Kind of an id; one of more than 38 digits is stored as a rounded number, so the line itself decides."""
+    return F.when(_is_double(v) & _id_source(owner).rlike(r"^-?\d+$"), "integer").otherwise(json_kind(F.col(v)))
+
+
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let objects repeat a member name, as JSON allows; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _wrong(kind: Column, expected: str) -> Column:
     return kind.isNotNull() & (kind != "null") & (kind != expected)
 
@@ -113,18 +128,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``repo_id_text``, the integer ids as exact decimal text. Typed fields are
     NULL unless the line is an object and the field has its expected kind.
     """
-    parsed = lines.select(
-        "*",
-        F.inline(F.array(F.from_json(F.col("line"), _PARSE_SCHEMA, _PARSE_OPTIONS))).alias(
-            "_id", "_type", "_created_at", "_public", "_actor", "_repo", "_corrupt"
-        ),
+    accept_repeated_names(lines.sparkSession)
+    whole = F.concat(F.lit("["), F.col("line"), F.lit(_END))
+    parsed = lines.select("*", F.explode(F.array(F.from_json(whole, _PARSE_SCHEMA, _PARSE_OPTIONS))).alias("_values"))
+    event = F.get("_values", F.lit(0))
+    complete = (F.size("_values") == 2) & event.isNotNull() & F.get("_values", F.lit(1))["~end"]
+    parsed = parsed.select(
+        *lines.columns,
+        F.coalesce(complete, F.lit(False)).alias("_complete"),
+        *(event[c].alias(f"_{c}") for c in ("id", "type", "created_at", "public", "actor", "repo")),
     )
-    # Trimming touches only the white space at both ends, so these checks stay
-    # cheap even for lines of several kilobytes. The parser stops after the
-    # first complete value, so a line must also end where that object ends.
-    trimmed = F.btrim(F.col("line"), F.lit(_WHITE_SPACE))
-    blank = trimmed == ""
-    is_object = (~blank) & F.col("_corrupt").isNull() & trimmed.endswith("}")
+    # Trimming touches only the white space at both ends, so this stays cheap even for long lines.
+    blank = F.btrim(F.col("line"), F.lit(_WHITE_SPACE)) == ""
+    is_object = ~blank & F.col("_complete")
 
     kinds = parsed.select(
         "*",
@@ -150,20 +166,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         ),
     ).select(
         "*",
-        json_kind(F.col("_actor_id")).alias("_k_actor_id"),
+        _id_kind("_actor_id", "actor").alias("_k_actor_id"),
         json_kind(F.col("_actor_login")).alias("_k_actor_login"),
         json_kind(F.col("_actor_display")).alias("_k_actor_display"),
-        json_kind(F.col("_repo_id")).alias("_k_repo_id"),
+        _id_kind("_repo_id", "repo").alias("_k_repo_id"),
         json_kind(F.col("_repo_name")).alias("_k_repo_name"),
         json_kind(F.col("_repo_url")).alias("_k_repo_url"),
-        F.expr("try_cast(_created_text AS timestamp)").alias("_created_ts"),
+        # A time alone would be taken for today's, so a full date is required.
+        F.when(F.col("_created_text").rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.expr("try_cast(_created_text AS timestamp)")).alias("_created_ts"),
     )
 
     def text(v: str, k: str) -> Column:
         return F.when(F.col(k) == "string", F.variant_get(v, "$", "string"))
 
-    def integer_text(v: str, k: str) -> Column:
-        return F.when(F.col(k) == "integer", F.variant_get(v, "$", "string"))
+    def integer_text(v: str, k: str, owner: str) -> Column:
+        exact = F.when(_is_double(v), _id_source(owner)).otherwise(F.variant_get(v, "$", "string"))
+        return F.when(F.col(k) == "integer", exact)
 
     def integer(v: str, k: str) -> Column:
         return F.when(F.col(k) == "integer", F.try_variant_get(v, "$", "bigint"))
@@ -212,8 +230,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                 text("_repo_url", "_k_repo_url").alias("url"),
             ),
         ).alias("repo"),
-        F.when(F.col("_pre_status").isNull() & actor_ok, integer_text("_actor_id", "_k_actor_id")).alias("actor_id_text"),
-        F.when(F.col("_pre_status").isNull() & repo_ok, integer_text("_repo_id", "_k_repo_id")).alias("repo_id_text"),
+        F.when(F.col("_pre_status").isNull() & actor_ok, integer_text("_actor_id", "_k_actor_id", "actor")).alias("actor_id_text"),
+        F.when(F.col("_pre_status").isNull() & repo_ok, integer_text("_repo_id", "_k_repo_id", "repo")).alias("repo_id_text"),
     )
     return _barrier(out)
 

@@ -6,11 +6,11 @@
   (one gzip file per archive file, lines in order);
 * ``read_raw_lines`` reads landed files as ``file_path, line_no, line``.
 
-A file is only ever replaced by a complete, valid gzip: it is written under a
-temporary name next to its key, decompressed again in full, and only then
-moved over the key. A failed download, a truncated file or an empty answer
-leaves any earlier copy in place and is reported as a status row. Writing
-and renaming within the same folder makes a retried task harmless.
+A file is only ever replaced by a complete, valid gzip: it is staged on the
+executor, decompressed again in full, and only then stored under its key, on
+any file system that Arrow knows. Every landing is logged in a small file of its
+own, so a stream also sees an hour that lands again. A failed download, a truncated file or an empty answer
+leaves any earlier copy in place and is reported as a status row. A retried task stores the same file again, which is harmless.
 
 Gzip is not splittable, so each archive file is read by one task; the
 cluster parallelises across hours.
@@ -20,18 +20,21 @@ from __future__ import annotations
 
 import gzip
 import os
+import re
+import shutil
 import sys
+import tempfile
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.functions.paths import RAW_PATH_PATTERN
-from hourlake.session import local_path
 
 LAND_SCHEMA = "file_path string, raw_key string, n_lines bigint, n_bytes bigint, status string"
 FETCH_SCHEMA = "source_hour string, url string, raw_key string, status string, http_status int, n_bytes bigint, n_lines bigint, error string"
@@ -39,6 +42,9 @@ FETCH_SCHEMA = "source_hour string, url string, raw_key string, status string, h
 # Relative part of a raw key below the lake root: raw/yyyy-MM-dd/HH/name.
 RAW_RELATIVE = r"(raw/\d{4}-\d{2}-\d{2}/\d{2}/[^/]+)$"
 
+# One small text file for each archive that landed, holding its key.
+LANDINGS = "landings"
+
 # The task functions below are shipped with their helpers by value, so
 # executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,24 +68,43 @@ def _check_gzip(path: str) -> int:
     return n + (0 if last == b"\n" else 1)
 
 
-def _replace_if_valid(tmp: str, final: str) -> tuple[str, int]:
-    """Move ``tmp`` over ``final`` if it is a complete gzip; otherwise keep ``final`` and drop ``tmp``."""
+def file_system(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a lake's root and the root's path there.
+
+    A path without a scheme is on this machine or a mounted share; ``file``, ``s3`` (also ``s3a``), ``gs`` and ``hdfs``
+    addresses are taken, any other scheme raises.
+    """
+    root = root.rstrip("/")
+    if not re.match(r"\w[\w+.-]*:", root):
+        return fs.LocalFileSystem(), root
+    address = re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "file:///", root))
+    return fs.FileSystem.from_uri(address)
+
+
+def _publish(files: fs.FileSystem, base: str, staged: str, key: str) -> tuple[str, int]:
+    """Store a staged file under ``key`` if it is a complete gzip, and log that it landed; otherwise leave any earlier copy.
+
+    An object store shows an upload only once it is complete. Elsewhere the file
+    arrives under a hidden name, which Spark's listings skip, and is then renamed.
+    """
     try:
-        n_lines = _check_gzip(tmp)
+        n_lines = _check_gzip(staged)
     except (OSError, EOFError, zlib.error):
-        os.unlink(tmp)
         return "invalid", 0
-    os.makedirs(os.path.dirname(final), exist_ok=True)
-    os.replace(tmp, final)
+    folder, name = f"{base}/{key}".rsplit("/", 1)
+    files.create_dir(folder, recursive=True)
+    at_once = files.type_name in ("s3", "gcs")
+    target = f"{folder}/{name}" if at_once else f"{folder}/.{name}.tmp-{uuid.uuid4().hex}"
+    with open(staged, "rb") as source, files.open_output_stream(target, compression=None) as out:
+        shutil.copyfileobj(source, out, CHUNK_BYTES)
+    if not at_once:
+        files.move(target, f"{folder}/{name}")
+    files.create_dir(f"{base}/{LANDINGS}", recursive=True)
+    with files.open_output_stream(f"{base}/{LANDINGS}/{uuid.uuid4().hex}.txt") as out:
+        out.write(f"{key}\n".encode())
     return "landed", n_lines
 
 
-def _temp_name(final: str) -> str:
-    """A hidden name beside ``final``: Spark's file listing (batch and streaming) skips names starting with a dot."""
-    folder, name = os.path.split(final)
-    return os.path.join(folder, f".{name}.tmp-{uuid.uuid4().hex}")
-
-
 def land_lines(lines: DataFrame, root: str, n_files_per_task: int | None = None) -> DataFrame:
     """Write archive lines into ``<root>/raw/yyyy-MM-dd/HH/<name>``, one gzip file per ``file_path``.
 
@@ -89,37 +114,31 @@ def land_lines(lines: DataFrame, root: str, n_files_per_task: int | None = None)
     memory whole. Returns one status row per file (``landed`` or
     ``invalid``); the result is lazy, so callers materialise it once.
     """
-    base = local_path(root.rstrip("/"))
+    file_system(root)  # an unknown scheme fails here, not in a task
     n = lines.sparkSession.sparkContext.defaultParallelism if n_files_per_task is None else n_files_per_task
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, base = file_system(root)
         out: list[tuple] = []
-        current, fh, tmp, final, n_written, n_bytes = None, None, None, None, 0, 0
-
-        def close():
-            nonlocal fh
-            if fh is None:
-                return
-            fh.close()
-            size = os.path.getsize(tmp)
-            status, _ = _replace_if_valid(tmp, final)
-            out.append((current, final, n_written, size, status))
-            fh = None
-
-        for pdf in batches:
-            for path, group in pdf.groupby("file_path", sort=False):
-                if path != current:
-                    close()
-                    current = path
-                    final = os.path.join(base, path)
-                    os.makedirs(os.path.dirname(final), exist_ok=True)
-                    tmp = _temp_name(final)
-                    fh = gzip.open(tmp, "wb", compresslevel=GZIP_LEVEL)
-                    n_written = 0
-                data = "\n".join(group["line"].tolist()) + "\n"
-                fh.write(data.encode("utf-8"))
-                n_written += len(group)
-        close()
+        current, fh, n_written = None, None, 0
+        with tempfile.TemporaryDirectory() as folder:
+            staged = os.path.join(folder, "archive.gz")
+
+            def close():
+                if fh is not None:
+                    fh.close()
+                    status, _ = _publish(files, base, staged, current)
+                    out.append((current, f"{base}/{current}", n_written, os.path.getsize(staged), status))
+
+            for pdf in batches:
+                for path, group in pdf.groupby("file_path", sort=False):
+                    if path != current:
+                        close()
+                        current, fh, n_written = path, gzip.open(staged, "wb", compresslevel=GZIP_LEVEL), 0
+                    data = "\n".join(group["line"].tolist()) + "\n"
+                    fh.write(data.encode("utf-8"))
+                    n_written += len(group)
+            close()
         yield pd.DataFrame(out, columns=["file_path", "raw_key", "n_lines", "n_bytes", "status"])
 
     relative = F.regexp_extract(F.col("file_path"), RAW_RELATIVE, 1)
@@ -201,25 +220,23 @@ def fetch_archives(manifest: DataFrame, root: str, timeout: int = DOWNLOAD_TIMEO
     download writes nothing. ``http(s)://`` and ``file://`` URLs are taken.
     The result is lazy: materialise it once, since each evaluation downloads.
     """
-    base = local_path(root.rstrip("/"))
+    file_system(root)  # an unknown scheme fails here, not in a task
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, base = file_system(root)
         for pdf in batches:
             rows = []
             for hour, url in zip(pdf["source_hour"], pdf["url"]):
-                key = os.path.join(base, "raw", hour[:10], hour[11:13], "events.json.gz")
-                # Downloads arrive under the raw root (same file system as the key), so the final move is a rename.
-                os.makedirs(os.path.join(base, "raw"), exist_ok=True)
-                tmp = os.path.join(base, "raw", f".incoming-{hour}-{uuid.uuid4().hex}")
-                code, n_bytes, err = _download(url, tmp, timeout)
-                if n_bytes is None:
-                    if os.path.exists(tmp):
-                        os.unlink(tmp)
-                    missing = code == 404 or (err or "").startswith("FileNotFoundError")
-                    rows.append((hour, url, key, "missing" if missing else "failed", code, None, None, err))
-                    continue
-                status, n_lines = _replace_if_valid(tmp, key)
-                rows.append((hour, url, key, status, code, n_bytes, n_lines if status == "landed" else None, None))
+                key = f"raw/{hour[:10]}/{hour[11:13]}/events.json.gz"
+                with tempfile.TemporaryDirectory() as folder:
+                    staged = os.path.join(folder, "archive.gz")
+                    code, n_bytes, err = _download(url, staged, timeout)
+                    if n_bytes is None:
+                        missing = code == 404 or (err or "").startswith("FileNotFoundError")
+                        rows.append((hour, url, f"{base}/{key}", "missing" if missing else "failed", code, None, None, err))
+                        continue
+                    status, n_lines = _publish(files, base, staged, key)
+                rows.append((hour, url, f"{base}/{key}", status, code, n_bytes, n_lines if status == "landed" else None, None))
             yield pd.DataFrame(
                 rows, columns=["source_hour", "url", "raw_key", "status", "http_status", "n_bytes", "n_lines", "error"]
             ).astype({"http_status": "Int32", "n_bytes": "Int64", "n_lines": "Int64"})

@@ -1,9 +1,9 @@
 """Structured Streaming over the raw layer: hourly archive files arriving in any order.
 
-The source is the raw layer itself: ``readStream.text`` over
-``<root>/raw/*/*/``, with the file-source checkpoint recording which files
-were processed. Restarting from the checkpoint resumes with the files not
-seen yet, so nothing is lost or read twice.
+The source is the raw layer itself, together with its landing log: the
+checkpoint records which files and which landings were processed. Restarting
+from it resumes with the others, so nothing is lost, whatever the files' times,
+and an hour that lands again is loaded again.
 
 * ``fact_load_stream`` loads each micro-batch's hours into the fact table in
   ``foreachBatch``, replacing those hours, and can rebuild the event type
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from hourlake.functions.paths import source_hour_of_path
 from hourlake.operators.dedup import first_per_key
 from hourlake.operators.flatten import flat_events
 from hourlake.plans import ingest
@@ -36,7 +37,7 @@ from hourlake.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from hourlake.sources.json_lines import events_only, parse_lines
 from hourlake.sources.lake import Lake, overwrite_partitions, path_exists
 from hourlake.session import scratch_dir, use_utc
-from hourlake.sources.raw import RAW_RELATIVE, land_lines, number_lines
+from hourlake.sources.raw import LANDINGS, RAW_RELATIVE, file_system, land_lines, read_raw_lines
 from hourlake.sources.tables import archive_lines, event_facts, read_table
 
 log = logging.getLogger(__name__)
@@ -44,17 +45,44 @@ log = logging.getLogger(__name__)
 DEFAULT_FILES_PER_TRIGGER = 96
 
 
+# File times say nothing about whether a file was read, so no file is ever too old.
+ANY_AGE = "36500d"
+
+
 def raw_stream(spark: SparkSession, root: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Landed archive files as a stream of ``value, file_path`` (raw-relative key)."""
+    """The lines of landed archive files as a stream of ``value, file_path`` (raw-relative key)."""
     use_utc(spark)
     return (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", str(files_per_trigger))
+        .option("maxFileAge", ANY_AGE)
+        .option("lineSep", "\n")
         .load(f"{root.rstrip('/')}/raw/*/*/")
         .select("value", F.regexp_extract(F.col("_metadata.file_path"), RAW_RELATIVE, 1).alias("file_path"))
     )
 
 
+def arrival_stream(spark: SparkSession, root: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """``source_hour`` of every archive file that is new or has landed again; no archive is opened.
+
+    New files are found by their names, however they got there. A file source never
+    returns to a name it has seen, so repeated landings come from the landing log.
+    """
+    use_utc(spark)
+    files, base = file_system(root)
+    files.create_dir(f"{base}/{LANDINGS}", recursive=True)
+    options = {"maxFilesPerTrigger": str(files_per_trigger), "maxFileAge": ANY_AGE}
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    new = spark.readStream.format("binaryFile").schema(listing).options(**options).load(f"{root.rstrip('/')}/raw/*/*/").select("path")
+    again = spark.readStream.format("text").options(**options).load(f"{root.rstrip('/')}/{LANDINGS}").select("value")
+    return new.union(again).select(source_hour_of_path(F.regexp_extract("path", RAW_RELATIVE, 1)).alias("source_hour"))
+
+
+def _arrived(batch: DataFrame) -> list[str]:
+    """The hours of a batch of arrivals."""
+    return sorted(r[0] for r in batch.distinct().collect() if r[0] is not None)
+
+
 def _run(writer, checkpoint: str) -> StreamingQuery:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -66,18 +94,20 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
 def fact_load_stream(
     spark: SparkSession, lake: Lake, checkpoint: str, refresh: bool = False, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
 ) -> StreamingQuery:
-    """Process every landed file not yet seen: replace its hour in the fact table (and refresh summaries)."""
+    """Process every archive file that landed since the last run: replace its hour in the fact table (and refresh summaries)."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        lines = number_lines(df)
+        hours = _arrived(df)
+        if not hours:
+            return
+        lines = read_raw_lines(spark, lake.root, hours)
         if refresh:
-            dates = ingest.replace_hours_and_refresh(spark, lake, lines, land=False)
+            dates = ingest.replace_hours_and_refresh(spark, lake, lines, land=False, hours=hours)
             log.info("batch %d refreshed %d dates", batch_id, len(dates))
         else:
-            hours = ingest.hours_of(lines)
             ingest.load_hours(spark, lake, lines, hours, ingest.REPLACE, land=False)
 
-    return _run(raw_stream(spark, lake.root, files_per_trigger).writeStream.foreachBatch(batch), checkpoint)
+    return _run(arrival_stream(spark, lake.root, files_per_trigger).writeStream.foreachBatch(batch), checkpoint)
 
 
 def window_count_stream(
@@ -129,10 +159,11 @@ def flat_line_stream(
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        flat = flat_events(number_lines(df), extra=("line_no", "source_hour"))
-        overwrite_partitions(flat.select(*FLAT_LINE_SCHEMA.fieldNames()), flat_table, ["source_hour"])
+        if hours := _arrived(df):
+            flat = flat_events(read_raw_lines(spark, root, hours), extra=("line_no", "source_hour"))
+            overwrite_partitions(flat.select(*FLAT_LINE_SCHEMA.fieldNames()), flat_table, ["source_hour"])
 
-    return _run(raw_stream(spark, root, files_per_trigger).writeStream.foreachBatch(batch), checkpoint)
+    return _run(arrival_stream(spark, root, files_per_trigger).writeStream.foreachBatch(batch), checkpoint)
 
 
 def best_copy_stream(spark: SparkSession, flat_table: str, versions: str, checkpoint: str) -> StreamingQuery:

@@ -11,6 +11,7 @@ from hourlake.operators.flatten import conform, flat_events, refused_hours
 from hourlake.operators.summaries import daily_event_summary, repo_activity_summary, user_activity_summary
 from hourlake.schemas import LINE_SCHEMA
 from hourlake.sources import json_lines as J
+from hourlake.sources.infer import infer_paths
 
 
 def event(i, typ, created, public, actor, repo, rname):
@@ -135,3 +136,34 @@ def test_length_limit_refuses_the_whole_hour(spark):
     refused = {r["source_hour"]: r["columns"] for r in refused_hours(flat).collect()}
     assert refused == {"2024-01-01-02": ["repo_url"]}
     assert sorted(r["event_id"] for r in conform(flat).collect()) == ["1"]
+
+
+def test_only_one_complete_object_is_an_event_and_values_keep_their_source_form(spark):
+    big = "1234567890123456789012345678901234567890"
+    cases = {  # made-up lines
+        '{"id":"1"} {"id":"2"}': ("rejected", []),
+        '{"id":"1"}}': ("rejected", []),
+        '{"id":"1"} junk}': ("rejected", []),
+        '{"id":"1"},{"id":"2"}': ("rejected", []),
+        '{"id":"1"}]': ("rejected", []),
+        "null": ("rejected", []),
+        "{}": ("ok", []),
+        '{"created_at":"12:30:00"}': ("flagged", ["created_at"]),
+        '{"actor":{"id":12.0}}': ("flagged", ["actor.id"]),
+        '{"actor":{"id":%s}}' % big: ("ok", []),
+        '{"actor":{"id":1,"id":2,"login":"a"}}': ("ok", []),
+    }
+    lines = spark.createDataFrame([("raw/2024-01-01/00/events.json.gz", i, x) for i, x in enumerate(cases)], "file_path string, line_no long, line string")
+    rows = {r["line"]: r for r in J.parse_lines(lines).collect()}
+    assert {k: (r["status"], r["bad_fields"]) for k, r in rows.items()} == cases
+    assert rows['{"actor":{"id":%s}}' % big]["actor_id_text"] == big
+    assert rows['{"actor":{"id":1,"id":2,"login":"a"}}']["actor_id_text"] == "2"
+    assert rows['{"created_at":"12:30:00"}']["created_at"] is None
+
+
+def test_inferred_paths_cover_repeated_names_fractions_and_any_depth(spark):
+    deep = '{"a":' * 70 + "1" + "}" * 70
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(['{"n":1.0,"n":1.0}', '{"n":2}', deep])], "file_path string, line_no long, line string")
+    got = {r["path"]: (r["n_objects"], r["json_kinds"]) for r in infer_paths(lines).collect()}
+    assert got["n"] == (2, ["integer", "number"])
+    assert got[".".join("a" * 70)] == (1, ["integer"]) and len(got) == 71

@@ -6,6 +6,7 @@ import gzip
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hourlake.plans import ingest
@@ -114,3 +115,33 @@ def test_fetch_and_backfill_loads_landed_hours_and_leaves_the_rest_pending(spark
     assert lake.read_rejects(spark).count() == 1
     again, fetched_again = ingest.fetch_and_backfill(*args)
     assert again.loaded == [] and sorted(r["source_hour"] for r in fetched_again.collect()) == ["2024-01-01-01", "2024-01-01-02"]
+
+
+def test_stream_loads_old_files_and_hours_that_land_again(spark, workdir):
+    lines = _lines(spark)
+    hours = ingest.hours_of(lines)
+    lake = Lake(f"file://{workdir}/lake")
+    checkpoint = os.path.join(workdir, "checkpoint")
+    _land(lake, lines, hours[:1])
+    S.fact_load_stream(spark, lake, checkpoint)
+
+    # Copied into the raw layer with its old file time, not landed by this library.
+    other = os.path.join(workdir, "other")
+    land_lines(ingest.only_hours(lines, hours[1:2]), other).collect()
+    key = f"raw/{hours[1][:10]}/{hours[1][11:]}/events.json.gz"
+    os.makedirs(os.path.dirname(f"{workdir}/lake/{key}"))
+    os.link(f"{other}/{key}", f"{workdir}/lake/{key}")
+    os.utime(f"{workdir}/lake/{key}", (1_000_000_000, 1_000_000_000))
+    S.fact_load_stream(spark, lake, checkpoint)
+    assert {r[0] for r in lake.read_facts(spark).select("source_hour").distinct().collect()} == set(hours[:2])
+
+    corrected = lines.where(F.col("line_no") <= 2)
+    _land(lake, corrected, hours[:1])
+    S.fact_load_stream(spark, lake, checkpoint)
+    counts = {r["source_hour"]: r["count"] for r in lake.read_facts(spark).groupBy("source_hour").count().collect()}
+    assert counts == {hours[0]: 2, hours[1]: 5}
+
+
+def test_unknown_file_systems_are_refused(spark):
+    with pytest.raises(Exception):
+        land_lines(_lines(spark), "nosuchstore://bucket/lake")
