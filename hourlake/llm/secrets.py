@@ -35,6 +35,8 @@ KINDS = (
     Kind("mixed", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])[A-Za-z0-9_-]{24,}+"),
 )
 BASE = KINDS[:3]
+#: What a text of any finding has. Few texts do, so only they are searched in full and joined with their findings.
+MAY_HOLD = r"(?i:passw|secret|token|api_?key)|AKIA|[A-Za-z0-9_-]{24}"
 
 
 def _matches(text: Column, number: int, kind: Kind) -> Column:
@@ -71,7 +73,10 @@ def scan(
     # Together they tell rows apart where an id is repeated or null.
     keys = [F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash")]
     each = F.array(*(_matches(text, i, k) for i, k in enumerate(KINDS)))
-    rows = docs.select(*keys, F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.inline(F.flatten(F.filter(each, lambda x: x.isNotNull()))))
+    holds = F.coalesce(text.rlike(MAY_HOLD), F.lit(False))
+    docs = docs.drop("secrets")
+    some = docs.where(holds)
+    rows = some.select(*keys, F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.inline(F.flatten(F.filter(each, lambda x: x.isNotNull()))))
     path = scratch_dir(spark, "secrets") + "/matches"
     rows.write.parquet(path)
     matches = spark.read.parquet(path)
@@ -90,10 +95,11 @@ def scan(
     finding = F.struct((F.col("end") - F.col("size")).alias("start"), "rank", "end", kind.alias("kind"), "owners", "repositories", "copied")
     findings = kept.groupBy("id", "text_hash").agg(F.array_sort(F.collect_list(finding)).alias("secrets"))
 
-    marked = docs.drop("secrets").select(F.struct(*(c for c in docs.columns if c != "secrets")).alias("row"), *keys)
+    marked = some.select(F.struct(*docs.columns).alias("row"), *keys)
     same = marked["id"].eqNullSafe(findings["id"]) & marked["text_hash"].eqNullSafe(findings["text_hash"])
     none = F.array().cast(findings.schema["secrets"].dataType)
-    return marked.join(findings, same, "left").select("row.*", F.coalesce("secrets", none).alias("secrets"))
+    searched = marked.join(findings, same, "left").select("row.*", F.coalesce("secrets", none).alias("secrets"))
+    return searched.unionByName(docs.where(~holds).withColumn("secrets", none))
 
 
 def spans(secrets: Column) -> Column:
