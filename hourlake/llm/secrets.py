@@ -35,8 +35,18 @@ KINDS = (
     Kind("mixed", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])[A-Za-z0-9_-]{24,}+"),
 )
 BASE = KINDS[:3]
-#: What a text of any finding has. Few texts do, so only they are searched in full and joined with their findings.
-MAY_HOLD = r"(?i:passw|secret|token|api_?key)|AKIA|[A-Za-z0-9_-]{24}"
+#: Text that every assignment holds, in lower case.
+ASSIGNED = ("passw", "secret", "token", "api_key", "apikey")
+
+
+def may_hold(text: Column) -> Column:
+    """Whether a text has what any finding needs. Few texts do, so only they are searched in full and joined with their findings.
+
+    Plain substrings are looked up first, as they take far less time than patterns.
+    """
+    lower = F.lower(text)
+    plain = [lower.contains(x) for x in ASSIGNED] + [text.contains("AKIA")]
+    return F.coalesce(reduce(Column.__or__, plain) | text.rlike(r"[\w-]{24}"), F.lit(False))
 
 
 def _matches(text: Column, number: int, kind: Kind) -> Column:
@@ -73,7 +83,7 @@ def scan(
     # Together they tell rows apart where an id is repeated or null.
     keys = [F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash")]
     each = F.array(*(_matches(text, i, k) for i, k in enumerate(KINDS)))
-    holds = F.coalesce(text.rlike(MAY_HOLD), F.lit(False))
+    holds = may_hold(text)
     docs = docs.drop("secrets")
     some = docs.where(holds)
     rows = some.select(*keys, F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.inline(F.flatten(F.filter(each, lambda x: x.isNotNull()))))
