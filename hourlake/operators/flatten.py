@@ -72,6 +72,14 @@ def length_violations(flat: DataFrame, keys: tuple[str, ...] = ("source_hour",))
     )
 
 
+def may_be_too_long(line):
+    """Whether an archive line can hold a string over 255 characters, judged without parsing it.
+
+    Such a string has that many characters in a row without a quote, unless it escapes one.
+    """
+    return line.contains('\\"') | line.rlike(f'[^"]{{{MAX_TEXT_LENGTH + 1}}}')
+
+
 def refused_hours(flat: DataFrame) -> DataFrame:
     """Source hours holding a fact-bound string over 255 characters, with the offending columns."""
     return (

@@ -1,35 +1,34 @@
 """Rewriting the fact table for lookups: few files per partition, sorted rows, bloom filters.
 
-Rows are clustered by the partition columns with ``repartitionByRange`` (so a
-partition's rows meet in one task and become one file, and large partitions
-are split evenly by the sampled range bounds), sorted within files by event
-type, account and time so that Parquet row-group statistics skip most row
-groups for equality lookups, and written with a bloom filter on ``user_id``
-for point lookups by account. Values are unchanged; the NULL date keeps its
-own partition.
+Rows are rebalanced by the partition columns: small partitions share a task
+and become one file each, and one larger than the session's advisory partition
+size is split over several tasks, so the number of tasks follows the data. Rows
+are sorted within files by event type, account and time, so that Parquet
+row-group statistics skip most row groups for equality lookups. Each file has a
+bloom filter on ``user_id`` for point lookups by account, of the smallest size
+that fits its accounts. Values are unchanged; the NULL date keeps its own
+partition.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourlake.schemas import FACT_COLUMNS, FACT_PARTITIONS
 
 SORT_COLUMNS = ["event_type", "user_id", "event_created_at"]
-# Expected distinct accounts per file, which sizes each bloom filter.
-BLOOM_NDV = 1_000_000
 
 
-def rewrite_clustered(facts: DataFrame, target: str, n_files: int | None = None) -> None:
+def rewrite_clustered(facts: DataFrame, target: str) -> None:
     """Write ``facts`` to ``target`` partitioned by event date and hour, sorted for lookups."""
-    n = n_files or facts.sparkSession.sparkContext.defaultParallelism
     (
         facts.select(*FACT_COLUMNS)
-        .repartitionByRange(n, *FACT_PARTITIONS)
+        .hint("rebalance", *map(F.col, FACT_PARTITIONS))
         .sortWithinPartitions(*FACT_PARTITIONS, *SORT_COLUMNS)
         .write.mode("overwrite")
         .option("parquet.bloom.filter.enabled#user_id", "true")
-        .option("parquet.bloom.filter.expected.ndv#user_id", str(BLOOM_NDV))
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
         .partitionBy(*FACT_PARTITIONS)
         .parquet(target)
     )

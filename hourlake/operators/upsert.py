@@ -41,8 +41,8 @@ def upsert_summary(spark: SparkSession, lake: Lake, name: str, incoming: DataFra
             incoming = incoming.where(F.col(k).isNotNull())
     elif on_null_key != "raise":
         raise ValueError(f"on_null_key must be 'raise' or 'drop', not {on_null_key!r}")
+    incoming = checkpointed(incoming)  # computed once for the check and the merge
     require_valid_keys(incoming, list(s.key), f"{name} summary")
-    incoming = checkpointed(incoming)
     dates = sorted(r[0] for r in incoming.select("aggregation_date").distinct().collect())
     if not dates:
         return []

@@ -307,24 +307,25 @@ def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 HEAVY_SHARE = 0.01
+# Counters a sketch keeps, which bounds its error to about 0.02% of a day's events.
+HEAVY_COUNTERS = 10_000
+HEAVY_ERROR = 0.0003
 
 
 def approx_heavy_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the repositories holding at least 1% of that day's events.
 
-    Counts per (day, repo) are aggregated map-side before the shuffle, so each
-    task holds one counter per repository it saw; day totals are one row per
-    day. The shares are exact, which is within any tolerance.
+    A frequent-items sketch per day keeps a fixed number of counters, however many
+    repositories there are. Fewer than ``2 / HEAVY_SHARE`` of them can reach the
+    share, so that many estimates lose none.
     """
-    dated = _dated(spark, data_dir)
-    totals = dated.groupBy("aggregation_date").agg(F.count(F.lit(1)).alias("day_total"))
-    per_repo = dated.where(F.col("repo_id").isNotNull()).groupBy("aggregation_date", "repo_id").agg(F.count(F.lit(1)).alias("n"))
-    # One row per day: a small, fixed-size side.
+    k = int(2 / HEAVY_SHARE)
+    heavy = F.expr(f"approx_top_k(repo_id, {k}, {HEAVY_COUNTERS}) FILTER (WHERE repo_id IS NOT NULL)")
+    days = _dated(spark, data_dir).groupBy("aggregation_date").agg(F.count(F.lit(1)).alias("day_total"), heavy.alias("heavy"))
     return (
-        per_repo.join(F.broadcast(totals), "aggregation_date")
-        .withColumn("share_approx", (F.col("n") / F.col("day_total")).cast("double"))
-        .where(F.col("share_approx") >= HEAVY_SHARE)
-        .select("aggregation_date", "repo_id", "share_approx")
+        days.select("aggregation_date", "day_total", F.inline("heavy"))
+        .select("aggregation_date", F.col("item").alias("repo_id"), (F.col("count") / F.col("day_total")).alias("share_approx"))
+        .where(F.col("share_approx") >= HEAVY_SHARE - HEAVY_ERROR)
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourlake.functions.paths import hour_start, source_hour_date
@@ -162,8 +162,8 @@ def repo_rename_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("event_created_at").alias("last_seen"),
         F.count(F.lit(1)).alias("n_events"),
     )
-    names = per_name.groupBy("repo_id").agg(F.count(F.lit(1)).alias("n_names"))
-    return per_name.join(names, "repo_id").select("repo_id", "repo_name", "first_seen", "last_seen", "n_events", "n_names")
+    n_names = F.count(F.lit(1)).over(Window.partitionBy("repo_id"))
+    return per_name.select("repo_id", "repo_name", "first_seen", "last_seen", "n_events", n_names.alias("n_names"))
 
 
 _PARSED_REPOS_SQL = """

@@ -75,16 +75,20 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     Each refused hour is reported (logged) with its offending columns; the
     list holds one row per refused hour.
     """
-    flat = FL.flat_events(archive_lines(spark, data_dir))
-    refused = checkpointed(FL.refused_hours(flat))
+    lines = archive_lines(spark, data_dir)
+    refused = checkpointed(_refused_hours(lines))
     for r in refused.collect():
         log.warning("refused archive hour %s: strings over 255 characters in %s", r["source_hour"], ", ".join(r["columns"]))
-    return FL.conform(flat, refused)
+    return FL.conform(FL.flat_events(lines), refused)
+
+
+def _refused_hours(lines: DataFrame) -> DataFrame:
+    return FL.refused_hours(FL.flat_events(lines.where(FL.may_be_too_long(F.col("line")))))
 
 
 def refused_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refused archive hour with the columns that hold over-long strings."""
-    return FL.refused_hours(FL.flat_events(archive_lines(spark, data_dir)))
+    return _refused_hours(archive_lines(spark, data_dir))
 
 
 def json_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -215,10 +214,9 @@ def run_template(spark: SparkSession, sql_text: str, params: dict[str, str], tar
 def sql_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event type summary template over the fact table for the report window, saved twice as a named table."""
     facts = event_facts(spark, data_dir)
-    view = f"event_facts_{uuid.uuid4().hex[:12]}"
-    facts.createOrReplaceTempView(view)
+    facts.createOrReplaceTempView("event_facts")
     location = scratch_dir(spark, "template")
-    params = {"table": view, "lo": REPORT_LO, "hi": REPORT_HI}
+    params = {"table": "event_facts", "lo": REPORT_LO, "hi": REPORT_HI}
     run_template(spark, EVENT_TYPE_WINDOW_TEMPLATE, params, TEMPLATE_TARGET, location)
     return run_template(spark, EVENT_TYPE_WINDOW_TEMPLATE, params, TEMPLATE_TARGET, location)
 

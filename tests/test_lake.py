@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hourlake.operators.keys import KeyViolation, key_violations
+from hourlake.operators.layout import rewrite_clustered
 from hourlake.operators.upsert import merge_rows, upsert_summary
 from hourlake.plans import ingest
-from hourlake.schemas import EVENT_TYPE_SUMMARY, LINE_SCHEMA, summary_schema
+from hourlake.schemas import EVENT_TYPE_SUMMARY, FACT_COLUMNS, LINE_SCHEMA, summary_schema
 from hourlake.sources.lake import Lake
 
 D0, D1 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
@@ -173,3 +177,37 @@ def test_compacting_the_load_log_keeps_its_rows(spark, workdir):
     lake.compact_load_log(spark)
     assert _table(lake.read_load_log(spark).drop("event_dates")) == before
     assert ingest.pending_hours(spark, lake, lines, "2024-01-01 00:00:00", "2024-01-01 02:00:00") == []
+
+
+def test_clustered_layout_sorts_rows_splits_large_hours_and_keeps_filters_small(spark, workdir):
+    hour = F.when(F.col("id") < 40_000, "2026-10-25-01").otherwise(F.concat(F.lit("2026-10-25-0"), (2 + F.col("id") % 3).cast("string")))
+    columns = {
+        "event_id": F.col("id").cast("string"),
+        "event_type": F.concat(F.lit("Type"), F.col("id") % 5),
+        "event_created_at": F.lit("2026-10-25 01:00:00").cast("timestamp_ntz"),
+        "is_public": F.lit(True),
+        "user_id": F.xxhash64("id").cast("string"),
+        "event_date": F.when(F.col("id") >= 0, F.lit("2026-10-25").cast("date")),
+        "source_hour": hour,
+    }
+    facts = spark.range(0, 43_000, 1, 8).select(*(columns.get(c, F.lit("x")).alias(c) for c in FACT_COLUMNS))
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "256k")
+    try:
+        rewrite_clustered(facts, f"{workdir}/clustered")
+    finally:
+        spark.conf.set(advisory, before)
+
+    files = sorted(Path(workdir, "clustered").rglob("*.parquet"))
+    per_hour = Counter(f.parent.name for f in files)
+    assert per_hour["source_hour=2026-10-25-01"] > 1
+    assert len(per_hour) == 4
+    n_rows = 0
+    for f in files:
+        rows = pq.ParquetFile(f).read(["event_type", "user_id"]).to_pylist()
+        keys = [(r["event_type"], r["user_id"]) for r in rows]
+        assert keys == sorted(keys)
+        n_rows += len(rows)
+        assert f.stat().st_size < 200 * len(rows) + 20_000
+    assert n_rows == 43_000

@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from hourlake.operators.flatten import conform, flat_events, refused_hours
+from hourlake.operators.flatten import conform, flat_events, may_be_too_long, refused_hours
 from hourlake.operators.summaries import daily_event_summary, repo_activity_summary, user_activity_summary
 from hourlake.schemas import LINE_SCHEMA
 from hourlake.sources import json_lines as J
@@ -167,3 +167,12 @@ def test_inferred_paths_cover_repeated_names_fractions_and_any_depth(spark):
     got = {r["path"]: (r["n_objects"], r["json_kinds"]) for r in infer_paths(lines).collect()}
     assert got["n"] == (2, ["integer", "number"])
     assert got[".".join("a" * 70)] == (1, ["integer"]) and len(got) == 71
+
+
+def test_lines_without_long_strings_are_told_apart_unparsed(spark):
+    def held(name: str) -> bool:
+        lines = spark.createDataFrame([(json.dumps({"id": "1", "repo": {"name": name}}),)], "line string")
+        return lines.where(may_be_too_long(F.col("line"))).count() == 1
+
+    assert held("r" * 256) and held("é" * 256) and held('"r' * 128)
+    assert not held("r" * 200)
