@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hourlake.operators.components import connected_components
 from hourlake.operators.ranking import top_k
+from hourlake.session import checkpointed
 from hourlake.sources.tables import event_facts
 
 TOP_K = 10
@@ -352,3 +353,53 @@ reach(node, lbl) AS (
 ), comp AS (SELECT node, min(lbl) AS component FROM reach GROUP BY 1)
 SELECT node, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
 """
+
+
+def daily_components(events: DataFrame) -> DataFrame:
+    """Connected communities of each UTC day, and how many of the day before each continues.
+
+    The days are separate parts of one graph, so all are labelled together.
+    """
+    day = F.to_date("event_created_at").cast("string")
+    edges = events.where("event_created_at is not null and user_id is not null and repo_id is not null").select(
+        F.concat(day, F.lit(" user:"), "user_id").alias("src"), F.concat(day, F.lit(" repo:"), "repo_id").alias("dst")
+    )
+    after_day = len("yyyy-MM-dd ") + 1
+    labels = checkpointed(
+        connected_components(edges).select(
+            F.to_date(F.substring("node", 1, 10)).alias("aggregation_date"),
+            F.expr(f"substring(node, {after_day})").alias("node"), F.expr(f"substring(component, {after_day})").alias("component"),
+        )
+    )
+    before = labels.select(F.date_add("aggregation_date", 1).alias("aggregation_date"), "node", F.col("component").alias("previous"))
+    communities = (
+        labels.join(before, ["aggregation_date", "node"], "left")
+        .groupBy("aggregation_date", "component")
+        .agg(F.count(F.lit(1)).alias("component_size"), F.countDistinct("previous").alias("n_previous"))
+    )
+    return labels.join(communities, ["aggregation_date", "component"]).select(
+        "aggregation_date", "node", "component", "component_size", "n_previous"
+    )
+
+
+def user_repo_components_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's communities of accounts and repositories, to follow how they form and merge."""
+    return daily_components(event_facts(spark, data_dir))
+
+
+USER_REPO_COMPONENTS_BY_DAY_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT CAST(event_created_at AS DATE) AS d, 'user:' || user_id AS a, 'repo:' || repo_id AS b FROM event_facts
+  WHERE user_id IS NOT NULL AND repo_id IS NOT NULL AND event_created_at IS NOT NULL
+), ee AS (SELECT d, a, b FROM e UNION SELECT d, b, a FROM e),
+reach(d, node, lbl) AS (
+  SELECT DISTINCT d, a, a FROM ee
+  UNION
+  SELECT ee.d, ee.b, reach.lbl FROM reach JOIN ee ON reach.d = ee.d AND reach.node = ee.a
+), comp AS (SELECT d, node, min(lbl) AS component FROM reach GROUP BY 1, 2),
+sizes AS (
+  SELECT c.d, c.component, count(*) AS component_size, count(DISTINCT p.component) AS n_previous
+  FROM comp c LEFT JOIN comp p ON p.node = c.node AND p.d = c.d - 1 GROUP BY 1, 2
+)
+SELECT d AS aggregation_date, node, component, component_size, n_previous FROM comp JOIN sizes USING (d, component)
+"""

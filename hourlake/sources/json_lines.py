@@ -33,9 +33,7 @@ from hourlake.functions.paths import source_hour_of_path
 
 # The line is parsed as the first element of an array whose second one is a mark. Only a line
 # that is one complete value leaves the array with exactly these two elements.
-_PARSE_SCHEMA = (
-    "array<struct<id variant, type variant, created_at variant, public variant, actor variant, repo variant, `~end` boolean>>"
-)
+_FIELDS = ("id", "type", "created_at", "public", "actor", "repo")
 _END = ',{"~end":true}]'
 # Strict JSON: no single quotes and no NaN or Infinity literals.
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -68,7 +66,7 @@ def json_kind(v: Column) -> Column:
     )
 
 
-def _member(v: Column, name: str) -> Column:
+def member(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
@@ -118,7 +116,7 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines.repartitionByRange(n, "file_path", "line_no")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, payload: bool = False) -> DataFrame:
     """Classify and parse archive lines.
 
     Input columns: ``file_path``, ``line_no``, ``line`` (others are carried).
@@ -127,16 +125,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``actor`` and ``repo`` (structs) plus ``actor_id_text`` and
     ``repo_id_text``, the integer ids as exact decimal text. Typed fields are
     NULL unless the line is an object and the field has its expected kind.
+    With ``payload``, the event's payload follows as a VARIANT, whatever its kind.
     """
     accept_repeated_names(lines.sparkSession)
     whole = F.concat(F.lit("["), F.col("line"), F.lit(_END))
-    parsed = lines.select("*", F.explode(F.array(F.from_json(whole, _PARSE_SCHEMA, _PARSE_OPTIONS))).alias("_values"))
+    fields = (*_FIELDS, "payload") if payload else _FIELDS
+    schema = f"array<struct<{', '.join(f'{c} variant' for c in fields)}, `~end` boolean>>"
+    parsed = lines.select("*", F.explode(F.array(F.from_json(whole, schema, _PARSE_OPTIONS))).alias("_values"))
     event = F.get("_values", F.lit(0))
     complete = (F.size("_values") == 2) & event.isNotNull() & F.get("_values", F.lit(1))["~end"]
     parsed = parsed.select(
         *lines.columns,
         F.coalesce(complete, F.lit(False)).alias("_complete"),
-        *(event[c].alias(f"_{c}") for c in ("id", "type", "created_at", "public", "actor", "repo")),
+        *(event[c].alias(f"_{c}") for c in fields),
     )
     # Trimming touches only the white space at both ends, so this stays cheap even for long lines.
     blank = F.btrim(F.col("line"), F.lit(_WHITE_SPACE)) == ""
@@ -155,12 +156,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     nested = kinds.select(
         "*",
-        F.when(F.col("_k_actor") == "object", _member(F.col("_actor"), "id")).alias("_actor_id"),
-        F.when(F.col("_k_actor") == "object", _member(F.col("_actor"), "login")).alias("_actor_login"),
-        F.when(F.col("_k_actor") == "object", _member(F.col("_actor"), "display_login")).alias("_actor_display"),
-        F.when(F.col("_k_repo") == "object", _member(F.col("_repo"), "id")).alias("_repo_id"),
-        F.when(F.col("_k_repo") == "object", _member(F.col("_repo"), "name")).alias("_repo_name"),
-        F.when(F.col("_k_repo") == "object", _member(F.col("_repo"), "url")).alias("_repo_url"),
+        F.when(F.col("_k_actor") == "object", member(F.col("_actor"), "id")).alias("_actor_id"),
+        F.when(F.col("_k_actor") == "object", member(F.col("_actor"), "login")).alias("_actor_login"),
+        F.when(F.col("_k_actor") == "object", member(F.col("_actor"), "display_login")).alias("_actor_display"),
+        F.when(F.col("_k_repo") == "object", member(F.col("_repo"), "id")).alias("_repo_id"),
+        F.when(F.col("_k_repo") == "object", member(F.col("_repo"), "name")).alias("_repo_name"),
+        F.when(F.col("_k_repo") == "object", member(F.col("_repo"), "url")).alias("_repo_url"),
         F.when(F.col("_k_created_at") == "string", F.variant_get("_created_at", "$", "string")).alias(
             "_created_text"
         ),
@@ -232,6 +233,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         ).alias("repo"),
         F.when(F.col("_pre_status").isNull() & actor_ok, integer_text("_actor_id", "_k_actor_id", "actor")).alias("actor_id_text"),
         F.when(F.col("_pre_status").isNull() & repo_ok, integer_text("_repo_id", "_k_repo_id", "repo")).alias("repo_id_text"),
+        *([F.when(F.col("_pre_status").isNull(), F.col("_payload")).alias("payload")] if payload else []),
     )
     return _barrier(out)
 

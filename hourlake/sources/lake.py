@@ -144,6 +144,23 @@ class Lake:
                     self.summary(name)
                 )
 
+    def name_tables(self, spark: SparkSession, names: dict[str, str]) -> None:
+        """Make tables of the lake known to SQL, and list partitions that loads have added since.
+
+        ``names`` maps ``events`` and the summaries' names to table names. A name that exists keeps its table.
+        """
+        for table, name in names.items():
+            if table == "events":
+                path, schema, parts = self.events, FACT_SCHEMA, FACT_PARTITIONS
+            else:
+                path, schema, parts = self.summary(table), summary_schema(SUMMARIES[table]), ["aggregation_date"]
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'",
+                args={"name": name},
+            )
+            spark.catalog.recoverPartitions(name)
+
     # Readers ------------------------------------------------------------------
 
     def read_facts(self, spark: SparkSession, path: str | None = None) -> DataFrame:

@@ -18,7 +18,10 @@ cluster parallelises across hours.
 
 from __future__ import annotations
 
+import base64
+import binascii
 import gzip
+import io
 import os
 import re
 import shutil
@@ -27,6 +30,7 @@ import tempfile
 import uuid
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyarrow import fs
@@ -55,17 +59,24 @@ GZIP_LEVEL = 6
 CHUNK_BYTES = 1 << 20
 
 
-def _check_gzip(path: str) -> int:
-    """Decompress a gzip file in full; returns its number of lines, raises if it is not complete."""
+def _check_gzip(source: BinaryIO) -> int:
+    """Decompress an archive in full; returns its number of lines.
+
+    Raises unless it consists of one or more complete gzip members and nothing else.
+    """
     n, last = 0, b"\n"
-    with gzip.open(path, "rb") as f:
-        while True:
-            chunk = f.read(CHUNK_BYTES)
-            if not chunk:
-                break
-            n += chunk.count(b"\n")
-            last = chunk[-1:]
-    return n + (0 if last == b"\n" else 1)
+    data = source.read(CHUNK_BYTES)
+    if not data:
+        raise EOFError("empty archive")
+    while data:
+        member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        while not member.eof:
+            text = member.decompress(data, CHUNK_BYTES)
+            n, last = n + text.count(b"\n"), text[-1:] or last
+            data = member.unused_data or member.unconsumed_tail or source.read(CHUNK_BYTES)
+            if not (member.eof or data or text):
+                raise EOFError("truncated archive")
+    return n + (last != b"\n")
 
 
 def file_system(root: str) -> tuple[fs.FileSystem, str]:
@@ -88,7 +99,8 @@ def _publish(files: fs.FileSystem, base: str, staged: str, key: str) -> tuple[st
     arrives under a hidden name, which Spark's listings skip, and is then renamed.
     """
     try:
-        n_lines = _check_gzip(staged)
+        with open(staged, "rb") as source:
+            n_lines = _check_gzip(source)
     except (OSError, EOFError, zlib.error):
         return "invalid", 0
     folder, name = f"{base}/{key}".rsplit("/", 1)
@@ -245,4 +257,62 @@ def fetch_archives(manifest: DataFrame, root: str, timeout: int = DOWNLOAD_TIMEO
     return manifest.select("source_hour", "url").repartition(n).mapInPandas(run, FETCH_SCHEMA)
 
 
-__all__ = ["land_lines", "read_raw_lines", "number_lines", "fetch_archives", "RAW_PATH_PATTERN"]
+def _decoded(body: str | None) -> bytes:
+    """The bytes of a base64 text; none if it isn't one."""
+    try:
+        return base64.b64decode(body or "", validate=True)
+    except (binascii.Error, ValueError):
+        return b""
+
+
+def latest_valid_responses(responses: DataFrame) -> DataFrame:
+    """The latest response of each ``source_hour`` that answered 200 with a complete archive.
+
+    ``responses`` has a unique ``response_id``, ``source_hour``, ``received_at``, ``http_status`` and ``body``, the
+    archive's bytes as base64 text. Only ids and times are shuffled to choose the responses.
+    """
+
+    def complete(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            keep = []
+            for body in pdf["body"]:
+                try:
+                    keep.append(_check_gzip(io.BytesIO(_decoded(body))) >= 0)
+                except (EOFError, zlib.error):
+                    keep.append(False)
+            yield pdf.loc[keep, ["response_id", "source_hour", "received_at"]]
+
+    answered = responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    kinds = {f.name: f.dataType.simpleString() for f in responses.schema.fields}
+    valid = answered.select("response_id", "source_hour", "received_at", "body").mapInPandas(
+        complete, ", ".join(f"{c} {kinds[c]}" for c in ("response_id", "source_hour", "received_at"))
+    )
+    last = valid.groupBy("source_hour").agg(F.max(F.struct("received_at", "response_id"))["response_id"].alias("response_id"))
+    return answered.join(last.select("response_id"), "response_id", "left_semi")
+
+
+def land_responses(responses: DataFrame, root: str) -> DataFrame:
+    """Store the archive of each response (``source_hour``, ``body``) unchanged under its hour's raw key.
+
+    There is at most one response for an hour. Returns ``source_hour, status``; the result is
+    lazy, so callers materialise it once.
+    """
+    file_system(root)  # an unknown scheme fails here, not in a task
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, base = file_system(root)
+        for pdf in batches:
+            rows = []
+            for hour, body in zip(pdf["source_hour"], pdf["body"]):
+                with tempfile.TemporaryDirectory() as folder:
+                    staged = os.path.join(folder, "archive.gz")
+                    with open(staged, "wb") as out:
+                        out.write(_decoded(body))
+                    status, _ = _publish(files, base, staged, f"raw/{hour[:10]}/{hour[11:13]}/events.json.gz")
+                rows.append((hour, status))
+            yield pd.DataFrame(rows, columns=["source_hour", "status"])
+
+    return responses.select("source_hour", "body").mapInPandas(run, "source_hour string, status string")
+
+
+__all__ = ["land_lines", "read_raw_lines", "number_lines", "fetch_archives", "latest_valid_responses", "land_responses", "RAW_PATH_PATTERN"]

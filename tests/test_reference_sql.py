@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from hourlake.plans import activity, history, lake_jobs, operations, parsing, summary_jobs, windowed
+from hourlake.plans import activity, collaboration, history, lake_jobs, maintenance, operations, parsing, summary_jobs, windowed
 from hourlake.streaming import stream_jobs
 
 from sqlcheck import assert_same, connect
@@ -37,6 +37,9 @@ READ_ONLY = [
     (activity.trending_repos_daily, activity.TRENDING_REPOS_DAILY_SQL),
     (activity.user_login_changes, activity.USER_LOGIN_CHANGES_SQL),
     (activity.user_repo_components, activity.USER_REPO_COMPONENTS_SQL),
+    (activity.user_repo_components_by_day, activity.USER_REPO_COMPONENTS_BY_DAY_SQL),
+    (collaboration.commit_ledger, collaboration.COMMIT_LEDGER_SQL),
+    (collaboration.pull_request_cycle_times, collaboration.PULL_REQUEST_CYCLE_TIMES_SQL),
     (history.fact_partition_stats, history.FACT_PARTITION_STATS_SQL),
     (history.late_event_report, history.LATE_EVENT_REPORT_SQL),
     (history.late_arrivals_by_day, history.LATE_ARRIVALS_BY_DAY_SQL),
@@ -78,6 +81,8 @@ WRITING = [
     (lake_jobs.hourly_backfill, lake_jobs.HOURLY_BACKFILL_SQL),
     (lake_jobs.forced_hour_reload, lake_jobs.FORCED_HOUR_RELOAD_SQL),
     (lake_jobs.table_create, lake_jobs.TABLE_CREATE_SQL),
+    (maintenance.doubled_load_repair, maintenance.DOUBLED_LOAD_REPAIR_SQL),
+    (maintenance.named_lake_tables, maintenance.NAMED_LAKE_TABLES_SQL),
     (stream_jobs.stream_fact_load, stream_jobs.STREAM_FACT_LOAD_SQL),
     (stream_jobs.stream_summary_refresh, stream_jobs.STREAM_SUMMARY_REFRESH_SQL),
     (stream_jobs.stream_hourly_window_counts, stream_jobs.STREAM_HOURLY_WINDOW_COUNTS_SQL),
