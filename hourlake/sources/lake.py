@@ -324,14 +324,13 @@ class Lake:
         """Bring an existing history into an empty lake, values unchanged.
 
         The fact table is laid out by ``event_date`` and ``source_hour``. Rows
-        are range-partitioned by those columns first, so each task writes a
-        contiguous run of partitions and each partition becomes one file.
+        are rebalanced by those columns first: a small partition becomes one
+        file, and a large one is split over several tasks.
         """
         self.create_tables(spark)
         if facts is not None:
             f = facts.select(*FACT_COLUMNS)
-            n = spark.sparkContext.defaultParallelism
-            f.repartitionByRange(n, *FACT_PARTITIONS).write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(self.events)
+            f.hint("rebalance", *map(F.col, FACT_PARTITIONS)).write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(self.events)
         if load_log is not None:
             (
                 load_log.select(*LOAD_LOG_COLUMNS, F.lit(None).cast("array<string>").alias("event_dates"))
