@@ -3,8 +3,8 @@
 Assignments, access keys and long hexadecimal strings always count as findings. Other long mixed
 tokens are candidates: whether one looks live depends on who else holds it. All candidates are
 hashed, and each hash's distinct repositories and owners are counted over the whole corpus. A value
-that many owners share is an example copied from documentation; one that a single owner
-holds is theirs, and is added to the findings.
+that many owners share is an example copied from documentation; one that fewer hold may
+be live, and is added to the findings.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ class Kind(NamedTuple):
     least: int = 0
 
 
-#: In the order in which findings at one place are listed; the last only counts if its owner is the only one.
+#: In the order in which findings at one place are listed; the last only counts if it isn't copied.
 KINDS = (
     Kind("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Kind("access", r"AKIA[A-Z0-9]{16,}"),
@@ -100,7 +100,7 @@ def scan(
     alone = matches.drop("repository", "owner").distinct().withColumn("end", end)
     least = F.element_at(F.array(*(F.lit(k.least) for k in KINDS)), F.col("rank") + 1)
     judged = alone.where(F.col("value_size") >= least).join(shared, "value").withColumn("copied", F.col("owners") >= common)
-    kept = judged.where((F.col("rank") < len(BASE)) | (F.col("owners") <= 1))
+    kept = judged.where((F.col("rank") < len(BASE)) | ~F.col("copied"))
     kind = F.element_at(F.array(*(F.lit(k.name) for k in KINDS)), F.col("rank") + 1)
     finding = F.struct((F.col("end") - F.col("size")).alias("start"), "rank", "end", kind.alias("kind"), "owners", "repositories", "copied")
     findings = kept.groupBy("id", "text_hash").agg(F.array_sort(F.collect_list(finding)).alias("secrets"))
