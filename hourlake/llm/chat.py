@@ -6,9 +6,10 @@ shorter one is the new turn's span. Where the longer output doesn't begin with t
 one, the template rewrites history, and the turn is marked as such. Within its
 span, a turn's text is found by rendering the same turn with a probe character for its text.
 
-Conversations stream through sorted partitions, one turn at a time. Contexts are whole prefixes for the
-first ``WINDOW`` turns; after that, the template sees the first turn and the latest ones, so a
-conversation of a million turns takes bounded memory and linear time.
+Conversations stream through sorted partitions, one turn at a time. As a template may look at any earlier turn,
+it always gets the whole conversation so far, which takes time with the square of a conversation's length. An
+:class:`EachTurn` template can't look at other turns, so it gets each one alone: a conversation of a million
+turns then takes bounded memory and linear time.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-WINDOW = 32
 #: A private-use character: it marks where a template puts a turn's text.
 PROBE = "\uf8ff"
 
@@ -42,9 +42,23 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2", text)
 
 
-def marked_turns(turns: list[Turn]) -> str:
-    """The default template: each turn between control strings, with its role."""
-    return "".join(f"<|turn|>{escape(role)}<|text|>{escape(text)}<|end|>\n" for role, text in turns)
+class EachTurn:
+    """A template that joins what ``one`` makes of each turn, whatever the other turns are."""
+
+    def __init__(self, one: Callable[[Turn], str]):
+        self.one = one
+
+    def __call__(self, turns: list[Turn]) -> str:
+        return "".join(map(self.one, turns))
+
+
+def _marked(turn: Turn) -> str:
+    role, text = turn
+    return f"<|turn|>{escape(role)}<|text|>{escape(text)}<|end|>\n"
+
+
+#: The default template: each turn between control strings, with its role.
+marked_turns = EachTurn(_marked)
 
 
 _TURN = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>\n", re.S)
@@ -95,10 +109,9 @@ def format_chats(
                     current, context, position = conversation, [], 0
                 piece, start, end, rewritten = locate(context, (role, said), render, encode)
                 out.append((conversation, position, piece, start, end if role == learn else start, rewritten))
-                context.append((role, said))
+                if not isinstance(render, EachTurn):
+                    context.append((role, said))
                 position += 1
-                if len(context) > WINDOW:
-                    del context[1]
             kinds = (batch.schema.field("id").type, pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], _NAMES)
 
