@@ -141,12 +141,15 @@ def viterbi(scores: list[float], moves: list[list[float]]) -> list[int]:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_lines: int = 40, id_col: str = "doc_id", text_col: str = "text", seed: int = 7
+    docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_lines: int = 40, max_sequences: int = 10_000,
+    id_col: str = "doc_id", text_col: str = "text", seed: int = 7,
 ) -> Field:
-    """Fit the field to the first ``max_lines`` lines of at most ``max_docs`` documents with a ``label`` of 0 or 1.
+    """Fit the field to the lines of at most ``max_docs`` documents with a ``label`` of 0 or 1.
 
     The documents are chosen by a hash of their ids, half of them of either label where
-    there are as many, so fitting takes the same time on any corpus.
+    there are as many. Their texts are cut into sequences of ``max_lines`` lines. If there are more than
+    ``max_sequences``, a hash chooses among them, so every part of a text can be learned from and fitting
+    takes bounded time on any corpus.
     """
     known = labels.where(F.col("label").isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col("label").cast("int").alias("label"))
     picked = [known.where(F.col("label") == x).orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(max_docs // 2) for x in (0, 1)]
@@ -156,10 +159,12 @@ def train(
         for rows in slices(batches, "text"):
             w = words(rows["text"])
             x = lines(w, word_hashes(w))
-            packed = [own[:max_lines].tobytes() for own in np.split(x.features, x.first[1:])]
-            yield pa.RecordBatch.from_arrays([rows["id"].cast(pa.string()), rows["label"], pa.array(packed, pa.binary())], ["id", "label", "lines"])
+            packed = [[own[i : i + max_lines].tobytes() for i in range(0, len(own), max_lines)] for own in np.split(x.features, x.first[1:])]
+            yield pa.RecordBatch.from_arrays([rows["id"].cast(pa.string()), rows["label"], pa.array(packed, pa.list_(pa.binary()))], ["id", "label", "parts"])
 
-    found = texts.select("id", "label", "text").mapInArrow(describe, "id string, label int, lines binary").collect()
+    described = texts.select("id", "label", "text").mapInArrow(describe, "id string, label int, parts array<binary>")
+    sequences = described.select("id", "label", F.posexplode("parts").alias("part", "lines"))
+    found = sequences.orderBy(F.xxhash64("id", "part", F.lit(seed)), "id", "part", "label", "lines").limit(max_sequences).collect()
     return fit([(np.frombuffer(r["lines"], bool).reshape(-1, len(FEATURES)), r["label"]) for r in sorted(found)])
 
 

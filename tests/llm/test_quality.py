@@ -47,6 +47,13 @@ def test_line_counts_match_a_plain_count(spark):
         assert rows[i]["base_failed"] == (len(words) < 10 or 5 * len(repeated) > len(words))
 
 
+def test_the_line_model_learns_from_every_part_of_a_text(spark):
+    plain = "These are some plain words.\n" * 40
+    docs = spark.createDataFrame([(1, plain), (2, plain + "Buy this now!!!\n" * 40)], "doc_id long, text string")
+    field = line_labels.train(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, label int"))
+    assert field.weights[line_labels.FEATURES.index("exclaims")] < 0
+
+
 def test_viterbi_finds_the_best_of_all_sequences():
     rng = np.random.default_rng(2)
     for n in (1, 2, 7):
