@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import bpe, chat, line_labels, packing, rule_ensemble, secrets, simhash, substrings, token_counts, top_products
+from hourlake.llm import bpe, chat, line_labels, packing, rule_ensemble, secrets, simhash, substrings, token_counts, top_products, vector_codes
 from hourlake.llm.texts import SPACES
+from hourlake.session import scratch_dir
 from hourlake.sources.tables import read_table
 
 
@@ -106,11 +107,36 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secrets.spans(F.col("secrets")).alias("spans"), copied.alias("n_copied"))
 
 
+def finite(vector: str) -> Column:
+    """Whether a vector's components are all known and finite numbers; rounding would make numbers of the others."""
+    return F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code, how far the code is from it, and that distance summed over all vectors of its label.
+
+    Components are rounded down to whole 4096ths, so that the codebooks come out the same on any cluster.
+    """
+    steps = F.transform("embedding", lambda x: F.floor(4096 * x.cast("double")))
+    vectors = read_table(spark, data_dir, "embeddings").where(finite("embedding")).select("vec_id", "label", steps.alias("vector"))
+    coded, books = vector_codes.compress(vectors, parts=8, entries=16, rounds=6, keep=["label"])
+    root = scratch_dir(spark, "codes")
+    coded.write.parquet(f"{root}/vectors")
+    coded = spark.read.parquet(f"{root}/vectors")
+    # Written as well, so that Spark knows how few labels there are before it plans the join.
+    coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).write.parquet(f"{root}/labels")
+    labels = spark.read.parquet(f"{root}/labels")
+    digits = F.array_join(F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
+    entries = ",".join(str(x) for book in books for entry in book for x in entry)
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", digits.alias("code"), "error", "label_error", F.sha2(F.lit(entries), 256).alias("codebooks_sha256")
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors of highest inner product for every fiftieth one, over components rounded to whole 256ths."""
     steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
-    known = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))  # floor() would make numbers of the others
-    vectors = read_table(spark, data_dir, "embeddings").where(known).select("vec_id", steps.alias("embedding"))
+    vectors = read_table(spark, data_dir, "embeddings").where(finite("embedding")).select("vec_id", steps.alias("embedding"))
     found = top_products.top_products(vectors, F.col("vec_id") % 50 == 0, k=5)
     return found.withColumn("score", F.col("score").cast("long"))
 
