@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import bpe, chat, line_labels, packing, rule_ensemble, secrets, simhash, substrings, token_counts, top_products, vector_codes
+from hourlake.llm import bpe, chat, chat_repair, line_labels, packing, rule_ensemble, secrets, simhash, substrings, token_counts, top_products, vector_codes
 from hourlake.llm.texts import SPACES
 from hourlake.session import scratch_dir
 from hourlake.sources.tables import read_table
@@ -177,3 +177,63 @@ def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and read them back: digests of their turns and of what a model learns from."""
     return chat.format_chats(turns).mapInArrow(_digest_chats, _CHAT_DIGEST)
+
+
+_REPAIR_COUNTS = ("gaps", *chat_repair.FAULTS, "illegal", "cost")
+
+
+class _Repaired:
+    """What is counted while the turns of one conversation pass by."""
+
+    def __init__(self, conversation: int):
+        self.conversation, self.counts, self.edits = conversation, dict.fromkeys(_REPAIR_COUNTS, 0), []
+        self.turn, self.before, self.digest, self.begun = None, None, hashlib.sha256(), False
+
+    def add(self, turn: int | None, fault: str | None, was: str | None, edit: str, role: str | None, text: str | None) -> None:
+        self.edits.append(edit)
+        self.counts["cost"] += chat_repair.COSTS[edit]
+        if fault:
+            self.counts[fault] += 1
+            self.counts["cost"] += chat_repair.CUT * (fault == "truncated" and edit != "D")
+        if was is not None:
+            self.counts["illegal"] += self.before is not None and self.before + was[:1] not in ("su", "ua", "au")
+            self.before = was[:1]
+        if turn is not None:
+            self.counts["gaps"] += 0 if self.turn is None else max(0, turn - self.turn - 1)
+            self.turn = turn
+        if role is not None:
+            self.digest.update(f"{chr(10) * self.begun}{role}:{text}".encode())
+            self.begun = True
+
+    def row(self) -> tuple:
+        return (self.conversation, *self.counts.values(), "".join(self.edits), self.digest.hexdigest())
+
+
+def repaired_chats(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults of each of the ``conversations``, the cheapest edits that mend it, and a digest of the mended turns.
+
+    ``gaps`` counts the turn numbers missing between the first and the last, ``illegal`` the neighbours whose roles
+    don't follow each other. A conversation without turns has no faults and needs no edits.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = None
+        for batch in batches:
+            done = []
+            for conversation, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if now is None or now.conversation != conversation:
+                    done += [now] if now else []
+                    now = _Repaired(conversation)
+                now.add(*row)
+            yield packed(done)
+        yield packed([now] if now else [])
+
+    def packed(done: list[_Repaired]) -> pa.RecordBatch:
+        kinds = [pa.int64()] * (1 + len(_REPAIR_COUNTS)) + [pa.string()] * 2
+        columns = zip(*(x.row() for x in done), strict=True) if done else [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["conv_id", *_REPAIR_COUNTS, "audit", "repaired_sha256"])
+
+    kinds = f"conv_id long, {', '.join(f'{c} long' for c in _REPAIR_COUNTS)}, audit string, repaired_sha256 string"
+    found = chat_repair.repair(turns).mapInArrow(digest, kinds)
+    none = {c: 0 for c in _REPAIR_COUNTS} | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return conversations.select("conv_id").distinct().join(found, "conv_id", "left").fillna(none)
