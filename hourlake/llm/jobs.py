@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import bpe, chat, chat_repair, line_labels, packing, rule_ensemble, secrets, simhash, substrings, token_counts, top_products, vector_codes
+from hourlake.llm import bpe, chat, chat_repair, line_labels, packing, personal_data, rule_ensemble, secrets, simhash, substrings, token_counts, top_products, vector_codes
 from hourlake.llm.texts import SPACES
 from hourlake.session import scratch_dir
 from hourlake.sources.tables import read_table
@@ -107,6 +107,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secrets.spans(F.col("secrets")).alias("spans"), copied.alias("n_copied"))
 
 
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data of each kind every document holds, and where all of it and the words that reveal it lie."""
+    found = personal_data.scan(documents(spark, data_dir).select("doc_id", "text"))
+    names = [k.name for k in personal_data.KINDS]
+    kinds = F.transform("personal", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, name))).cast("long").alias(f"n_{name}") for name in names]
+    base = personal_data.spans(F.filter("personal", lambda x: x["rank"] < len(names)))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), personal_data.spans(F.col("personal")).alias("spans"))
+
+
 def finite(vector: str) -> Column:
     """Whether a vector's components are all known and finite numbers; rounding would make numbers of the others."""
     return F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
