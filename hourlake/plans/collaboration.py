@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourlake.operators.similar_sets import most_similar
 from hourlake.plans.activity import PUSH_EVENT
 from hourlake.plans.parsing import PARSED_LINES_SQL
 from hourlake.session import checkpointed
 from hourlake.sources.json_lines import events_only, json_kind, member, parse_lines
-from hourlake.sources.tables import archive_lines
+from hourlake.sources.tables import archive_lines, event_facts
 
 PULL_REQUEST_EVENT = "PullRequestEvent"
 REVIEW_EVENTS = ("PullRequestReviewEvent", "PullRequestReviewCommentEvent")
@@ -124,3 +125,28 @@ WITH {PARSED_LINES_SQL}, e AS (
 SELECT repo_id, number, opened_at, first_review_at, closed_at, (epoch_us(closed_at) - epoch_us(opened_at)) // 1000000 AS seconds_to_close, n_reviews
 FROM p
 """
+
+
+STAR_EVENT = "WatchEvent"
+
+
+def related_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each repository, the ten others whose stargazers overlap most with its own."""
+    stars = event_facts(spark, data_dir).where(F.col("event_type") == STAR_EVENT)
+    found = most_similar(stars, k=10, set_col="repo_id", member_col="user_id")
+    return found.select("repo_id", "rank", F.col("other").alias("related_repo_id"), F.col("shared").alias("n_shared"), "similarity")
+
+
+RELATED_REPOS_SQL = f"""
+WITH stars AS (SELECT DISTINCT repo_id, user_id FROM event_facts WHERE event_type = '{STAR_EVENT}' AND repo_id IS NOT NULL AND user_id IS NOT NULL),
+fans AS (SELECT repo_id, count(*) AS n FROM stars GROUP BY 1),
+shared AS (
+  SELECT a.repo_id, b.repo_id AS related_repo_id, count(*) AS n_shared
+  FROM stars a JOIN stars b ON a.user_id = b.user_id AND a.repo_id <> b.repo_id GROUP BY 1, 2
+), scored AS (
+  SELECT s.*, n_shared / (f.n + g.n - n_shared) AS similarity
+  FROM shared s JOIN fans f ON f.repo_id = s.repo_id JOIN fans g ON g.repo_id = s.related_repo_id
+)
+SELECT repo_id, row_number() OVER (PARTITION BY repo_id ORDER BY similarity DESC, related_repo_id) AS rank, related_repo_id, n_shared, similarity
+FROM scored QUALIFY rank <= 10
+"""

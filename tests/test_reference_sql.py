@@ -40,6 +40,7 @@ READ_ONLY = [
     (activity.user_repo_components_by_day, activity.USER_REPO_COMPONENTS_BY_DAY_SQL),
     (collaboration.commit_ledger, collaboration.COMMIT_LEDGER_SQL),
     (collaboration.pull_request_cycle_times, collaboration.PULL_REQUEST_CYCLE_TIMES_SQL),
+    (collaboration.related_repos, collaboration.RELATED_REPOS_SQL),
     (history.fact_partition_stats, history.FACT_PARTITION_STATS_SQL),
     (history.late_event_report, history.LATE_EVENT_REPORT_SQL),
     (history.late_arrivals_by_day, history.LATE_ARRIVALS_BY_DAY_SQL),
