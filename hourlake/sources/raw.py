@@ -22,6 +22,7 @@ import base64
 import binascii
 import gzip
 import io
+import itertools
 import os
 import re
 import shutil
@@ -33,6 +34,7 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -291,6 +293,38 @@ def latest_valid_responses(responses: DataFrame) -> DataFrame:
     return answered.join(last.select("response_id"), "response_id", "left_semi")
 
 
+LINE_BATCH = 10_000
+
+
+def response_lines(responses: DataFrame) -> DataFrame:
+    """The lines of every response that answered 200 with a complete archive, ready to be parsed.
+
+    ``response_id, received_at, file_path, line_no, line``; ``file_path`` is the raw key of the response's hour. Each archive begins with
+    an empty line of number 0, so one without lines shows as well. Lines leave a task in batches, however large the archive is.
+    """
+    schema = pa.schema([("response_id", pa.int64()), ("received_at", pa.timestamp("us", "UTC")), ("file_path", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, received, hour, body in zip(*batch.columns, strict=True):
+                data, at = _decoded(body.as_py()), 0
+                try:
+                    _check_gzip(io.BytesIO(data))
+                except (EOFError, zlib.error):
+                    continue
+                key = f"raw/{hour.as_py()[:10]}/{hour.as_py()[11:13]}/events.json.gz"
+                lines = itertools.chain([b""], gzip.GzipFile(fileobj=io.BytesIO(data)))
+                while some := [x.rstrip(b"\n").decode(errors="replace") for x in itertools.islice(lines, LINE_BATCH)]:
+                    n = len(some)
+                    columns = [pa.repeat(number, n), pa.repeat(received, n).cast(schema.types[1]), pa.repeat(key, n), pa.array(range(at, at + n), pa.int64()), pa.array(some)]
+                    yield pa.RecordBatch.from_arrays(columns, schema=schema)
+                    at += n
+
+    answered = responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    source = answered.select("response_id", F.col("received_at").cast("timestamp").alias("received_at"), "source_hour", "body")
+    return source.mapInArrow(run, "response_id long, received_at timestamp, file_path string, line_no long, line string")
+
+
 def land_responses(responses: DataFrame, root: str) -> DataFrame:
     """Store the archive of each response (``source_hour``, ``body``) unchanged under its hour's raw key.
 
@@ -315,4 +349,4 @@ def land_responses(responses: DataFrame, root: str) -> DataFrame:
     return responses.select("source_hour", "body").mapInPandas(run, "source_hour string, status string")
 
 
-__all__ = ["land_lines", "read_raw_lines", "number_lines", "fetch_archives", "latest_valid_responses", "land_responses", "RAW_PATH_PATTERN"]
+__all__ = ["land_lines", "read_raw_lines", "number_lines", "fetch_archives", "latest_valid_responses", "response_lines", "land_responses", "RAW_PATH_PATTERN"]

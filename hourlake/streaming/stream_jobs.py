@@ -83,7 +83,8 @@ def _arrived(batch: DataFrame) -> list[str]:
     return sorted(r[0] for r in batch.distinct().collect() if r[0] is not None)
 
 
-def _run(writer, checkpoint: str) -> StreamingQuery:
+def run_available(writer, checkpoint: str) -> StreamingQuery:
+    """Process all that has arrived since the last run, then stop."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -107,7 +108,7 @@ def fact_load_stream(
         else:
             ingest.load_hours(spark, lake, lines, hours, ingest.REPLACE, land=False)
 
-    return _run(arrival_stream(spark, lake.root, files_per_trigger).writeStream.foreachBatch(batch), checkpoint)
+    return run_available(arrival_stream(spark, lake.root, files_per_trigger).writeStream.foreachBatch(batch), checkpoint)
 
 
 def window_count_stream(
@@ -132,7 +133,7 @@ def window_count_stream(
     def batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(result_path)
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(batch), checkpoint)
+    return run_available(counts.writeStream.outputMode("complete").foreachBatch(batch), checkpoint)
 
 
 DEDUP_ORDER = ["source_hour", "line_no"]
@@ -163,7 +164,7 @@ def flat_line_stream(
             flat = flat_events(read_raw_lines(spark, root, hours), extra=("line_no", "source_hour"))
             overwrite_partitions(flat.select(*FLAT_LINE_SCHEMA.fieldNames()), flat_table, ["source_hour"])
 
-    return _run(arrival_stream(spark, root, files_per_trigger).writeStream.foreachBatch(batch), checkpoint)
+    return run_available(arrival_stream(spark, root, files_per_trigger).writeStream.foreachBatch(batch), checkpoint)
 
 
 def best_copy_stream(spark: SparkSession, flat_table: str, versions: str, checkpoint: str) -> StreamingQuery:
@@ -194,7 +195,7 @@ def best_copy_stream(spark: SparkSession, flat_table: str, versions: str, checkp
             .parquet(versions)
         )
 
-    return _run(best.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
+    return run_available(best.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
 
 
 def dedup_stream(
