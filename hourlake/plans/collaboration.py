@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourlake.operators.asof import next_time
 from hourlake.operators.similar_sets import most_similar
 from hourlake.plans.activity import PUSH_EVENT
 from hourlake.plans.parsing import PARSED_LINES_SQL
-from hourlake.session import checkpointed
+from hourlake.session import checkpointed, scratch_dir
 from hourlake.sources.json_lines import events_only, json_kind, member, parse_lines
 from hourlake.sources.tables import archive_lines, event_facts
 
@@ -150,3 +151,51 @@ shared AS (
 SELECT repo_id, row_number() OVER (PARTITION BY repo_id ORDER BY similarity DESC, related_repo_id) AS rank, related_repo_id, n_shared, similarity
 FROM scored QUALIFY rank <= 10
 """
+
+
+RELEASE_EVENT = "ReleaseEvent"
+
+
+def changelog(lines: DataFrame) -> DataFrame:
+    """``repo_id, sha, pushed_at, message, released_at, seconds_to_release``: each commit of a repository with the release that first shipped it.
+
+    A commit's earliest push to the repository counts, and the first release at or after it; both tables come from one pass over the lines.
+    """
+    spark = lines.sparkSession
+    events = events_only(parse_lines(lines, payload=True)).where(F.col("type").isin(PUSH_EVENT, RELEASE_EVENT) & F.expr("repo_id_text is not null and created_at is not null"))
+    listed = events.select("*", F.posexplode_outer(F.try_variant_get("payload", "$.commits", "array<variant>")).alias("position", "commit"))
+    release = F.col("type") == RELEASE_EVENT
+    entries = listed.select(
+        F.col("repo_id_text").alias("repo_id"), F.col("created_at").cast("timestamp_ntz").alias("pushed_at"), release.alias("release"),
+        F.when(~release, _text(F.col("commit"), "sha")).alias("sha"), "file_path", "line_no", "position", _text(F.col("commit"), "message").alias("message"),
+    )
+    path = scratch_dir(spark, "changelog") + "/entries"
+    entries.where("release or sha is not null").write.parquet(path)
+    entries = spark.read.parquet(path)
+    first = F.min(F.struct("pushed_at", "file_path", "line_no", "position", "message")).alias("first")
+    commits = entries.where("sha is not null").groupBy("repo_id", "sha").agg(first).select("repo_id", "sha", "first.pushed_at", "first.message")
+    found = next_time(commits, entries.where("release"), "repo_id", "pushed_at", "released_at")
+    micros = F.unix_micros(F.col("released_at").cast("timestamp")) - F.unix_micros(F.col("pushed_at").cast("timestamp"))
+    return found.withColumn("seconds_to_release", F.floor(micros / 1_000_000))
+
+
+def release_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pushed commit with the release that first shipped it, for change logs, lead times and unreleased work."""
+    return changelog(archive_lines(spark, data_dir))
+
+
+RELEASE_CHANGELOG_SQL = f"""
+WITH {PARSED_LINES_SQL}, known AS (
+  SELECT *, timezone('UTC', created_at) AS happened FROM parsed WHERE repo_id_text IS NOT NULL AND created_at IS NOT NULL
+), listed AS (
+  SELECT *, unnest(json_extract(j, '$.payload.commits[*]')) AS c, generate_subscripts(json_extract(j, '$.payload.commits[*]'), 1) AS position
+  FROM known WHERE type = '{PUSH_EVENT}' AND json_type(j, '$.payload.commits') = 'ARRAY'
+), commits AS (
+  SELECT repo_id_text AS repo_id, c->>'$.sha' AS sha, happened AS pushed_at, CASE WHEN json_type(c, '$.message') = 'VARCHAR' THEN c->>'$.message' END AS message
+  FROM listed WHERE json_type(c, '$.sha') = 'VARCHAR'
+  QUALIFY row_number() OVER (PARTITION BY repo_id_text, c->>'$.sha' ORDER BY happened, file_path, line_no, position) = 1
+), shipped AS (
+  SELECT *, (SELECT min(happened) FROM known r WHERE r.type = '{RELEASE_EVENT}' AND r.repo_id_text = c.repo_id AND r.happened >= c.pushed_at) AS released_at FROM commits c
+)
+SELECT repo_id, sha, pushed_at, message, released_at, (epoch_us(released_at) - epoch_us(pushed_at)) // 1000000 AS seconds_to_release FROM shipped
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from hourlake.plans import activity, collaboration, history, lake_jobs, maintenance, operations, parsing, summary_jobs, windowed
+from hourlake.plans import activity, collaboration, community, history, lake_jobs, maintenance, operations, parsing, summary_jobs, windowed
 from hourlake.streaming import stream_jobs
 
 from sqlcheck import assert_same, connect
@@ -41,6 +41,8 @@ READ_ONLY = [
     (collaboration.commit_ledger, collaboration.COMMIT_LEDGER_SQL),
     (collaboration.pull_request_cycle_times, collaboration.PULL_REQUEST_CYCLE_TIMES_SQL),
     (collaboration.related_repos, collaboration.RELATED_REPOS_SQL),
+    (collaboration.release_changelog, collaboration.RELEASE_CHANGELOG_SQL),
+    (community.contributor_funnel, community.CONTRIBUTOR_FUNNEL_SQL),
     (history.fact_partition_stats, history.FACT_PARTITION_STATS_SQL),
     (history.late_event_report, history.LATE_EVENT_REPORT_SQL),
     (history.late_arrivals_by_day, history.LATE_ARRIVALS_BY_DAY_SQL),
