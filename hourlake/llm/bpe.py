@@ -13,7 +13,7 @@ Decoding looks every id up in the table of token bytes, whose size is that of th
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -52,6 +52,30 @@ def _token_bytes(data: bytes) -> pa.Array:
     return pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.large_binary())
 
 
+@lru_cache(maxsize=1)
+def newer_characters() -> dict[str, str]:
+    """The letters and numbers that this process's patterns know but the vocabularies' own library doesn't, by class.
+
+    That library follows an older Unicode version. It drops what its pattern doesn't match, so it tells its classes itself.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single = {bytes([i]): i for i in range(256)}
+
+    def own(kind: str) -> set[str]:
+        return set(bytes(tiktoken.Encoding("class", pat_str=kind, mergeable_ranks=single, special_tokens={}).encode_ordinary(every)).decode())
+
+    return {kind: "".join(sorted(set(regex.findall(kind, every)) - own(kind))) for kind in (r"\p{L}", r"\p{N}")}
+
+
+def splitter(split: str, newer: dict[str, str]) -> Callable[[str], list[str]]:
+    """A function that cuts a text into pre-tokens as the vocabularies' library does."""
+    exact = split
+    for kind, characters in newer.items():
+        exact = exact.replace(kind, f"[{kind}--[{characters}]]" if characters else kind)
+    usual, careful, odd = regex.compile(split).findall, regex.compile(exact, regex.V1).findall, frozenset("".join(newer.values()))
+    return lambda text: usual(text) if text.isascii() or odd.isdisjoint(text) else careful(text)
+
+
 def _pack_codes(codes: np.ndarray) -> bytes:
     """Numbers as compressed byte planes; the high planes of small numbers are all zero."""
     return zstandard.compress(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
@@ -90,7 +114,7 @@ def encode(docs: DataFrame, ranks_path: str, split: str = SPLIT, id_col: str = "
     Special tokens' strings are ordinary text. ``id_col`` must be an integer column. A null text is empty and has no ids. Repeated rows are kept.
     """
     spark = docs.sparkSession
-    ranks = ship(spark, ranks_path)
+    ranks, newer = ship(spark, ranks_path), newer_characters()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def block_rows(block: int, ids: list, sizes: list[int], found: list[pa.Array]) -> pa.RecordBatch:
@@ -114,7 +138,7 @@ def encode(docs: DataFrame, ranks_path: str, split: str = SPLIT, id_col: str = "
         return _rows(rows)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = regex.compile(split).findall
+        find = splitter(split, newer)
         block, held = TaskContext.get().partitionId(), 0
         ids, sizes, found = [], [], []
         for rows in slices(batches, "text"):

@@ -97,7 +97,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_col: str
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
     path = scratch_dir(spark, "statistics") + "/labelled"
     stats = statistics(F.col("text"))
-    texts.select("label", *(c.alias(n) for n, c in stats.items())).coalesce(4).write.parquet(path)
+    texts.select("label", *(c.alias(n) for n, c in stats.items())).repartition(4).write.parquet(path)
     rows = spark.read.parquet(path)
     counts = {int(r["label"]): r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
@@ -111,7 +111,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_col: str
         return RuleModel(0.0, {})
     held = rows.select("label", *(_all(r).cast("double").alias(f"rule{i}") for i, r in enumerate(rules)))
     matrix = VectorAssembler(inputCols=[f"rule{i}" for i in range(len(rules))], outputCol="features").transform(held)
-    lasso = LogisticRegression(labelCol="label", elasticNetParam=1.0, regParam=0.002, maxIter=60).fit(matrix.select("label", "features").cache())
+    matrix = matrix.select("label", "features").cache()
+    lasso = LogisticRegression(labelCol="label", elasticNetParam=1.0, regParam=0.002, maxIter=60).fit(matrix)
+    matrix.unpersist()
     weights = {r: float(w) for r, w in zip(rules, lasso.coefficients, strict=True) if w}
     return RuleModel(float(lasso.intercept), weights)
 

@@ -4,14 +4,16 @@ A document's 64-bit fingerprint holds, per bit, whether more than half of its
 word shingles' hashes have that bit set. Two documents are linked when their
 fingerprints differ in few bits.
 
-Links are found without comparing pairs. A fingerprint is cut into segments.
-Within each segment every code of a small Hamming ball is enumerated, the rest
-of the fingerprint staying as it is, and looked up in one table of codes. Two
-fingerprints at most ``2 r`` bits apart meet at a code that lies within ``r`` bits
-of both, and no others do. Everyone at a code is linked to the smallest
-fingerprint there, and the complete distance of each link is verified, so a
-group of a million near copies costs a million times the ball's size, never
-its square. Documents with equal fingerprints enter once.
+Links are found through one table for each segment of the fingerprints. Two
+fingerprints at most d bits apart differ by at most ``d // segments`` bits in one of the
+segments, so every fingerprint looks up all values of that small Hamming ball around its own
+segment, and the complete distance of each match is verified. Documents with equal
+fingerprints enter once.
+
+Where very many fingerprints share a segment's value, as versions of one text do, comparing all of them would take
+the square of their number. Such crowded values are left out of the tables. The fingerprints that hold or look up
+one enumerate balls around their whole code instead and meet at equal codes, where each is linked to the
+smallest: that finds the same groups, and takes the ball's size for each fingerprint however many are alike.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.llm.texts import slices
@@ -65,29 +67,47 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
     return source.mapInArrow(run, f"id {kind}, fingerprint long").withColumnRenamed("id", id_col)
 
 
-def ball(radius: int, segments: int) -> list[int]:
-    """Masks that flip at most ``radius`` bits within the segments; flips in several segments are combined."""
-    width = -(-BITS // segments)
-    flips = [1 << b for s in range(segments) for b in range(s * width, min(BITS, (s + 1) * width))]
-    masks = {sum(c) for r in range(radius + 1) for c in combinations(flips, r)}
+def ball(radius: int, width: int = BITS) -> list[int]:
+    """Masks that flip at most ``radius`` of the ``width`` lowest bits, as signed 64-bit integers."""
+    masks = (sum(1 << b for b in c) for r in range(radius + 1) for c in combinations(range(width), r))
     return sorted(m - (1 << BITS) if m >> (BITS - 1) else m for m in masks)
 
 
-def links(codes: DataFrame, max_distance: int = 2, segments: int = 4) -> DataFrame:
+def _distance(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def links(codes: DataFrame, max_distance: int = 2, segments: int = 2, crowded: int = 200) -> DataFrame:
     """``src, dst``: links that join all fingerprints at most ``max_distance`` bits apart, directly or over others.
 
-    ``codes`` holds distinct values in ``fingerprint``. As they are distinct, no code is
-    met by more of them than a ball has members, however many documents are alike. The
-    distance must be even, so that both ends enumerate the same radius.
+    ``codes`` holds distinct values in ``fingerprint``. The number of segments and of fingerprints from which a segment's value
+    counts as ``crowded`` change the work, never the groups. The distance must be even, so that both ends of a
+    link can enumerate the same radius.
     """
     if max_distance < 0 or max_distance % 2:
         raise ValueError("max_distance must be an even number of bits")
-    masks = F.array(*map(F.lit, ball(max_distance // 2, segments)))
-    at = codes.select(F.col("fingerprint").alias("src"), F.explode(masks).alias("flip"))
+    spark, width = codes.sparkSession, -(-BITS // segments)
+    root = scratch_dir(spark, "segments")
+    cut = [F.struct(F.lit(s).alias("segment"), F.shiftrightunsigned("fingerprint", s * width).bitwiseAND((1 << width) - 1 if width < BITS else -1).alias("value")) for s in range(segments)]
+    tables = codes.select("fingerprint", F.inline(F.array(*cut)))
+    tables.groupBy("segment", "value").count().where(F.col("count") > crowded).select("segment", "value").write.parquet(f"{root}/crowded")
+    full = spark.read.parquet(f"{root}/crowded").withColumn("full", F.lit(True))
+
+    masks = F.array(*map(F.lit, ball(max_distance // segments, width)))
+    wanted = tables.select("fingerprint", "segment", F.explode(masks).alias("flip"), "value").withColumn("value", F.col("value").bitwiseXOR(F.col("flip")))
+    asked = wanted.join(full, ["segment", "value"], "left")
+    held = tables.join(full, ["segment", "value"], "left_anti").withColumnRenamed("fingerprint", "dst")
+    met = asked.where("full is null").withColumnRenamed("fingerprint", "src").join(held, ["segment", "value"])
+    near = met.where((F.col("src") < F.col("dst")) & (_distance("src", "dst") <= max_distance)).select("src", "dst")
+    return near.union(_whole_code_links(asked.where("full").select("fingerprint").distinct(), max_distance))
+
+
+def _whole_code_links(codes: DataFrame, max_distance: int) -> DataFrame:
+    """Links over equal codes. As fingerprints are distinct, no code is met by more of them than a ball has members."""
+    at = codes.select(F.col("fingerprint").alias("src"), F.explode(F.array(*map(F.lit, ball(max_distance // 2)))).alias("flip"))
     met = at.select("src", F.col("src").bitwiseXOR(F.col("flip")).alias("code"))
     first = met.withColumn("dst", F.min("src").over(Window.partitionBy("code")))
-    differing = F.bit_count(F.col("src").bitwiseXOR(F.col("dst")))
-    return first.where((F.col("src") != F.col("dst")) & (differing <= max_distance)).select("src", "dst")
+    return first.where((F.col("src") != F.col("dst")) & (_distance("src", "dst") <= max_distance)).select("src", "dst")
 
 
 def near_duplicates(

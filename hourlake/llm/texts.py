@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -95,6 +96,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> U64(32))
 
 
+#: Longer runs can be made to collide in a polynomial modulo a power of two, so they get a stronger hash.
+_LONG = 256
+
+
 def run_hashes(data: np.ndarray, size: np.ndarray, which: int = 0) -> np.ndarray:
     """A 64-bit hash of each of the byte runs, none empty, that follow each other in ``data``."""
     if not len(size):
@@ -103,7 +108,10 @@ def run_hashes(data: np.ndarray, size: np.ndarray, which: int = 0) -> np.ndarray
     letters = mix(np.arange(1, 257, dtype=U64) * U64(_BASES[1 - which]))[data]
     powers = np.cumprod(np.full(size.max(), U64(_BASES[which])))
     letters *= powers[np.arange(len(letters)) - np.repeat(begin, size)]
-    return mix(np.add.reduceat(letters, begin))
+    hashes = mix(np.add.reduceat(letters, begin))
+    for i in np.flatnonzero(size > _LONG).tolist():
+        hashes[i] = xxhash.xxh64_intdigest(data[begin[i] : begin[i] + size[i]].tobytes(), which)
+    return hashes
 
 
 def word_hashes(w: Words, which: int = 0) -> np.ndarray:

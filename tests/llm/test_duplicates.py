@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 
+import xxhash
 from pyspark.sql import functions as F
 
 from hourlake.llm import simhash, substrings
@@ -65,3 +67,56 @@ def test_simhash_groups_match_all_pairs(spark):
     assert [got[i]["component_id"] for i in range(len(texts))] == group
     assert len(set(group)) > 3
     assert simhash.near_duplicates(docs.where(F.lit(False))).collect() == []
+
+
+def plain_fingerprint(text: str | None, shingle: int = 3) -> int:
+    """Bit by bit, from the shingles' hashes."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    runs = [" ".join(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in runs]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_match_a_plain_count_of_bits():
+    for text in (None, "", " \n", "One", "one TWO", "a b c a b c a b c", "É é\u00a0x Y\tz", " ".join(map(str, range(3000)))):
+        assert simhash.fingerprint(text) == plain_fingerprint(text)
+
+
+def test_segments_and_crowded_values_never_change_the_groups(spark):
+    rng = random.Random(7)
+    codes = {rng.getrandbits(64) for _ in range(40)}
+    for _ in range(400):  # grow clusters of codes a few bits apart, some across all segments
+        code = rng.choice(sorted(codes))
+        for _ in range(rng.randrange(1, 5)):
+            code ^= 1 << rng.randrange(64)
+        codes.add(code)
+    signed = sorted(c - 2**64 if c >> 63 else c for c in codes)
+    df = spark.createDataFrame([(c,) for c in signed], "fingerprint long").repartition(3)
+
+    def groups(pairs) -> dict:
+        root = {c: c for c in signed}
+
+        def top(c: int) -> int:
+            while root[c] != c:
+                c = root[c]
+            return c
+
+        for a, b in pairs:
+            a, b = top(a), top(b)
+            root[max(a, b)] = min(a, b)
+        return {c: top(c) for c in signed}
+
+    for distance in (2, 4):
+        expected = groups((a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= distance)
+        for segments, crowded in ((2, 200), (4, 200), (3, 5), (2, 1)):
+            found = simhash.links(df, distance, segments, crowded).collect()
+            assert all(((a ^ b) % 2**64).bit_count() <= distance for a, b in found)
+            assert groups(found) == expected, (distance, segments, crowded)
+
+
+def test_long_words_that_collide_in_polynomials_are_told_apart(spark):
+    bits = [bin(i).count("1") % 2 for i in range(1024)]
+    one, other = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    rest = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"{one} {rest}"), (2, f"{other} {rest}"), (3, f"{one} {rest}")], "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in substrings.without_repeats(docs).collect()} == {1: 0, 2: 0, 3: 13}

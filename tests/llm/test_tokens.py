@@ -45,6 +45,18 @@ def test_bpe_round_trip(spark, docs):
     assert bpe.encode(docs.limit(0), path).collect() == []
 
 
+def test_every_character_splits_as_in_the_library():
+    newer = bpe.newer_characters()
+    split = bpe.splitter(bpe.SPLIT, newer)
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks={bytes([i]): i for i in range(256)} | {b"a" + bytes([i]): 256 + i for i in range(256)}, special_tokens={})
+    alone = tiktoken.Encoding("own", pat_str="(?s:.+)", mergeable_ranks=library._mergeable_ranks, special_tokens={})
+    every = [chr(i) for i in (*range(0xD800), *range(0xE000, 0x110000))]
+    for at in range(0, len(every), 4096):  # a token joins "a" and what follows, unless a split parts them
+        text = "".join(f"{c}a{c} 1{c}" for c in every[at : at + 4096])
+        assert "".join(split(text)) == text
+        assert [i for t in split(text) for i in alone.encode_ordinary(t)] == library.encode_ordinary(text)
+
+
 def test_packing_places_every_token_once(spark, docs):
     path = tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
