@@ -87,22 +87,39 @@ class Field(NamedTuple):
     moves: np.ndarray
 
 
-def fit(sequences: list[tuple[np.ndarray, int]], steps: int = 150, rate: float = 0.1, decay: float = 0.01) -> Field:
-    """Maximise the penalised likelihood of marked line sequences, all lines of a sequence having one mark."""
+def mixed(sequences: list[tuple[np.ndarray, int]], seed: int = 7) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The sequences with a mark for each line, and as many again in which the mark changes.
+
+    Labels say whether a text is good as a whole, so a model that only saw whole texts would never leave a mark. Each sequence of content
+    therefore comes a second time with one to four lines of boilerplate somewhere in it.
+    """
+    rng = np.random.default_rng(seed)
+    whole = [(x, np.full(len(x), mark)) for x, mark in sequences if len(x)]
+    junk = [x for x, mark in sequences if len(x) and not mark]
+    changing = []
+    for lines, marks in whole:
+        if junk and marks[0]:
+            other = junk[rng.integers(len(junk))]
+            begin, size, at = rng.integers(len(other)), rng.integers(1, 5), rng.integers(len(lines) + 1)
+            some = other[begin : begin + size]
+            changing.append((np.insert(lines, at, some, axis=0), np.insert(marks, at, np.zeros(len(some), int))))
+    return whole + changing
+
+
+def fit(sequences: list[tuple[np.ndarray, np.ndarray]], steps: int = 150, rate: float = 0.1, decay: float = 0.01) -> Field:
+    """Maximise the penalised likelihood of sequences of lines, each with its mark."""
     size = max((len(x) for x, _ in sequences), default=0)
     if not size:
         return Field(np.zeros(len(FEATURES)), np.zeros((2, 2)))
     data = np.zeros((len(sequences), size, len(FEATURES)))
-    real = np.zeros((len(sequences), size))
-    for i, (x, _) in enumerate(sequences):
-        data[i, : len(x)], real[i, : len(x)] = x, 1
-    marks = np.array([m for _, m in sequences])
+    real, marks = np.zeros((len(sequences), size)), np.zeros((len(sequences), size), int)
+    for i, (x, own) in enumerate(sequences):
+        data[i, : len(x)], real[i, : len(x)], marks[i, : len(x)] = x, 1, own
     total = real.sum()
     theta = np.zeros(len(FEATURES) + 4)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
-    pairs = real[:, 1:].sum(axis=1)
-    seen_moves = np.array([[pairs[marks == 0].sum(), 0], [0, pairs[marks == 1].sum()]])
-    seen = np.einsum("nlf,nl->f", data, real * marks[:, None])
+    seen_moves = np.bincount((2 * marks[:, :-1] + marks[:, 1:]).ravel(), real[:, 1:].ravel(), 4).reshape(2, 2)
+    seen = np.einsum("nlf,nl->f", data, real * marks)
     for step in range(1, steps + 1):
         weights, moves = theta[:-4], theta[-4:].reshape(2, 2)
         emit = np.stack([np.zeros((len(data), size)), data @ weights], axis=2)
@@ -165,7 +182,7 @@ def train(
     described = texts.select("id", "label", "text").mapInArrow(describe, "id string, label int, parts array<binary>")
     sequences = described.select("id", "label", F.posexplode("parts").alias("part", "lines"))
     found = sequences.orderBy(F.xxhash64("id", "part", F.lit(seed)), "id", "part", "label", "lines").limit(max_sequences).collect()
-    return fit([(np.frombuffer(r["lines"], bool).reshape(-1, len(FEATURES)), r["label"]) for r in sorted(found)])
+    return fit(mixed([(np.frombuffer(r["lines"], bool).reshape(-1, len(FEATURES)), r["label"]) for r in sorted(found)]))
 
 
 def judge(docs: DataFrame, field: Field, least_content: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

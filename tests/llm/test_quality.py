@@ -63,3 +63,15 @@ def test_viterbi_finds_the_best_of_all_sequences():
 
         best = max(([i >> k & 1 for k in range(n)] for i in range(2**n)), key=value)
         assert line_labels.viterbi(scores.tolist(), moves.tolist()) == best
+
+
+def test_a_junk_line_inside_an_article_is_marked(spark, test_data_dir):
+    folder = f"{test_data_dir}/sf0.01"
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    field = line_labels.train(docs, labels.withColumnRenamed("quality", "label"))
+    prose = [f"The {x} of the house was open, and the people in it went on with what they did." for x in ("door", "gate", "roof", "yard", "hall", "shed")]
+    junk = "BUY!!! $$$ NOW### &&& CLICK*** HERE%%% !!!"  # made up for the test
+    texts = ["\n".join(prose), "\n".join([*prose[:3], junk, *prose[3:]]), "\n".join([junk] * 3 + prose)]
+    rows = line_labels.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), field).orderBy("doc_id").collect()
+    words = len(texts[0].split())
+    assert [r["content_words"] for r in rows] == [words] * 3
