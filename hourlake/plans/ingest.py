@@ -138,7 +138,7 @@ def backfill(spark: SparkSession, lake: Lake, lines: DataFrame, start: str, end:
 
 
 def replace_hours_and_refresh(spark: SparkSession, lake: Lake, lines: DataFrame, land: bool = True, hours: list[str] | None = None) -> list:
-    """Replace every hour of ``lines`` in the fact table, then rebuild the event type summary of the affected dates.
+    """Replace every hour of ``lines`` in the fact table, then rebuild the three summaries of the affected dates.
 
     Affected dates are the event dates of the rows removed and of the rows
     added; each is recomputed whole from the new fact table, so keys that lost
@@ -155,17 +155,22 @@ def replace_hours_and_refresh(spark: SparkSession, lake: Lake, lines: DataFrame,
     new = {r[0] for r in after.select(F.to_date("event_created_at")).distinct().collect()}
     loaded = set(result.loaded)
     affected = sorted({d for h, d in old if h in loaded} | new)
-    rebuild_summary_dates(spark, lake, "event_type", affected)
+    for name in SUMMARIES:
+        rebuild_summary_dates(spark, lake, name, affected)
     return affected
 
 
 def rebuild_summary_dates(spark: SparkSession, lake: Lake, name: str, dates: list) -> None:
-    """Overwrite whole dates of a summary with counts from the lake's fact table (stale keys dropped)."""
+    """Overwrite whole dates of a summary with counts from the lake's fact table (stale keys dropped).
+
+    Events without a type are counted under NULL; unknown repositories and accounts have no row.
+    """
     if not dates:
         return
     # The folder of each event date holds exactly that date's rows, so only these folders are read.
     facts = lake.read_facts(spark).where(F.col("event_date").isin(dates))
-    fresh = checkpointed(daily_counts(facts, SUMMARIES[name]))
+    counts = daily_counts(facts, SUMMARIES[name])
+    fresh = checkpointed(counts if name == "event_type" else counts.dropna(subset=list(SUMMARIES[name].key)))
     lake.write_summary_dates(spark, name, fresh, dates)
 
 

@@ -21,7 +21,7 @@ from hourlake.plans.lake_jobs import new_lake
 from hourlake.plans.summary_jobs import all_summaries
 from hourlake.schemas import FACT_COLUMNS, SUMMARIES
 from hourlake.session import checkpointed
-from hourlake.sources.lake import SUMMARY_TABLES, Lake
+from hourlake.sources.lake import SUMMARY_TABLES, Lake, path_exists
 from hourlake.sources.raw import land_responses, latest_valid_responses, read_raw_lines
 from hourlake.sources.tables import event_facts, read_table
 
@@ -82,24 +82,27 @@ def repair_doubled_loads(spark: SparkSession, lake: Lake) -> list[str]:
     Of a row that occurs m times in an hour loaded k times, m / k copies stay, rounded up, so events that the
     archive itself repeats are kept. Only those hours are read and rewritten. Each is logged as a replacement, so a
     second repair finds nothing to do. The summaries of every date that lost rows are counted again.
+
+    The rows to keep are stored in the lake before anything is replaced. A repair that was cut off goes on from them, as the rows that it had
+    rewritten already must not be divided again.
     """
-    started = dt.datetime.now(dt.timezone.utc)
-    copies = load_copies(lake.read_load_log(spark)).where("copies > 1")
-    hours = sorted(r["source_hour"] for r in copies.select("source_hour").collect())
-    if not hours:
-        return []
-    doubled = lake.read_facts(spark).where(F.col("source_hour").isin(hours))
-    counted = doubled.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("found")).join(F.broadcast(copies), "source_hour")
-    # Materialised first: the rows come from the partitions that are replaced.
-    kept = checkpointed(counted.withColumn("kept", F.expr("(found + copies - 1) div copies")))
-    rows = kept.select(*FACT_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("kept").cast("int")))).select(*FACT_COLUMNS)
+    started, planned = dt.datetime.now(dt.timezone.utc), f"{lake.root}/planned_repair"
+    if not path_exists(spark, f"{planned}/_SUCCESS") or spark.read.parquet(planned).isEmpty():
+        copies = load_copies(lake.read_load_log(spark)).where("copies > 1")
+        hours = [r["source_hour"] for r in copies.select("source_hour").collect()]
+        doubled = lake.read_facts(spark).where(F.col("source_hour").isin(hours))
+        counted = doubled.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("found")).join(F.broadcast(copies), "source_hour")
+        counted.withColumn("kept", F.expr("(found + copies - 1) div copies")).write.mode("overwrite").parquet(planned)
+    kept = spark.read.parquet(planned)
     hours = sorted(r[0] for r in kept.select("source_hour").distinct().collect())
     if not hours:
         return []
+    rows = kept.select(*FACT_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("kept").cast("int")))).select(*FACT_COLUMNS)
     _, written = lake.replace_fact_hours(spark, rows, hours)
-    lake.append_load_log(spark, hours, ingest.REPLACE, "loaded", started, written)  # at once: a second pass must not divide again
+    lake.append_load_log(spark, hours, ingest.REPLACE, "loaded", started, written)
     lost = [r[0] for r in kept.where("kept < found and event_date is not null").select("event_date").distinct().collect()]
     summarise_dates(spark, lake, lost, whole_dates_only=False)
+    spark.createDataFrame([], kept.schema).write.mode("overwrite").parquet(planned)
     return hours
 
 

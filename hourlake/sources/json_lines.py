@@ -26,15 +26,19 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.functions.paths import source_hour_of_path
 
 # The line is parsed as the first element of an array whose second one is a mark. Only a line
-# that is one complete value leaves the array with exactly these two elements.
+# that is one complete value leaves the array with exactly these two elements. The mark's name is drawn anew in each
+# process, so no line can hold it.
 _FIELDS = ("id", "type", "created_at", "public", "actor", "repo")
-_END = ',{"~end":true}]'
+_MARK = f"~{uuid.uuid4().hex}"
+_END = f',{{"{_MARK}":true}}]'
 # Strict JSON: no single quotes and no NaN or Infinity literals.
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -80,8 +84,9 @@ def _id_source(owner: str) -> Column:
 
 
 def _id_kind(v: str, owner: str) -> Column:
-    """Kind of an id; one of more than 38 digits is stored as a rounded number, so the line itself decides."""
-    return F.when(_is_double(v) & _id_source(owner).rlike(r"^-?\d+$"), "integer").otherwise(json_kind(F.col(v)))
+    """Kind of an id. From 19 digits on, what is stored no longer tells whether a fraction was written, so the line itself decides."""
+    large = _is_double(v) | F.schema_of_variant(v).rlike(r"^DECIMAL\((19|[23]\d),0\)$")
+    return F.when(large, F.when(_id_source(owner).rlike(r"^-?\d+$"), "integer").otherwise("number")).otherwise(json_kind(F.col(v)))
 
 
 def accept_repeated_names(spark: SparkSession) -> None:
@@ -130,10 +135,10 @@ def parse_lines(lines: DataFrame, payload: bool = False) -> DataFrame:
     accept_repeated_names(lines.sparkSession)
     whole = F.concat(F.lit("["), F.col("line"), F.lit(_END))
     fields = (*_FIELDS, "payload") if payload else _FIELDS
-    schema = f"array<struct<{', '.join(f'{c} variant' for c in fields)}, `~end` boolean>>"
+    schema = f"array<struct<{', '.join(f'{c} variant' for c in fields)}, `{_MARK}` boolean>>"
     parsed = lines.select("*", F.explode(F.array(F.from_json(whole, schema, _PARSE_OPTIONS))).alias("_values"))
     event = F.get("_values", F.lit(0))
-    complete = (F.size("_values") == 2) & event.isNotNull() & F.get("_values", F.lit(1))["~end"]
+    complete = (F.size("_values") == 2) & event.isNotNull() & F.get("_values", F.lit(1))[_MARK]
     parsed = parsed.select(
         *lines.columns,
         F.coalesce(complete, F.lit(False)).alias("_complete"),

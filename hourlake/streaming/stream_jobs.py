@@ -6,8 +6,8 @@ from it resumes with the others, so nothing is lost, whatever the files' times,
 and an hour that lands again is loaded again.
 
 * ``fact_load_stream`` loads each micro-batch's hours into the fact table in
-  ``foreachBatch``, replacing those hours, and can rebuild the event type
-  summary of every date the batch touched. A replayed batch replaces the same
+  ``foreachBatch``, replacing those hours, and can rebuild the three
+  summaries of every date the batch touched. A replayed batch replaces the same
   hours again, so the sink is idempotent.
 * ``window_count_stream`` keeps per-hour tumbling-window counts by event
   type in the state store, with no watermark (late events are never

@@ -7,6 +7,8 @@ import gzip
 import json
 import zlib
 
+import pytest
+
 from hourlake.plans import maintenance as M
 from hourlake.plans.parsing import PARSED_LINES_SQL, REFUSED_HOURS_SQL
 from hourlake.plans.summary_jobs import all_summaries
@@ -92,7 +94,8 @@ def test_only_the_latest_complete_archive_counts(spark, workdir):
         assert f.read() == sound
 
 
-def test_repair_runs_once_and_recounts(spark, workdir):
+@pytest.mark.parametrize("stops_at", [None, "append_load_log", "summarise_dates"])
+def test_repair_runs_once_and_recounts(spark, workdir, monkeypatch, stops_at):
     """Rows made up for this test: one event appended twice, one that its archive repeats, one of another hour."""
     columns = "event_id string, event_type string, event_created_at timestamp_ntz, is_public boolean, user_id string, user_login string, "
     columns += "user_display_login string, repo_id string, repo_name string, repo_url string, event_date date, source_hour string"
@@ -111,12 +114,28 @@ def test_repair_runs_once_and_recounts(spark, workdir):
     )
     lake = Lake(workdir)
     lake.import_history(spark, facts=facts, load_log=loads)
+    if stops_at:  # the job dies after the rows were replaced, before or after this was logged
+        with monkeypatch.context() as m:
+            if stops_at == "append_load_log":
+                m.setattr(Lake, "append_load_log", _stop_when_loaded(Lake.append_load_log))
+            else:
+                m.setattr(M, "summarise_dates", _stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                M.repair_doubled_loads(spark, lake)
     assert M.repair_doubled_loads(spark, lake) == ["2024-01-01-00"]
     assert M.repair_doubled_loads(spark, lake) == []
     assert sorted(r[0] for r in lake.read_facts(spark).select("event_id").collect()) == ["1", "2", "2", "3", "3"]
     assert [r["total_events"] for r in lake.read_summary(spark, "user").collect()] == [5]
 
 
+def _stop(*args, **kwargs):
+    raise RuntimeError("stopped")
+
+
+def _stop_when_loaded(append):
+    return lambda lake, spark, hours, mode, status, *rest: (_stop if status == "loaded" else append)(lake, spark, hours, mode, status, *rest)
+
+
 def test_published_tables_follow_later_loads(spark, workdir, small_dir):
     from hourlake.sources.tables import event_facts
 

@@ -146,8 +146,11 @@ def test_only_one_complete_object_is_an_event_and_values_keep_their_source_form(
         '{"id":"1"} junk}': ("rejected", []),
         '{"id":"1"},{"id":"2"}': ("rejected", []),
         '{"id":"1"}]': ("rejected", []),
+        '{"id":"2"},{"~end":true}] junk': ("rejected", []),
         "null": ("rejected", []),
         "{}": ("ok", []),
+        '{"actor":{"id":12345678901234567890}}': ("ok", []),
+        '{"actor":{"id":12345678901234567890.0}}': ("flagged", ["actor.id"]),
         '{"created_at":"12:30:00"}': ("flagged", ["created_at"]),
         '{"actor":{"id":12.0}}': ("flagged", ["actor.id"]),
         '{"actor":{"id":%s}}' % big: ("ok", []),

@@ -9,11 +9,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from hourlake.functions.paths import source_hour_of_path
+from hourlake.operators.summaries import daily_counts
 from hourlake.plans import ingest
-from hourlake.schemas import LINE_SCHEMA
+from hourlake.schemas import LINE_SCHEMA, SUMMARIES
 from hourlake.sources.lake import Lake
 from hourlake.sources.manifest import hour_manifest
 from hourlake.sources.raw import fetch_archives, land_lines, read_raw_lines
+from hourlake.sources.tables import archive_lines, event_facts
 from hourlake.streaming import stream_jobs as S
 
 
@@ -145,3 +148,18 @@ def test_stream_loads_old_files_and_hours_that_land_again(spark, workdir):
 def test_unknown_file_systems_are_refused(spark):
     with pytest.raises(Exception):
         land_lines(_lines(spark), "nosuchstore://bucket/lake")
+
+
+def test_a_stream_keeps_all_three_summaries_like_a_batch_recount(spark, small_dir, workdir):
+    lake = Lake(f"{workdir}/lake")
+    lake.import_history(spark, facts=event_facts(spark, small_dir))
+    lines = archive_lines(spark, small_dir)
+    for hours in (["2026-10-31-10", "2026-10-31-11"], ["2026-10-31-09"]):
+        land_lines(lines.where(source_hour_of_path(F.col("file_path")).isin(hours)), lake.root).collect()
+        S.fact_load_stream(spark, lake, f"{workdir}/checkpoint", refresh=True)
+    for name, summary in SUMMARIES.items():
+        stored = lake.read_summary(spark, name)
+        dates = [r[0] for r in stored.select("aggregation_date").distinct().collect()]
+        recount = daily_counts(lake.read_facts(spark).where(F.col("event_date").isin(dates)), summary)
+        expected = recount if name == "event_type" else recount.dropna(subset=list(summary.key))
+        assert dates and sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
