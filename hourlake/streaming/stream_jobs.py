@@ -226,14 +226,14 @@ def dedup_result(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 
-def _arrivals(spark: SparkSession, lines: DataFrame) -> list[list[str]]:
+def arrival_waves(lines: DataFrame) -> list[list[str]]:
     """Two waves of arriving hours, later hours first, so files arrive out of order across a restart."""
     hours = ingest.hours_of(lines)
     half = len(hours) // 2
     return [hours[half:], hours[:half]]
 
 
-def _land_wave(lake: Lake, lines: DataFrame, hours: list[str]) -> None:
+def land_wave(lake: Lake, lines: DataFrame, hours: list[str]) -> None:
     land_lines(ingest.only_hours(lines, hours), lake.root).collect()
 
 
@@ -243,8 +243,8 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.import_history(spark, facts=event_facts(spark, data_dir), load_log=read_table(spark, data_dir, "load_log"))
     lines = archive_lines(spark, data_dir)
     checkpoint = scratch_dir(spark, "stream-facts-checkpoint")
-    for wave in _arrivals(spark, lines):
-        _land_wave(lake, lines, wave)
+    for wave in arrival_waves(lines):
+        land_wave(lake, lines, wave)
         fact_load_stream(spark, lake, checkpoint)
     return lake.read_facts(spark)
 
@@ -260,8 +260,8 @@ def stream_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lines = archive_lines(spark, data_dir)
     checkpoint = scratch_dir(spark, "stream-refresh-checkpoint")
-    for wave in _arrivals(spark, lines):
-        _land_wave(lake, lines, wave)
+    for wave in arrival_waves(lines):
+        land_wave(lake, lines, wave)
         fact_load_stream(spark, lake, checkpoint, refresh=True)
     return lake.read_summary(spark, "event_type")
 
@@ -272,8 +272,8 @@ def stream_hourly_window_counts(spark: SparkSession, data_dir: str) -> DataFrame
     lines = archive_lines(spark, data_dir)
     checkpoint = scratch_dir(spark, "stream-windows-checkpoint")
     result = f"{lake.root}/hourly_window_counts"
-    for wave in _arrivals(spark, lines):
-        _land_wave(lake, lines, wave)
+    for wave in arrival_waves(lines):
+        land_wave(lake, lines, wave)
         window_count_stream(spark, lake.root, result, checkpoint)
     return spark.read.parquet(result).select("window_start", "window_end", "event_type", "n_events", "n_public")
 
@@ -284,8 +284,8 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = archive_lines(spark, data_dir)
     checkpoint = scratch_dir(spark, "stream-dedup-checkpoint")
     out = f"{lake.root}/dedup"
-    for wave in _arrivals(spark, lines):
-        _land_wave(lake, lines, wave)
+    for wave in arrival_waves(lines):
+        land_wave(lake, lines, wave)
         dedup_stream(spark, lake.root, out, checkpoint)
     return dedup_result(spark, out)
 
