@@ -97,7 +97,8 @@ def links(codes: DataFrame, max_distance: int = 2, segments: int = 2, crowded: i
     wanted = tables.select("fingerprint", "segment", F.explode(masks).alias("flip"), "value").withColumn("value", F.col("value").bitwiseXOR(F.col("flip")))
     asked = wanted.join(full, ["segment", "value"], "left")
     held = tables.join(full, ["segment", "value"], "left_anti").withColumnRenamed("fingerprint", "dst")
-    met = asked.where("full is null").withColumnRenamed("fingerprint", "src").join(held, ["segment", "value"])
+    # Spark takes an exploded table for as small as its source, so without the hint it would gather this one on the driver to broadcast it.
+    met = asked.where("full is null").withColumnRenamed("fingerprint", "src").join(held.hint("merge"), ["segment", "value"])
     near = met.where((F.col("src") < F.col("dst")) & (_distance("src", "dst") <= max_distance)).select("src", "dst")
     return near.union(_whole_code_links(asked.where("full").select("fingerprint").distinct(), max_distance))
 
@@ -124,8 +125,9 @@ def near_duplicates(
     marked = spark.read.parquet(path)
     first = marked.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
     groups = connected_components(links(first.select("fingerprint"), max_distance))
-    linked = groups.join(first, groups["node"] == first["fingerprint"])
+    # These tables grow with the documents; merge joins keep them off the driver.
+    linked = groups.join(first.hint("merge"), groups["node"] == first["fingerprint"])
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    named = linked.join(smallest, "component").select("fingerprint", "group_id")
-    owner = first.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
-    return marked.join(owner, "fingerprint").select(id_col, "fingerprint", "component_id")
+    named = linked.join(smallest.hint("merge"), "component").select("fingerprint", "group_id")
+    owner = first.join(named.hint("merge"), "fingerprint", "left").select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
+    return marked.join(owner.hint("merge"), "fingerprint").select(id_col, "fingerprint", "component_id")

@@ -120,3 +120,8 @@ def test_long_words_that_collide_in_polynomials_are_told_apart(spark):
     rest = " ".join(f"w{i}" for i in range(12))
     docs = spark.createDataFrame([(1, f"{one} {rest}"), (2, f"{other} {rest}"), (3, f"{one} {rest}")], "doc_id long, text string")
     assert {r["doc_id"]: r["n_removed"] for r in substrings.without_repeats(docs).collect()} == {1: 0, 2: 0, 3: 13}
+
+
+def test_looked_up_values_are_not_gathered_on_the_driver(spark):
+    codes = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    assert "SortMergeJoin [segment" in simhash.links(codes)._jdf.queryExecution().executedPlan().toString()
