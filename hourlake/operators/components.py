@@ -18,7 +18,8 @@ the links instead of an estimate that doubles with each join.
 
 Hub nodes are reduced by the partial ``min`` before each shuffle, and the join
 back to their links is split by adaptive skew handling. No neighbourhood is
-ever collected.
+ever collected. The joins are merge joins, as a broadcast would gather all nodes
+on the driver in every round.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ def _round(links: DataFrame) -> DataFrame:
     """One large star and one small star over ``a > b`` links."""
     both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(links.select("b", "a"))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    large = both.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+    large = both.where(F.col("v") > F.col("u")).join(least.hint("merge"), "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
     centre = large.groupBy("a").agg(F.min("b").alias("m"))
-    moved = large.join(centre, "a").where(F.col("b") > F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = large.join(centre.hint("merge"), "a").where(F.col("b") > F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(centre.select("a", F.col("m").alias("b"))).distinct()
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourlake.functions import paths as P
-from hourlake.operators.components import connected_components
+from hourlake.operators.components import _round, connected_components
 from hourlake.operators.dedup import first_per_key
 from hourlake.operators.ranking import top_k
 from hourlake.schemas import LINE_SCHEMA
@@ -116,6 +116,11 @@ def test_infer_paths_match_a_walk_of_every_object(spark):
     assert got == _paths_brute_force(objs)
 
 
+def test_component_rounds_broadcast_no_nodes(spark):
+    links = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")
+    assert "Broadcast" not in _round(links)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_paths_of_an_hour(spark):
     hour = dt.datetime(2024, 1, 1, 9)
     m = hour_manifest(spark, hour, hour + dt.timedelta(hours=1), base_url="https://archive.invalid", root="/drawer").first()
