@@ -116,6 +116,14 @@ def test_infer_paths_match_a_walk_of_every_object(spark):
     assert got == _paths_brute_force(objs)
 
 
+def test_infer_paths_counts_repeated_lines_each_and_lists_any_depth(spark):
+    obj = {"id": "1", "a.b": 1, "a": {"b": [{"c": {"d": [1]}}, {"c": None}]}}
+    rows = [("raw/2024-01-01/00/events.json.gz", 1, json.dumps(obj))] * 2
+    for levels in (1, 8):
+        got = {r["path"]: (r["n_objects"], r["json_kinds"]) for r in infer_paths(spark.createDataFrame(rows, LINE_SCHEMA), levels).collect()}
+        assert got == _paths_brute_force([obj, obj])
+
+
 def test_component_rounds_broadcast_no_nodes(spark):
     links = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")
     assert "Broadcast" not in _round(links)._jdf.queryExecution().executedPlan().toString()
