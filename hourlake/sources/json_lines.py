@@ -57,25 +57,32 @@ def json_kind(v: Column) -> Column:
     ``integer`` is a number without fraction or exponent, ``number`` any other. Integers up to
     18 digits are stored as such, so a shorter decimal without scale was written with a fraction, as 12.0.
     """
-    s = F.schema_of_variant(v)
+    return kind_of_type(F.schema_of_variant(v))
+
+
+def kind_of_type(s: Column) -> Column:
+    """JSON kind of a value by its ``schema_of_variant`` text.
+
+    The text is read several times, so for many rows it should be a column of an earlier projection: then it is worked out once.
+    """
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(s == "VOID", "null")
-        .when(s == "STRING", "string")
+        F.when(s == "STRING", "string")
         .when(s == "BOOLEAN", "boolean")
-        .when(s.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | s.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
         .when(s.startswith("OBJECT"), "object")
         .when(s.startswith("ARRAY"), "array")
-        .otherwise("number")
+        .when(s == "VOID", "null")
+        .when(s.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | _is_large(s), "integer")
+        .when(s.isNotNull(), "number")
     )
 
 
-def member(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+def _is_large(s: Column) -> Column:
+    """Whether a type text is that of whole numbers of 19 digits and more."""
+    return s.startswith("DECIMAL") & s.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
 
 
-def _is_double(v: str) -> Column:
-    return F.schema_of_variant(v) == "DOUBLE"
+def member(v: Column, name: str) -> Column:
+    return F.variant_get(v, f"$.{name}", "variant")
 
 
 def _id_source(owner: str) -> Column:
@@ -83,10 +90,10 @@ def _id_source(owner: str) -> Column:
     return F.get_json_object("line", f"$.{owner}.id")
 
 
-def _id_kind(v: str, owner: str) -> Column:
+def _id_kind(s: Column, owner: str) -> Column:
     """Kind of an id. From 19 digits on, what is stored no longer tells whether a fraction was written, so the line itself decides."""
-    large = _is_double(v) | F.schema_of_variant(v).rlike(r"^DECIMAL\((19|[23]\d),0\)$")
-    return F.when(large, F.when(_id_source(owner).rlike(r"^-?\d+$"), "integer").otherwise("number")).otherwise(json_kind(F.col(v)))
+    large = (s == "DOUBLE") | _is_large(s)
+    return F.when(large, F.when(_id_source(owner).rlike(r"^-?\d+$"), "integer").otherwise("number")).otherwise(kind_of_type(s))
 
 
 def accept_repeated_names(spark: SparkSession) -> None:
@@ -121,20 +128,10 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines.repartitionByRange(n, "file_path", "line_no")
 
 
-def parse_lines(lines: DataFrame, payload: bool = False) -> DataFrame:
-    """Classify and parse archive lines.
-
-    Input columns: ``file_path``, ``line_no``, ``line`` (others are carried).
-    Adds ``source_hour``, ``status``, ``bad_fields`` (sorted dotted paths) and
-    the typed fields ``id``, ``type``, ``created_at`` (timestamp), ``public``,
-    ``actor`` and ``repo`` (structs) plus ``actor_id_text`` and
-    ``repo_id_text``, the integer ids as exact decimal text. Typed fields are
-    NULL unless the line is an object and the field has its expected kind.
-    With ``payload``, the event's payload follows as a VARIANT, whatever its kind.
-    """
+def _values(lines: DataFrame, fields: tuple[str, ...] = _FIELDS) -> DataFrame:
+    """The lines with the VARIANT value of each field, whether they are events, and the status of those that are not."""
     accept_repeated_names(lines.sparkSession)
     whole = F.concat(F.lit("["), F.col("line"), F.lit(_END))
-    fields = (*_FIELDS, "payload") if payload else _FIELDS
     schema = f"array<struct<{', '.join(f'{c} variant' for c in fields)}, `{_MARK}` boolean>>"
     parsed = lines.select("*", F.explode(F.array(F.from_json(whole, schema, _PARSE_OPTIONS))).alias("_values"))
     event = F.get("_values", F.lit(0))
@@ -147,37 +144,41 @@ def parse_lines(lines: DataFrame, payload: bool = False) -> DataFrame:
     # Trimming touches only the white space at both ends, so this stays cheap even for long lines.
     blank = F.btrim(F.col("line"), F.lit(_WHITE_SPACE)) == ""
     is_object = ~blank & F.col("_complete")
+    return parsed.select("*", F.when(blank, SKIPPED).when(~is_object, REJECTED).alias("_pre_status"), is_object.alias("_is_event"))
+
 
-    kinds = parsed.select(
+def parse_lines(lines: DataFrame, payload: bool = False) -> DataFrame:
+    """Classify and parse archive lines.
+
+    Input columns: ``file_path``, ``line_no``, ``line`` (others are carried).
+    Adds ``source_hour``, ``status``, ``bad_fields`` (sorted dotted paths) and
+    the typed fields ``id``, ``type``, ``created_at`` (timestamp), ``public``,
+    ``actor`` and ``repo`` (structs) plus ``actor_id_text`` and
+    ``repo_id_text``, the integer ids as exact decimal text. Typed fields are
+    NULL unless the line is an object and the field has its expected kind.
+    With ``payload``, the event's payload follows as a VARIANT, whatever its kind.
+    """
+    fields = (*_FIELDS, "payload") if payload else _FIELDS
+    members = {
+        "_actor_id": ("_actor", "id"),
+        "_actor_login": ("_actor", "login"),
+        "_actor_display": ("_actor", "display_login"),
+        "_repo_id": ("_repo", "id"),
+        "_repo_name": ("_repo", "name"),
+        "_repo_url": ("_repo", "url"),
+    }
+    read = [*(f"_{c}" for c in _FIELDS), *members]
+    # A value that is no object has no members. Each value's type is worked out once, in a projection of its own.
+    values = _values(lines, fields).select("*", *(member(F.col(owner), name).alias(c) for c, (owner, name) in members.items()))
+    typed = values.select("*", *(F.schema_of_variant(c).alias(f"_s{c}") for c in read))
+    owners = {"_actor_id": "actor", "_repo_id": "repo"}
+    kinds = typed.select(
         "*",
-        F.when(blank, SKIPPED).when(~is_object, REJECTED).alias("_pre_status"),
-        is_object.alias("_is_event"),
-        json_kind(F.col("_id")).alias("_k_id"),
-        json_kind(F.col("_type")).alias("_k_type"),
-        json_kind(F.col("_created_at")).alias("_k_created_at"),
-        json_kind(F.col("_public")).alias("_k_public"),
-        json_kind(F.col("_actor")).alias("_k_actor"),
-        json_kind(F.col("_repo")).alias("_k_repo"),
+        *((_id_kind(F.col(f"_s{c}"), owners[c]) if c in owners else kind_of_type(F.col(f"_s{c}"))).alias(f"_k{c}") for c in read),
+        F.when(F.col("_s_created_at") == "STRING", F.variant_get("_created_at", "$", "string")).alias("_created_text"),
     )
     nested = kinds.select(
         "*",
-        F.when(F.col("_k_actor") == "object", member(F.col("_actor"), "id")).alias("_actor_id"),
-        F.when(F.col("_k_actor") == "object", member(F.col("_actor"), "login")).alias("_actor_login"),
-        F.when(F.col("_k_actor") == "object", member(F.col("_actor"), "display_login")).alias("_actor_display"),
-        F.when(F.col("_k_repo") == "object", member(F.col("_repo"), "id")).alias("_repo_id"),
-        F.when(F.col("_k_repo") == "object", member(F.col("_repo"), "name")).alias("_repo_name"),
-        F.when(F.col("_k_repo") == "object", member(F.col("_repo"), "url")).alias("_repo_url"),
-        F.when(F.col("_k_created_at") == "string", F.variant_get("_created_at", "$", "string")).alias(
-            "_created_text"
-        ),
-    ).select(
-        "*",
-        _id_kind("_actor_id", "actor").alias("_k_actor_id"),
-        json_kind(F.col("_actor_login")).alias("_k_actor_login"),
-        json_kind(F.col("_actor_display")).alias("_k_actor_display"),
-        _id_kind("_repo_id", "repo").alias("_k_repo_id"),
-        json_kind(F.col("_repo_name")).alias("_k_repo_name"),
-        json_kind(F.col("_repo_url")).alias("_k_repo_url"),
         # A time alone would be taken for today's, so a full date is required.
         F.when(F.col("_created_text").rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.expr("try_cast(_created_text AS timestamp)")).alias("_created_ts"),
     )
@@ -186,7 +187,7 @@ def parse_lines(lines: DataFrame, payload: bool = False) -> DataFrame:
         return F.when(F.col(k) == "string", F.variant_get(v, "$", "string"))
 
     def integer_text(v: str, k: str, owner: str) -> Column:
-        exact = F.when(_is_double(v), _id_source(owner)).otherwise(F.variant_get(v, "$", "string"))
+        exact = F.when(F.col(f"_s{v}") == "DOUBLE", _id_source(owner)).otherwise(F.variant_get(v, "$", "string"))
         return F.when(F.col(k) == "integer", exact)
 
     def integer(v: str, k: str) -> Column:

@@ -179,3 +179,19 @@ def test_lines_without_long_strings_are_told_apart_unparsed(spark):
 
     assert held("r" * 256) and held("é" * 256) and held('"r' * 128)
     assert not held("r" * 200)
+
+
+def _type_checks(spark, df) -> int:
+    """How often a plan works out the type of a value."""
+    spark.conf.set("spark.sql.debug.maxToStringFields", "2000")
+    try:
+        return df._jdf.queryExecution().optimizedPlan().toString().count("schemaOfVariant")
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+
+
+def test_the_type_of_each_value_is_worked_out_once(spark):
+    from hourlake.sources import json_lines
+
+    lines = spark.createDataFrame([("raw/2024-01-01/00/events.json.gz", 1, "{}")], "file_path string, line_no long, line string")
+    assert 0 < _type_checks(spark, json_lines.scan_events(lines)) <= 24
