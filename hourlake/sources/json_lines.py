@@ -282,5 +282,6 @@ def classify(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines that are not one JSON object, unchanged, with their hour."""
-    return parse_lines(lines).where(F.col("status") == REJECTED).select("file_path", "line_no", "source_hour", "line")
+    """Non-blank lines that are not one JSON object, unchanged, with their hour; the fields of the others are not looked at."""
+    outcome = _barrier(_values(lines).select("file_path", "line_no", "line", "_pre_status"))
+    return outcome.where(F.col("_pre_status") == REJECTED).select("file_path", "line_no", source_hour_of_path(F.col("file_path")).alias("source_hour"), "line")

@@ -191,7 +191,14 @@ def _type_checks(spark, df) -> int:
 
 
 def test_the_type_of_each_value_is_worked_out_once(spark):
-    from hourlake.sources import json_lines
-
     lines = spark.createDataFrame([("raw/2024-01-01/00/events.json.gz", 1, "{}")], "file_path string, line_no long, line string")
-    assert 0 < _type_checks(spark, json_lines.scan_events(lines)) <= 24
+    assert 0 < _type_checks(spark, J.scan_events(lines)) <= 24
+
+
+def test_rejected_lines_are_found_without_their_fields(spark):
+    texts = ['{"id": "1"}', '{"id": 1}', '{"id": "1"', "[1]", " ", "7", None, '{"id": "1"} x']
+    lines = spark.createDataFrame([("raw/2024-01-01/00/events.json.gz", i, x) for i, x in enumerate(texts)], "file_path string, line_no long, line string")
+    found = J.rejected_lines(lines)
+    assert _type_checks(spark, found) == 0
+    whole = J.parse_lines(lines).where("status = 'rejected'").select(found.columns)
+    assert sorted(found.collect()) == sorted(whole.collect()) and {2, 3, 5, 7} <= {r["line_no"] for r in found.collect()}
