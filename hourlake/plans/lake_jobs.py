@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,15 +51,15 @@ def write_clean_layer(spark: SparkSession, lake: Lake, lines: DataFrame, hours:
     return hours
 
 
-def write_rejects(spark: SparkSession, lake: Lake, lines: DataFrame, hours: list[str]) -> None:
+def write_rejects(spark: SparkSession, lake: Lake, parsed: DataFrame, hours: list[str]) -> None:
     """Replace each hour's quarantine folder with its lines that are not JSON objects, unchanged."""
-    rejects = J.rejected_lines(lines).select(*REJECT_SCHEMA.fieldNames())
+    rejects = parsed.where(F.col("status") == J.REJECTED).select(*REJECT_SCHEMA.fieldNames())
     lake.write_layer_by_hour(spark, rejects, lake.rejects, REJECT_SCHEMA, hours)
 
 
-def write_flags(spark: SparkSession, lake: Lake, lines: DataFrame, hours: list[str]) -> None:
+def write_flags(spark: SparkSession, lake: Lake, parsed: DataFrame, hours: list[str]) -> None:
     """Replace each hour's list of flagged lines (objects with wrong-typed fields)."""
-    flags = J.parse_lines(lines).where(F.col("status") == J.FLAGGED).select("file_path", "line_no", "bad_fields", "source_hour")
+    flags = parsed.where(F.col("status") == J.FLAGGED).select("file_path", "line_no", "bad_fields", "source_hour")
     schema = T._parse_datatype_string(FLAG_SCHEMA)
     lake.write_layer_by_hour(spark, flags, f"{lake.root}/flags", schema, hours)
 
@@ -96,9 +97,14 @@ def raw_to_clean_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         ingest.land_hours(spark, lake, lines, hours)
         raw = read_raw_lines(spark, lake.root, hours)
-        write_rejects(spark, lake, raw, hours)
-        write_flags(spark, lake, raw, hours)
-        write_clean_layer(spark, lake, raw, hours)
+        # Parsed once for the three layers; of the lines themselves, only the rejected ones are kept.
+        parsed = J.parse_lines(raw).withColumn("line", F.when(F.col("status") == J.REJECTED, F.col("line"))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_rejects(spark, lake, parsed, hours)
+            write_flags(spark, lake, parsed, hours)
+            lake.write_layer_by_hour(spark, flatten(parsed), lake.clean, CLEAN_LAYER_SCHEMA, hours)
+        finally:
+            parsed.unpersist()
     return lake.read_clean(spark)
 
 

@@ -211,3 +211,16 @@ def test_clustered_layout_sorts_rows_splits_large_hours_and_keeps_filters_small(
         n_rows += len(rows)
         assert f.stat().st_size < 200 * len(rows) + 20_000
     assert n_rows == 43_000
+
+
+def test_layers_of_an_archive_share_one_parse(spark, workdir, monkeypatch):
+    from hourlake.plans import lake_jobs
+    from hourlake.sources import json_lines
+
+    key = "raw/2024-01-01/00/events.json.gz"
+    lines = [(key, 1, '{"id": "1"}'), (key, 2, "{"), (key, 3, '{"id": 2}')]
+    spark.createDataFrame(lines, "file_path string, line_no long, line string").write.parquet(f"{workdir}/archive_lines.parquet")
+    parse, calls = json_lines.parse_lines, []
+    monkeypatch.setattr(json_lines, "parse_lines", lambda *a, **k: calls.append(a) or parse(*a, **k))
+    assert sorted(r["event_id"] or "" for r in lake_jobs.raw_to_clean_hourly(spark, workdir).collect()) == ["", "1"]
+    assert len(calls) == 2  # one for each of the two runs
