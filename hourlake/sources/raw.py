@@ -59,6 +59,7 @@ DOWNLOAD_TIMEOUT_SECONDS = 60
 # zlib's default level: standard gzip at a fraction of level 9's CPU cost.
 GZIP_LEVEL = 6
 CHUNK_BYTES = 1 << 20
+LANDED_AT_ONCE = 1000
 
 
 def _check_gzip(source: BinaryIO) -> int:
@@ -131,7 +132,7 @@ def land_lines(lines: DataFrame, root: str, n_files_per_task: int | None = None)
     file_system(root)  # an unknown scheme fails here, not in a task
     n = lines.sparkSession.sparkContext.defaultParallelism if n_files_per_task is None else n_files_per_task
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = file_system(root)
         out: list[tuple] = []
         current, fh, n_written = None, None, 0
@@ -144,23 +145,31 @@ def land_lines(lines: DataFrame, root: str, n_files_per_task: int | None = None)
                     status, _ = _publish(files, base, staged, current)
                     out.append((current, f"{base}/{current}", n_written, os.path.getsize(staged), status))
 
-            for pdf in batches:
-                for path, group in pdf.groupby("file_path", sort=False):
-                    if path != current:
-                        close()
-                        current, fh, n_written = path, gzip.open(staged, "wb", compresslevel=GZIP_LEVEL), 0
-                    data = "\n".join(group["line"].tolist()) + "\n"
-                    fh.write(data.encode("utf-8"))
-                    n_written += len(group)
+            for batch in batches:
+                # Few lines are Python objects at a time.
+                for at in range(0, batch.num_rows, LANDED_AT_ONCE):
+                    part = batch.slice(at, LANDED_AT_ONCE)
+                    rows = zip(part["file_path"].to_pylist(), part["line"].to_pylist())
+                    for path, group in itertools.groupby(rows, key=lambda row: row[0]):
+                        if path is None:
+                            continue
+                        if path != current:
+                            close()
+                            current, fh, n_written = path, gzip.open(staged, "wb", compresslevel=GZIP_LEVEL), 0
+                        texts = [line for _, line in group]
+                        fh.write(("\n".join(texts) + "\n").encode("utf-8"))
+                        n_written += len(texts)
             close()
-        yield pd.DataFrame(out, columns=["file_path", "raw_key", "n_lines", "n_bytes", "status"])
+        columns = zip(*out) if out else [[]] * 5
+        kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string()]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["file_path", "raw_key", "n_lines", "n_bytes", "status"])
 
     relative = F.regexp_extract(F.col("file_path"), RAW_RELATIVE, 1)
     return (
         lines.select(relative.alias("file_path"), "line_no", "line")
         .repartition(n, "file_path")
         .sortWithinPartitions("file_path", "line_no")
-        .mapInPandas(write, LAND_SCHEMA)
+        .mapInArrow(write, LAND_SCHEMA)
     )
 
 

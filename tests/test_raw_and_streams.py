@@ -163,3 +163,14 @@ def test_a_stream_keeps_all_three_summaries_like_a_batch_recount(spark, small_di
         recount = daily_counts(lake.read_facts(spark).where(F.col("event_date").isin(dates)), summary)
         expected = recount if name == "event_type" else recount.dropna(subset=list(summary.key))
         assert dates and sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_long_archives_land_in_slices(spark, workdir):
+    from hourlake.sources import raw
+
+    keys = [f"raw/2024-01-01/0{h}/events.json.gz" for h in range(3)]
+    rows = [(k, i, f"{k} {i}") for h, k in enumerate(keys) for i in range(1, 1502 + h)]
+    landing = raw.land_lines(spark.createDataFrame(rows, "file_path string, line_no long, line string"), workdir, 1)
+    assert "MapInArrow" in landing._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["file_path"], r["n_lines"], r["status"]) for r in landing.collect()) == [(k, 1501 + h, "landed") for h, k in enumerate(keys)]
+    assert sorted(map(tuple, raw.read_raw_lines(spark, workdir).collect())) == rows
