@@ -18,15 +18,15 @@ RAW_SUFFIX = ".json.gz"
 
 # raw/YYYY-MM-DD/HH/NAME anywhere in a path; groups are the date, the hour and the name.
 RAW_PATH_PATTERN = r"raw/(\d{4}-\d{2}-\d{2})/(\d{2})/([^/]+)$"
+# The same with the date and the hour as one group.
+RAW_HOUR_PATTERN = r"raw/(\d{4}-\d{2}-\d{2}/\d{2})/[^/]+$"
 
 SOURCE_HOUR_FORMAT = "yyyy-MM-dd-HH"
 
 
 def source_hour_of_path(path: Column) -> Column:
     """``yyyy-MM-dd-HH`` of a raw-layer path, or NULL when the path has no hour."""
-    day = F.regexp_extract(path, RAW_PATH_PATTERN, 1)
-    hour = F.regexp_extract(path, RAW_PATH_PATTERN, 2)
-    return F.when(day != "", F.concat(day, F.lit("-"), hour))
+    return F.nullif(F.translate(F.regexp_extract(path, RAW_HOUR_PATTERN, 1), "/", "-"), F.lit(""))
 
 
 def file_name_of_path(path: Column) -> Column:

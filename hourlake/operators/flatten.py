@@ -38,7 +38,8 @@ def flatten(parsed: DataFrame, extra: tuple[str, ...] = ("source_hour",)) -> Dat
 
 def flat_events(lines: DataFrame, extra: tuple[str, ...] = ("source_hour",)) -> DataFrame:
     """Parse and flatten archive lines in one narrow pass."""
-    return flatten(parse_lines(lines), extra)
+    read = (src.split(".")[0] for src in FLAT_MAPPING.values())
+    return flatten(parse_lines(lines, columns=("is_event", *read, *extra)), extra)
 
 
 def with_event_date(flat: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourlake.functions.paths import source_hour_of_path
-from hourlake.operators.flatten import flatten, with_event_date
+from hourlake.operators.flatten import flat_events, flatten, with_event_date
 from hourlake.operators.layout import rewrite_clustered
 from hourlake.plans import ingest
 from hourlake.plans.parsing import FLATTEN_EVENTS_SQL, PARSED_LINES_SQL, REFUSED_HOURS_SQL
@@ -47,7 +47,7 @@ def new_lake(spark: SparkSession, name: str) -> Lake:
 def write_clean_layer(spark: SparkSession, lake: Lake, lines: DataFrame, hours: list[str] | None = None) -> list[str]:
     """Parse ``lines`` and replace the clean-layer folder of each of their hours; returns the hours."""
     hours = ingest.hours_of(lines) if hours is None else hours
-    lake.write_layer_by_hour(spark, flatten(J.parse_lines(lines)), lake.clean, CLEAN_LAYER_SCHEMA, hours)
+    lake.write_layer_by_hour(spark, flat_events(lines), lake.clean, CLEAN_LAYER_SCHEMA, hours)
     return hours
 
 

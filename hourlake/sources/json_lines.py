@@ -90,10 +90,10 @@ def _id_source(owner: str) -> Column:
     return F.get_json_object("line", f"$.{owner}.id")
 
 
-def _id_kind(s: Column, owner: str) -> Column:
-    """Kind of an id. From 19 digits on, what is stored no longer tells whether a fraction was written, so the line itself decides."""
+def _is_integer(s: Column, owner: str) -> Column:
+    """Whether an id is a whole number. From 19 digits on, what is stored no longer tells whether a fraction was written, so the line itself decides."""
     large = (s == "DOUBLE") | _is_large(s)
-    return F.when(large, F.when(_id_source(owner).rlike(r"^-?\d+$"), "integer").otherwise("number")).otherwise(kind_of_type(s))
+    return F.when(s.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), True).when(large, _id_source(owner).rlike(r"^-?\d+$")).otherwise(False)
 
 
 def accept_repeated_names(spark: SparkSession) -> None:
@@ -101,8 +101,9 @@ def accept_repeated_names(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _wrong(kind: Column, expected: str) -> Column:
-    return kind.isNotNull() & (kind != "null") & (kind != expected)
+def _wrong(s: Column, expected: Column) -> Column:
+    """Whether a value, by its type text, is there and neither null nor as expected."""
+    return F.coalesce((s != "VOID") & ~expected, F.lit(False))
 
 
 def spread(lines: DataFrame) -> DataFrame:
@@ -136,18 +137,20 @@ def _values(lines: DataFrame, fields: tuple[str, ...] = _FIELDS) -> DataFrame:
     parsed = lines.select("*", F.explode(F.array(F.from_json(whole, schema, _PARSE_OPTIONS))).alias("_values"))
     event = F.get("_values", F.lit(0))
     complete = (F.size("_values") == 2) & event.isNotNull() & F.get("_values", F.lit(1))[_MARK]
-    parsed = parsed.select(
+    parsed = parsed.select(*lines.columns, F.coalesce(complete, F.lit(False)).alias("_complete"), event.alias("_event"))
+    # A blank line is no complete value, so only lines that are none are trimmed.
+    blank = F.btrim(F.col("line"), F.lit(_WHITE_SPACE)) == ""
+    judged = parsed.select(
         *lines.columns,
-        F.coalesce(complete, F.lit(False)).alias("_complete"),
-        *(event[c].alias(f"_{c}") for c in fields),
+        F.col("_complete").alias("_is_event"),
+        F.when(~F.col("_complete"), F.when(blank, SKIPPED).otherwise(REJECTED)).alias("_pre_status"),
+        # What was read of any other line doesn't count.
+        F.when(F.col("_complete"), F.col("_event")).alias("_event"),
     )
-    # Trimming touches only the white space at both ends, so this stays cheap even for long lines.
-    blank = F.btrim(F.col("line"), F.lit(_WHITE_SPACE)) == ""
-    is_object = ~blank & F.col("_complete")
-    return parsed.select("*", F.when(blank, SKIPPED).when(~is_object, REJECTED).alias("_pre_status"), is_object.alias("_is_event"))
+    return judged.select(*lines.columns, "_pre_status", "_is_event", *(F.col("_event")[c].alias(f"_{c}") for c in fields))
 
 
-def parse_lines(lines: DataFrame, payload: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, payload: bool = False, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Classify and parse archive lines.
 
     Input columns: ``file_path``, ``line_no``, ``line`` (others are carried).
@@ -157,6 +160,7 @@ def parse_lines(lines: DataFrame, payload: bool = False) -> DataFrame:
     ``repo_id_text``, the integer ids as exact decimal text. Typed fields are
     NULL unless the line is an object and the field has its expected kind.
     With ``payload``, the event's payload follows as a VARIANT, whatever its kind.
+    ``columns`` names the only columns that are wanted; the others are then not worked out.
     """
     fields = (*_FIELDS, "payload") if payload else _FIELDS
     members = {
@@ -167,14 +171,24 @@ def parse_lines(lines: DataFrame, payload: bool = False) -> DataFrame:
         "_repo_name": ("_repo", "name"),
         "_repo_url": ("_repo", "url"),
     }
-    read = [*(f"_{c}" for c in _FIELDS), *members]
     # A value that is no object has no members. Each value's type is worked out once, in a projection of its own.
     values = _values(lines, fields).select("*", *(member(F.col(owner), name).alias(c) for c, (owner, name) in members.items()))
-    typed = values.select("*", *(F.schema_of_variant(c).alias(f"_s{c}") for c in read))
+    single = [*(f"_{c}" for c in _FIELDS if c not in ("actor", "repo")), *members]
+
+    def owner_type(owner: str, known: str) -> Column:
+        # The type of an object lists its members, which takes long; a value that has a member is an object anyway.
+        return F.when(F.col(known).isNotNull(), "OBJECT").otherwise(F.schema_of_variant(owner))
+
+    typed = values.select(
+        "*",
+        *(F.schema_of_variant(c).alias(f"_s{c}") for c in single),
+        owner_type("_actor", "_actor_id").alias("_s_actor"),
+        owner_type("_repo", "_repo_id").alias("_s_repo"),
+    )
     owners = {"_actor_id": "actor", "_repo_id": "repo"}
     kinds = typed.select(
         "*",
-        *((_id_kind(F.col(f"_s{c}"), owners[c]) if c in owners else kind_of_type(F.col(f"_s{c}"))).alias(f"_k{c}") for c in read),
+        *(_is_integer(F.col(f"_s{c}"), owner).alias(f"_whole{c}") for c, owner in owners.items()),
         F.when(F.col("_s_created_at") == "STRING", F.variant_get("_created_at", "$", "string")).alias("_created_text"),
     )
     nested = kinds.select(
@@ -183,65 +197,59 @@ def parse_lines(lines: DataFrame, payload: bool = False) -> DataFrame:
         F.when(F.col("_created_text").rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.expr("try_cast(_created_text AS timestamp)")).alias("_created_ts"),
     )
 
-    def text(v: str, k: str) -> Column:
-        return F.when(F.col(k) == "string", F.variant_get(v, "$", "string"))
+    def text(v: str) -> Column:
+        return F.when(F.col(f"_s{v}") == "STRING", F.variant_get(v, "$", "string"))
+
+    def integer_text(v: str) -> Column:
+        exact = F.when(F.col(f"_s{v}") == "DOUBLE", _id_source(owners[v])).otherwise(F.variant_get(v, "$", "string"))
+        return F.when(F.col(f"_whole{v}"), exact)
 
-    def integer_text(v: str, k: str, owner: str) -> Column:
-        exact = F.when(F.col(f"_s{v}") == "DOUBLE", _id_source(owner)).otherwise(F.variant_get(v, "$", "string"))
-        return F.when(F.col(k) == "integer", exact)
+    def integer(v: str) -> Column:
+        return F.when(F.col(f"_whole{v}"), F.try_variant_get(v, "$", "bigint"))
 
-    def integer(v: str, k: str) -> Column:
-        return F.when(F.col(k) == "integer", F.try_variant_get(v, "$", "bigint"))
+    def not_text(v: str) -> Column:
+        return _wrong(F.col(f"_s{v}"), F.col(f"_s{v}") == "STRING")
 
+    actor_ok, repo_ok = F.col("_s_actor").startswith("OBJECT"), F.col("_s_repo").startswith("OBJECT")
     checks = [
-        ("actor", _wrong(F.col("_k_actor"), "object")),
-        ("actor.display_login", _wrong(F.col("_k_actor_display"), "string")),
-        ("actor.id", _wrong(F.col("_k_actor_id"), "integer")),
-        ("actor.login", _wrong(F.col("_k_actor_login"), "string")),
-        ("created_at", _wrong(F.col("_k_created_at"), "string") | (F.col("_created_text").isNotNull() & F.col("_created_ts").isNull())),
-        ("id", _wrong(F.col("_k_id"), "string")),
-        ("public", _wrong(F.col("_k_public"), "boolean")),
-        ("repo", _wrong(F.col("_k_repo"), "object")),
-        ("repo.id", _wrong(F.col("_k_repo_id"), "integer")),
-        ("repo.name", _wrong(F.col("_k_repo_name"), "string")),
-        ("repo.url", _wrong(F.col("_k_repo_url"), "string")),
-        ("type", _wrong(F.col("_k_type"), "string")),
+        ("actor", _wrong(F.col("_s_actor"), actor_ok)),
+        ("actor.display_login", not_text("_actor_display")),
+        ("actor.id", _wrong(F.col("_s_actor_id"), F.col("_whole_actor_id"))),
+        ("actor.login", not_text("_actor_login")),
+        ("created_at", not_text("_created_at") | (F.col("_created_text").isNotNull() & F.col("_created_ts").isNull())),
+        ("id", not_text("_id")),
+        ("public", _wrong(F.col("_s_public"), F.col("_s_public") == "BOOLEAN")),
+        ("repo", _wrong(F.col("_s_repo"), repo_ok)),
+        ("repo.id", _wrong(F.col("_s_repo_id"), F.col("_whole_repo_id"))),
+        ("repo.name", not_text("_repo_name")),
+        ("repo.url", not_text("_repo_url")),
+        ("type", not_text("_type")),
     ]
-    bad = F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in checks]), lambda x: x.isNotNull())
-    keep = [c for c in lines.columns]
-    actor_ok = F.col("_k_actor") == "object"
-    repo_ok = F.col("_k_repo") == "object"
-    out = nested.select(
-        *keep,
-        source_hour_of_path(F.col("file_path")).alias("source_hour"),
-        F.col("_is_event").alias("is_event"),
-        F.coalesce(F.col("_pre_status"), F.when(F.size(bad) > 0, FLAGGED).otherwise(OK)).alias("status"),
-        F.when(F.col("_pre_status").isNull(), bad).otherwise(F.array().cast("array<string>")).alias("bad_fields"),
-        F.when(F.col("_pre_status").isNull(), text("_id", "_k_id")).alias("id"),
-        F.when(F.col("_pre_status").isNull(), text("_type", "_k_type")).alias("type"),
-        F.when(F.col("_pre_status").isNull(), F.col("_created_ts")).alias("created_at"),
-        F.when(F.col("_pre_status").isNull() & (F.col("_k_public") == "boolean"), F.variant_get("_public", "$", "boolean")).alias("public"),
-        F.when(
-            F.col("_pre_status").isNull() & actor_ok,
-            F.struct(
-                integer("_actor_id", "_k_actor_id").alias("id"),
-                text("_actor_login", "_k_actor_login").alias("login"),
-                text("_actor_display", "_k_actor_display").alias("display_login"),
-            ),
-        ).alias("actor"),
-        F.when(
-            F.col("_pre_status").isNull() & repo_ok,
-            F.struct(
-                integer("_repo_id", "_k_repo_id").alias("id"),
-                text("_repo_name", "_k_repo_name").alias("name"),
-                text("_repo_url", "_k_repo_url").alias("url"),
-            ),
-        ).alias("repo"),
-        F.when(F.col("_pre_status").isNull() & actor_ok, integer_text("_actor_id", "_k_actor_id", "actor")).alias("actor_id_text"),
-        F.when(F.col("_pre_status").isNull() & repo_ok, integer_text("_repo_id", "_k_repo_id", "repo")).alias("repo_id_text"),
-        *([F.when(F.col("_pre_status").isNull(), F.col("_payload")).alias("payload")] if payload else []),
-    )
-    return _barrier(out)
+    # Joined as text once: an array would be filtered by a function outside code generation.
+    checked = nested.select("*", F.concat_ws(" ", *(F.when(c, name) for name, c in checks)).alias("_bad"))
+    flagged = F.col("_bad") != ""
+    out = {c: F.col(c) for c in lines.columns} | {
+        "source_hour": source_hour_of_path(F.col("file_path")),
+        "is_event": F.col("_is_event"),
+        "status": F.coalesce(F.col("_pre_status"), F.when(flagged, FLAGGED).otherwise(OK)),
+        "bad_fields": F.when(flagged, F.split("_bad", " ")).otherwise(F.array().cast("array<string>")),
+        "id": text("_id"),
+        "type": text("_type"),
+        "created_at": F.col("_created_ts"),
+        "public": F.when(F.col("_s_public") == "BOOLEAN", F.variant_get("_public", "$", "boolean")),
+        "actor": F.when(
+            actor_ok,
+            F.struct(integer("_actor_id").alias("id"), text("_actor_login").alias("login"), text("_actor_display").alias("display_login")),
+        ),
+        "repo": F.when(
+            repo_ok, F.struct(integer("_repo_id").alias("id"), text("_repo_name").alias("name"), text("_repo_url").alias("url"))
+        ),
+        "actor_id_text": integer_text("_actor_id"),
+        "repo_id_text": integer_text("_repo_id"),
+    }
+    if payload:
+        out["payload"] = F.col("_payload")
+    return _barrier(checked.select(*(v.alias(c) for c, v in out.items() if columns is None or c in columns)))
 
 
 def _barrier(df: DataFrame) -> DataFrame:

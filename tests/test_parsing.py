@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -202,3 +203,11 @@ def test_rejected_lines_are_found_without_their_fields(spark):
     assert _type_checks(spark, found) == 0
     whole = J.parse_lines(lines).where("status = 'rejected'").select(found.columns)
     assert sorted(found.collect()) == sorted(whole.collect()) and {2, 3, 5, 7} <= {r["line_no"] for r in found.collect()}
+
+
+def test_flat_rows_are_read_by_code_small_enough_to_compile(spark, capsys):
+    """The JVM interprets generated methods over 8,000 bytes, and functions with a lambda leave code generation."""
+    flat_events(spark.createDataFrame([("raw/2026-11-02/07/events.json.gz", 1, "{}")], "file_path string, line_no long, line string")).explain("codegen")
+    plan = capsys.readouterr().out
+    assert max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)) < 8000
+    assert "lambda" not in plan
