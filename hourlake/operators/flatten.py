@@ -21,6 +21,8 @@ FLAT_MAPPING = {
     "repo_name": "repo.name",
     "repo_url": "repo.url",
 }
+# The columns of a parsed record that flattening reads.
+PARSED_COLUMNS = ("is_event", *dict.fromkeys(source.split(".")[0] for source in FLAT_MAPPING.values()))
 
 
 def flatten(parsed: DataFrame, extra: tuple[str, ...] = ("source_hour",)) -> DataFrame:
@@ -38,8 +40,7 @@ def flatten(parsed: DataFrame, extra: tuple[str, ...] = ("source_hour",)) -> Dat
 
 def flat_events(lines: DataFrame, extra: tuple[str, ...] = ("source_hour",)) -> DataFrame:
     """Parse and flatten archive lines in one narrow pass."""
-    read = (src.split(".")[0] for src in FLAT_MAPPING.values())
-    return flatten(parse_lines(lines, columns=("is_event", *read, *extra)), extra)
+    return flatten(parse_lines(lines, columns=(*PARSED_COLUMNS, *extra)), extra)
 
 
 def with_event_date(flat: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.functions.paths import source_hour_of_path
-from hourlake.operators.flatten import flatten, refused_hours, with_event_date
+from hourlake.operators.flatten import PARSED_COLUMNS, flatten, refused_hours, with_event_date
 from hourlake.operators.summaries import daily_counts
 from hourlake.schemas import FACT_COLUMNS, SUMMARIES
 from hourlake.session import checkpointed
@@ -91,8 +91,9 @@ def load_hours(
         source = only_hours(lines, hours)
 
     # Parsed once, kept (memory and disk) for the reject and clean writes; a
-    # lost executor recomputes its part from the raw files.
-    parsed = parse_lines(source).persist(StorageLevel.MEMORY_AND_DISK)
+    # lost executor recomputes its part from the raw files. Of the lines themselves, only the rejected ones are kept.
+    parsed = parse_lines(source, columns=(*PARSED_COLUMNS, *REJECT_SCHEMA.fieldNames(), "status"))
+    parsed = parsed.withColumn("line", F.when(F.col("status") == REJECTED, F.col("line"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = parsed.where(F.col("status") == REJECTED).select(*REJECT_SCHEMA.fieldNames())
         lake.write_layer_by_hour(spark, rejects, lake.rejects, REJECT_SCHEMA, hours)

@@ -93,7 +93,7 @@ def _id_source(owner: str) -> Column:
 def _is_integer(s: Column, owner: str) -> Column:
     """Whether an id is a whole number. From 19 digits on, what is stored no longer tells whether a fraction was written, so the line itself decides."""
     large = (s == "DOUBLE") | _is_large(s)
-    return F.when(s.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), True).when(large, _id_source(owner).rlike(r"^-?\d+$")).otherwise(False)
+    return F.when(s.endswith("INT"), True).when(large, _id_source(owner).rlike(r"^-?\d+$")).otherwise(False)
 
 
 def accept_repeated_names(spark: SparkSession) -> None:
@@ -102,8 +102,8 @@ def accept_repeated_names(spark: SparkSession) -> None:
 
 
 def _wrong(s: Column, expected: Column) -> Column:
-    """Whether a value, by its type text, is there and neither null nor as expected."""
-    return F.coalesce((s != "VOID") & ~expected, F.lit(False))
+    """Whether a value, by its type text, is neither null nor as expected; NULL if it is missing."""
+    return (s != "VOID") & ~expected
 
 
 def spread(lines: DataFrame) -> DataFrame:
@@ -208,7 +208,7 @@ def parse_lines(lines: DataFrame, payload: bool = False, columns: tuple[str, ...
         return F.when(F.col(f"_whole{v}"), F.try_variant_get(v, "$", "bigint"))
 
     def not_text(v: str) -> Column:
-        return _wrong(F.col(f"_s{v}"), F.col(f"_s{v}") == "STRING")
+        return ~F.col(f"_s{v}").isin("STRING", "VOID")
 
     actor_ok, repo_ok = F.col("_s_actor").startswith("OBJECT"), F.col("_s_repo").startswith("OBJECT")
     checks = [
@@ -218,7 +218,7 @@ def parse_lines(lines: DataFrame, payload: bool = False, columns: tuple[str, ...
         ("actor.login", not_text("_actor_login")),
         ("created_at", not_text("_created_at") | (F.col("_created_text").isNotNull() & F.col("_created_ts").isNull())),
         ("id", not_text("_id")),
-        ("public", _wrong(F.col("_s_public"), F.col("_s_public") == "BOOLEAN")),
+        ("public", ~F.col("_s_public").isin("BOOLEAN", "VOID")),
         ("repo", _wrong(F.col("_s_repo"), repo_ok)),
         ("repo.id", _wrong(F.col("_s_repo_id"), F.col("_whole_repo_id"))),
         ("repo.name", not_text("_repo_name")),
