@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hourlake.operators.flatten import any_too_long, flatten, with_event_date
+from hourlake.operators.flatten import PARSED_COLUMNS, any_too_long, flatten, with_event_date
 from hourlake.operators.keys import require_valid_keys
 from hourlake.operators.summaries import daily_counts
 from hourlake.plans import ingest
@@ -128,9 +128,10 @@ def take_responses(spark: SparkSession, lake: Lake, responses: DataFrame, batch_
     """Load the sound archives among ``responses`` that are newer than their hour's current one; returns the hours replaced."""
     ledger = SummaryLedger(spark, lake)
     started = dt.datetime.now(dt.timezone.utc)
-    parsed = parse_lines(response_lines(responses))
+    extra = ("source_hour", "line_no", "response_id", "received_at")
+    parsed = parse_lines(response_lines(responses), columns=(*PARSED_COLUMNS, *extra))
     first = F.col("line_no") == 0  # stands for its archive, which may hold no event
-    rows = flatten(parsed.withColumn("is_event", F.col("is_event") | first), extra=("source_hour", "line_no", "response_id", "received_at"))
+    rows = flatten(parsed.withColumn("is_event", F.col("is_event") | first), extra=extra)
     staged = f"{lake.root}/arrived/batch_id={batch_id}"
     rows.write.mode("overwrite").parquet(staged)
     rows = spark.read.schema(rows.schema).parquet(staged)
