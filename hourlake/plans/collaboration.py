@@ -32,7 +32,10 @@ def commits(lines: DataFrame) -> DataFrame:
     Pushes are ordered by time (unknown last), file and line. The earliest entry is a partially aggregated
     minimum, so a commit that very many pushes list crosses the shuffle once per task.
     """
-    pushes = events_only(parse_lines(lines, payload=True)).where(F.col("type") == PUSH_EVENT)
+    # A line can only spell the type otherwise by an escape, so most lines without a push are never parsed.
+    likely = lines.where(F.col("line").contains(PUSH_EVENT) | F.col("line").contains("\\u"))
+    read = ("file_path", "line_no", "is_event", "id", "type", "created_at", "repo", "actor_id_text", "repo_id_text", "payload")
+    pushes = events_only(parse_lines(likely, payload=True, columns=read)).where(F.col("type") == PUSH_EVENT)
     listed = pushes.select("*", F.posexplode(F.try_variant_get("payload", "$.commits", "array<variant>")).alias("position", "commit"))
     entry = F.struct(
         F.col("created_at").isNull().alias("undated"), "created_at", "file_path", "line_no", "position",

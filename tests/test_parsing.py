@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hourlake.operators.flatten import conform, flat_events, may_be_too_long, refused_hours
 from hourlake.operators.summaries import daily_event_summary, repo_activity_summary, user_activity_summary
+from hourlake.plans.collaboration import commits
 from hourlake.schemas import LINE_SCHEMA
 from hourlake.sources import json_lines as J
 from hourlake.sources.infer import infer_paths
@@ -211,3 +212,13 @@ def test_flat_rows_are_read_by_code_small_enough_to_compile(spark, capsys):
     plan = capsys.readouterr().out
     assert max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)) < 8000
     assert "lambda" not in plan
+
+
+def test_commits_are_found_without_parsing_lines_of_other_events(spark, capsys):
+    line = '{"id":"1","type":"%s","payload":{"commits":[{"sha":"%s"}]}}'
+    # Made-up events; the second one spells its type with an escape.
+    texts = [line % ("PushEvent", "a"), line % (r"\u0050ushEvent", "b"), line % ("WatchEvent", "c")]
+    found = commits(spark.createDataFrame([("raw/2026-11-02/07/events.json.gz", n, x) for n, x in enumerate(texts)], LINE_SCHEMA))
+    assert {r["sha"] for r in found.collect()} == {"a", "b"}
+    found.explain()
+    assert "Contains(line" in capsys.readouterr().out
