@@ -54,7 +54,7 @@ def most_similar(members: DataFrame, k: int = 10, often: int = 300, set_col: str
 
     _rare_pairs(marked.where("frequent is null"), sets, k).write.parquet(f"{root}/near")
     near = spark.read.parquet(f"{root}/near")
-    found = near.unionByName(_frequent_pairs(sets, near, k))
+    found = near.unionByName(_frequent_pairs(sets, near, k, f"{root}/classes"))
     # A pair can come from both steps; the first one's counts are complete, and so never smaller.
     whole = found.groupBy("set", "other").agg(F.max(F.struct("similarity", "shared")).alias("best")).select("set", "other", "best.*")
     return _best(whole, ["set"], k).select(F.col("set").alias(set_col), "rank", "other", "shared", "similarity")
@@ -72,16 +72,24 @@ def _rare_pairs(rare: DataFrame, sets: DataFrame, k: int) -> DataFrame:
     return _best(both.select(ways, "shared", "similarity"), ["set"], k).drop("rank")
 
 
-def _frequent_pairs(sets: DataFrame, near: DataFrame, k: int) -> DataFrame:
-    """Candidates that share frequent members, for the sets that could still gain from them."""
+def _frequent_pairs(sets: DataFrame, near: DataFrame, k: int, path: str) -> DataFrame:
+    """Candidates that share frequent members, for the sets that could still gain from them.
+
+    A class of sets is named by its smallest one, so that the many rows of its candidates don't carry its list of members.
+    The classes are stored at ``path``.
+    """
     known = near.groupBy("set").agg(F.count(F.lit(1)).alias("found"), F.min("similarity").alias("least"))
     some = sets.where(F.size("often") > 0)
     unseen = F.size("often") / F.col("n")
     unsure = some.join(known, "set", "left").where(F.col("found").isNull() | (F.col("found") < k) | (F.col("least") <= unseen))
-    classes = unsure.select("often", "n").distinct()
-    smallest = top_k(some, ["often"], [F.col("n"), F.col("set")], k + 1).select(F.col("set").alias("other"), F.col("n").alias("other_n"), F.explode("often").alias("member"))
-    met = classes.select("often", "n", F.explode("often").alias("member")).join(smallest, "member")
-    counted = met.groupBy("often", "n", "other", "other_n").agg(F.count(F.lit(1)).alias("shared"))
+    unsure.groupBy("often", "n").agg(F.min("set").alias("class")).write.parquet(path)
+    classes = sets.sparkSession.read.parquet(path)
+    # Lists of members compress so well that their size in a shuffle would put all of them in one task.
+    apart = some.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "often")
+    smallest = top_k(apart, ["often"], [F.col("n"), F.col("set")], k + 1).select(F.col("set").alias("other"), F.col("n").alias("other_n"), F.explode("often").alias("member"))
+    met = classes.select("class", "n", F.explode("often").alias("member")).join(smallest, "member")
+    counted = met.groupBy("class", "n", "other", "other_n").agg(F.count(F.lit(1)).alias("shared"))
     # One more than k, as a set can be among its own candidates.
-    best = _best(counted.withColumn("similarity", _similarity("shared", "n", "other_n")), ["often", "n"], k + 1)
-    return unsure.select("set", "often", "n").join(best, ["often", "n"]).where("set != other").select("set", "other", "shared", "similarity")
+    best = _best(counted.withColumn("similarity", _similarity("shared", "n", "other_n")), ["class"], k + 1).drop("n")
+    named = unsure.join(classes, ["often", "n"]).select("set", "class")
+    return named.join(best, "class").where("set != other").select("set", "other", "shared", "similarity")

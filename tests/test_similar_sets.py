@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -31,3 +32,12 @@ def test_frequent_members_change_nothing_but_the_way(spark, often):
 
 def test_an_empty_table_has_no_similar_sets(spark):
     assert most_similar(spark.createDataFrame([], "set string, member string")).collect() == []
+
+
+def test_candidates_do_not_carry_lists_of_members(spark):
+    rows = [(f"r{i:02}", u) for i in range(40) for u in ("hub", f"u{i % 7}", f"v{i}")]
+    found = most_similar(spark.createDataFrame(rows, "set string, member string"), k=4, often=5)
+    assert len(found.collect()) == 160
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    counted = [x for x in re.findall(r"Aggregate \[(.*?)\]", plan) if "other_n" in x]
+    assert counted and not any("often" in x for x in counted)
