@@ -77,9 +77,10 @@ def length_violations(flat: DataFrame, keys: tuple[str, ...] = ("source_hour",))
 def may_be_too_long(line):
     """Whether an archive line can hold a string over 255 characters, judged without parsing it.
 
-    Such a string has that many characters in a row without a quote, unless it escapes one.
+    Such a string has that many characters in a row without a quote, unless it escapes one. They follow a quote,
+    so the pattern begins with it: each character is then looked at once and not again from every start before it.
     """
-    return line.contains('\\"') | line.rlike(f'[^"]{{{MAX_TEXT_LENGTH + 1}}}')
+    return line.contains('\\"') | line.rlike(f'"[^"]{{{MAX_TEXT_LENGTH + 1}}}')
 
 
 def refused_hours(flat: DataFrame) -> DataFrame:

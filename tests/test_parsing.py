@@ -183,6 +183,12 @@ def test_lines_without_long_strings_are_told_apart_unparsed(spark):
     assert not held("r" * 200)
 
 
+def test_long_strings_are_looked_for_after_quotes_only(spark):
+    # White space before the first quote belongs to no string.
+    lines = spark.createDataFrame([(" " * 300 + '{"id":"1"}',), ('{"id":' + "1" * 300 + "}",)], "line string")
+    assert [r["line"][0] for r in lines.where(may_be_too_long(F.col("line"))).collect()] == ["{"]
+
+
 def _type_checks(spark, df) -> int:
     """How often a plan works out the type of a value."""
     spark.conf.set("spark.sql.debug.maxToStringFields", "2000")
