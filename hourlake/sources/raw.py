@@ -35,6 +35,7 @@ from typing import BinaryIO
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,11 @@ def _publish(files: fs.FileSystem, base: str, staged: str, key: str) -> tuple[st
     return "landed", n_lines
 
 
+def _joined(lines: pa.Array) -> pa.Buffer:
+    """The bytes of lines with newlines between them; no line becomes a Python object."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(lines)], pa.int32()), lines), "\n")[0].as_buffer()
+
+
 def land_lines(lines: DataFrame, root: str, n_files_per_task: int | None = None) -> DataFrame:
     """Write archive lines into ``<root>/raw/yyyy-MM-dd/HH/<name>``, one gzip file per ``file_path``.
 
@@ -146,19 +152,19 @@ def land_lines(lines: DataFrame, root: str, n_files_per_task: int | None = None)
                     out.append((current, f"{base}/{current}", n_written, os.path.getsize(staged), status))
 
             for batch in batches:
-                # Few lines are Python objects at a time.
+                # The copy of the joined lines stays small.
                 for at in range(0, batch.num_rows, LANDED_AT_ONCE):
                     part = batch.slice(at, LANDED_AT_ONCE)
-                    rows = zip(part["file_path"].to_pylist(), part["line"].to_pylist())
-                    for path, group in itertools.groupby(rows, key=lambda row: row[0]):
-                        if path is None:
-                            continue
-                        if path != current:
-                            close()
-                            current, fh, n_written = path, gzip.open(staged, "wb", compresslevel=GZIP_LEVEL), 0
-                        texts = [line for _, line in group]
-                        fh.write(("\n".join(texts) + "\n").encode("utf-8"))
-                        n_written += len(texts)
+                    runs, start = pc.run_end_encode(part["file_path"]), 0
+                    for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                        if path is not None:
+                            if path != current:
+                                close()
+                                current, fh, n_written = path, gzip.open(staged, "wb", compresslevel=GZIP_LEVEL), 0
+                            fh.write(_joined(part["line"].slice(start, end - start)))
+                            fh.write(b"\n")
+                            n_written += end - start
+                        start = end
             close()
         columns = zip(*out) if out else [[]] * 5
         kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string()]

@@ -174,3 +174,12 @@ def test_long_archives_land_in_slices(spark, workdir):
     assert "MapInArrow" in landing._jdf.queryExecution().executedPlan().toString()
     assert sorted((r["file_path"], r["n_lines"], r["status"]) for r in landing.collect()) == [(k, 1501 + h, "landed") for h, k in enumerate(keys)]
     assert sorted(map(tuple, raw.read_raw_lines(spark, workdir).collect())) == rows
+
+
+def test_lines_are_joined_outside_python():
+    import pyarrow as pa
+    from hourlake.sources import raw
+
+    lines = pa.array(["before", "é", "", "x", "after"])
+    joined = raw._joined(lines.slice(1, 3))
+    assert isinstance(joined, pa.Buffer) and joined.to_pybytes() == "é\n\nx".encode()
