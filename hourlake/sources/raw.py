@@ -136,7 +136,8 @@ def land_lines(lines: DataFrame, root: str, n_files_per_task: int | None = None)
     ``invalid``); the result is lazy, so callers materialise it once.
     """
     file_system(root)  # an unknown scheme fails here, not in a task
-    n = lines.sparkSession.sparkContext.defaultParallelism if n_files_per_task is None else n_files_per_task
+    # More parts than cores: a core whose archives are small takes another part.
+    n = 4 * lines.sparkSession.sparkContext.defaultParallelism if n_files_per_task is None else n_files_per_task
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = file_system(root)

@@ -183,3 +183,8 @@ def test_lines_are_joined_outside_python():
     lines = pa.array(["before", "é", "", "x", "after"])
     joined = raw._joined(lines.slice(1, 3))
     assert isinstance(joined, pa.Buffer) and joined.to_pybytes() == "é\n\nx".encode()
+
+
+def test_archives_land_in_more_parts_than_cores(spark, workdir):
+    landing = land_lines(_lines(spark), workdir)
+    assert landing.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
